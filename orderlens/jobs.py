@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import reports, rfm, segments
+from orderlens.operators import approx, churn, distributions, kmeans, quality, reports, rfm, scaling, segments
 from orderlens.operators.joins import person_totals
 from orderlens.paths import fresh_output_dir
 from orderlens.sources import files
@@ -250,3 +250,130 @@ def shop_orders_quarantine(spark, folder, output_dir: str | None = None):
 
 def orders_retyped(spark, folder):
     return files.orders_retyped(_tables(spark, folder).shop_orders)
+
+
+# -- data quality ------------------------------------------------------------
+
+
+def table_quality_report(spark, folder):
+    t = _tables(spark, folder)
+    return quality.table_quality_report(t.customers, t.shop_orders, t.order_items)
+
+
+# -- distributions -----------------------------------------------------------
+
+
+def recency_histogram(spark, folder):
+    return distributions.recency_histogram(_features(spark, folder))
+
+
+def frequency_box_stats(spark, folder):
+    return distributions.frequency_box_stats(_features(spark, folder))
+
+
+def frequency_monetary_density(spark, folder):
+    return distributions.frequency_monetary_density(_features_exact(spark, folder))
+
+
+def recency_frequency_density(spark, folder):
+    return distributions.recency_frequency_density(_features(spark, folder))
+
+
+def feature_correlation(spark, folder):
+    return distributions.feature_correlation(_features_exact(spark, folder))
+
+
+def monetary_quartiles_approx(spark, folder):
+    return approx.monetary_quartiles_approx(_features(spark, folder))
+
+
+def approx_total_customers(spark, folder):
+    return approx.approx_total_customers(_tables(spark, folder).customers)
+
+
+def approx_unique_customers_by_state(spark, folder):
+    return approx.approx_unique_customers_by_state(_tables(spark, folder).customers)
+
+
+# -- clustering --------------------------------------------------------------
+
+
+def _features_exact_checkpointed(spark, folder) -> DataFrame:
+    """Features computed once and checkpointed to the shared folder; iterative
+    model jobs reuse them instead of re-running the joins."""
+    from orderlens.paths import shared_dir
+
+    shared_dir(spark)
+    return _features_exact(spark, folder).checkpoint(eager=True)
+
+
+def scaled_features(spark, folder):
+    return scaling.scaled_features(_features_exact(spark, folder))
+
+
+def _reproducible(spark, folder) -> DataFrame:
+    fx = _features_exact_checkpointed(spark, folder)
+    return kmeans.with_reproducible_cluster(fx, kmeans.fit_reproducible(fx))
+
+
+def customer_clusters_reproducible(spark, folder):
+    return kmeans.cluster_assignments(_reproducible(spark, folder))
+
+
+def kmeans_cost(spark, folder):
+    return kmeans.kmeans_cost(_reproducible(spark, folder))
+
+
+def cluster_sizes(spark, folder):
+    return kmeans.cluster_sizes(_reproducible(spark, folder))
+
+
+def cluster_profile(spark, folder):
+    return kmeans.cluster_profile(_reproducible(spark, folder))
+
+
+def cluster_risk_crosstab(spark, folder):
+    return kmeans.cluster_risk_crosstab(_reproducible(spark, folder))
+
+
+def cluster_density(spark, folder):
+    return kmeans.cluster_density(_reproducible(spark, folder))
+
+
+def customer_clusters(spark, folder):
+    """MLlib K-Means (k=3, seed 42), refined to a converged Lloyd solution."""
+    fx = _features_exact_checkpointed(spark, folder)
+    return kmeans.cluster_assignments(kmeans.with_mllib_cluster(fx, kmeans.fit_mllib(fx)))
+
+
+# -- churn -------------------------------------------------------------------
+
+
+def _split(spark, folder) -> DataFrame:
+    fx = _features_exact_checkpointed(spark, folder)
+    return churn.with_split(rfm.to_features(fx))
+
+
+def churn_labels(spark, folder):
+    return churn.churn_labels(_features(spark, folder))
+
+
+def churn_split(spark, folder):
+    return _split(spark, folder).select("customer_unique_id", "split")
+
+
+def churn_coefficients(spark, folder):
+    return churn.churn_coefficients(spark, churn.fit_churn_model(_split(spark, folder)))
+
+
+def churn_predictions(spark, folder):
+    split = _split(spark, folder)
+    return churn.churn_predictions(split, churn.fit_churn_model(split))
+
+
+def churn_accuracy(spark, folder):
+    return churn.churn_accuracy(churn_predictions(spark, folder))
+
+
+def churn_confusion_matrix(spark, folder):
+    return churn.churn_confusion_matrix(churn_predictions(spark, folder))
