@@ -377,3 +377,22 @@ def churn_accuracy(spark, folder):
 
 def churn_confusion_matrix(spark, folder):
     return churn.churn_confusion_matrix(churn_predictions(spark, folder))
+
+
+# -- export and the full run -------------------------------------------------
+
+
+def customer_export(spark, folder, output_dir: str | None = None):
+    """Scored customers written as a CSV folder, read back and verified."""
+    from orderlens.plans.export import scored_customers, write_customer_export
+
+    fx = _features_exact_checkpointed(spark, folder)
+    path = output_dir or fresh_output_dir(spark, "customer_export")
+    return write_customer_export(scored_customers(fx, kmeans.fit_reproducible(fx)), path)
+
+
+def analytics_run(spark, folder, output_dir: str | None = None):
+    """Every stored result of the analysis, resumable; one row per output."""
+    from orderlens.plans.analytics_run import analytics_run as run
+
+    return run(spark, folder, output_dir or fresh_output_dir(spark, "analytics_run"))

@@ -25,12 +25,13 @@ from orderlens.functions.times import parse_time_text
 
 
 def lines_by_order(order_items: DataFrame) -> DataFrame:
-    """One row per non-null order_id: n_lines, price_sum, freight_sum (exact decimals)."""
+    """One row per non-null order_id: n_lines, n_priced, price_sum, freight_sum (exact decimals)."""
     return (
         order_items.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("n_lines"),
+            F.count("price").alias("n_priced"),
             exact_sum("price").alias("price_sum"),
             exact_sum("freight_value").alias("freight_sum"),
         )
