@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import approx, churn, distributions, kmeans, quality, reports, rfm, scaling, segments
 from orderlens.operators.joins import person_totals
-from orderlens.paths import fresh_output_dir
+from orderlens.paths import fresh_output_dir, materialize
 from orderlens.sources import files
 from orderlens.sources.files import read_raw_tables
 
@@ -299,12 +299,9 @@ def approx_unique_customers_by_state(spark, folder):
 
 
 def _features_exact_checkpointed(spark, folder) -> DataFrame:
-    """Features computed once and checkpointed to the shared folder; iterative
-    model jobs reuse them instead of re-running the joins."""
-    from orderlens.paths import shared_dir
-
-    shared_dir(spark)
-    return _features_exact(spark, folder).checkpoint(eager=True)
+    """Features computed once and written to the shared folder; iterative model
+    jobs reuse them instead of re-running the joins."""
+    return materialize(_features_exact(spark, folder), "person-features")
 
 
 def scaled_features(spark, folder):

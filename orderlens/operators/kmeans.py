@@ -14,8 +14,8 @@ Two modes:
 
 Each round is one distributed aggregate whose result (k rows of sums and
 counts) is the only thing that reaches the driver; the centroids go back to
-the executors as literals. The model points are checkpointed once to the shared
-checkpoint folder, so a lost executor never forces the feature pipeline to run
+the executors as literals. The model points are written once as Parquet to the
+shared checkpoint folder, so a lost executor never forces the feature pipeline to run
 again.
 """
 
@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.bins import equal_width_bin
 from orderlens.functions.hashing import seeded_md5
 from orderlens.operators.scaling import Z_COLUMNS, is_model_row, z_score_columns
-from orderlens.paths import shared_dir
+from orderlens.paths import materialize
 
 POINT = "decimal(18,6)"
 AXES = tuple(Z_COLUMNS.values())
@@ -57,30 +57,46 @@ def _sqdist(centroid, cols) -> Column:
     return total
 
 
-def assign(centroids, cols=None) -> tuple[Column, Column]:
-    """(cluster, squared distance) of the nearest centroid; ties to the lower number."""
+def _argmin(names: list[str]) -> Column:
+    """Index of the smallest of the named columns; ties to the lower index."""
+    best = F.lit(len(names) - 1)
+    for j in range(len(names) - 2, -1, -1):
+        wins = F.lit(True)
+        for i in range(j + 1, len(names)):
+            wins = wins & (F.col(names[j]) <= F.col(names[i]))
+        for i in range(j):
+            wins = wins & (F.col(names[j]) < F.col(names[i]))
+        best = F.when(wins, F.lit(j)).otherwise(best)
+    return best.cast("int")
+
+
+def with_assignment(df: DataFrame, centroids, cols=None, exact: bool = True) -> DataFrame:
+    """df plus cluster (nearest centroid, ties to the lower number) and sqdist.
+
+    Each distance is computed once, as its own column, and the argmin compares
+    those columns; the temporary columns are dropped again.
+    """
     cols = cols or {a: a for a in AXES}
-    dists = [_sqdist(c, cols) for c in centroids]
-    best_i, best_d = F.lit(0), dists[0]
-    for j in range(1, len(dists)):
-        better = dists[j] < best_d
-        best_i = F.when(better, F.lit(j)).otherwise(best_i)
-        best_d = F.when(better, dists[j]).otherwise(best_d)
-    return best_i.cast("int"), best_d
+    dist = _sqdist if exact else _sqdist_float
+    names = [f"_d{j}" for j in range(len(centroids))]
+    with_d = df.withColumns({n: dist(c, cols) for n, c in zip(names, centroids)})
+    best = _argmin(names)
+    return with_d.withColumn("cluster", best).withColumn(
+        "sqdist", F.element_at(F.array(*[F.col(n) for n in names]), best + 1)
+    ).drop(*names)
 
 
-def _checkpointed_points(features_exact: DataFrame) -> DataFrame:
-    shared_dir(features_exact.sparkSession)
+def _materialized_points(features_exact: DataFrame) -> DataFrame:
     pts = features_exact.where(is_model_row()).select(
         "customer_unique_id", *[c.alias(n) for n, c in rounded_point_columns(features_exact).items()]
     )
-    return pts.checkpoint(eager=True)
+    return materialize(pts, "kmeans-points").persist()
 
 
 def _means(points: DataFrame, centroids) -> list[tuple[Decimal, ...]]:
-    cluster, _ = assign(centroids)
     rows = (
-        points.groupBy(cluster.alias("cluster"))
+        with_assignment(points, centroids)
+        .groupBy("cluster")
         .agg(F.count(F.lit(1)).alias("n"), *[F.sum(a).alias(a) for a in AXES])
         .collect()
     )
@@ -96,7 +112,7 @@ def _means(points: DataFrame, centroids) -> list[tuple[Decimal, ...]]:
 
 def fit_reproducible(features_exact: DataFrame, k: int = 3, seed: int = 42, rounds: int = 10):
     """Final centroids (k tuples of Decimal) of the reproducible clustering."""
-    points = _checkpointed_points(features_exact)
+    points = _materialized_points(features_exact)
     h = seeded_md5("customer_unique_id", seed)
     seeds = (
         points.orderBy(h.asc(), F.col("customer_unique_id").asc_nulls_last())
@@ -116,13 +132,13 @@ def fit_reproducible(features_exact: DataFrame, k: int = 3, seed: int = 42, roun
 def with_reproducible_cluster(features_exact: DataFrame, centroids) -> DataFrame:
     """features_exact plus cluster and sqdist (null for persons outside the model)."""
     pts = rounded_point_columns(features_exact)
-    cluster, dist = assign(centroids, {a: f"_{a}" for a in AXES})
     with_pts = features_exact.select("*", *[c.alias(f"_{a}") for a, c in pts.items()])
+    assigned = with_assignment(with_pts, centroids, {a: f"_{a}" for a in AXES})
     model = is_model_row()
-    return with_pts.select(
+    return assigned.select(
         *features_exact.columns,
-        F.when(model, cluster).alias("cluster"),
-        F.when(model, dist).alias("sqdist"),
+        F.when(model, F.col("cluster")).alias("cluster"),
+        F.when(model, F.col("sqdist")).alias("sqdist"),
     )
 
 
@@ -131,25 +147,25 @@ def fit_mllib(features_exact: DataFrame, k: int = 3, seed: int = 42, max_iter: i
 
     Returns the final centroids as tuples of floats.
     """
-    shared_dir(features_exact.sparkSession)
     z = z_score_columns(features_exact)
-    pts = features_exact.where(is_model_row()).select(
-        "customer_unique_id", *[c.alias(n) for n, c in z.items()]
+    pts = materialize(
+        features_exact.where(is_model_row()).select("customer_unique_id", *[c.alias(n) for n, c in z.items()]),
+        "kmeans-points",
     )
-    vec = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(pts).checkpoint(eager=True)
+    vec = VectorAssembler(inputCols=list(AXES), outputCol="features").transform(pts).persist()
     n = vec.count()
     if n < k:
         raise ClusteringError(f"K-Means needs at least {k} persons with recency and spend; found {n}")
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vec)
     centroids = [tuple(float(v) for v in c) for c in model.clusterCenters()]
     for _ in range(max_refine):
-        cur, _ = _assign_float(centroids)
-        rows = vec.groupBy(cur.alias("c")).agg(*[F.avg(a).alias(a) for a in AXES]).collect()
+        cur = with_assignment(vec, centroids, exact=False)
+        rows = cur.groupBy("cluster").agg(*[F.avg(a).alias(a) for a in AXES]).collect()
         means = list(centroids)
         for r in rows:
-            means[r["c"]] = tuple(float(r[a]) for a in AXES)
-        nxt, _ = _assign_float(means)
-        changed = vec.agg(F.count_if(cur != nxt)).first()[0]
+            means[r["cluster"]] = tuple(float(r[a]) for a in AXES)
+        nxt = with_assignment(cur.withColumnRenamed("cluster", "_prev").drop("sqdist"), means, exact=False)
+        changed = nxt.agg(F.count_if(F.col("_prev") != F.col("cluster"))).first()[0]
         centroids = means
         if changed == 0:
             break
@@ -157,28 +173,19 @@ def fit_mllib(features_exact: DataFrame, k: int = 3, seed: int = 42, max_iter: i
     return centroids
 
 
-def _assign_float(centroids, cols=None):
-    cols = cols or {a: a for a in AXES}
-    dists = []
-    for c in centroids:
-        total = None
-        for axis, value in zip(AXES, c):
-            diff = F.col(cols[axis]) - F.lit(float(value))
-            total = diff * diff if total is None else total + diff * diff
-        dists.append(total)
-    best_i, best_d = F.lit(0), dists[0]
-    for j in range(1, len(dists)):
-        better = dists[j] < best_d
-        best_i = F.when(better, F.lit(j)).otherwise(best_i)
-        best_d = F.when(better, dists[j]).otherwise(best_d)
-    return best_i.cast("int"), best_d
+def _sqdist_float(centroid, cols) -> Column:
+    total = None
+    for axis, value in zip(AXES, centroid):
+        diff = F.col(cols[axis]) - F.lit(float(value))
+        total = diff * diff if total is None else total + diff * diff
+    return total
 
 
 def with_mllib_cluster(features_exact: DataFrame, centroids) -> DataFrame:
     z = z_score_columns(features_exact)
-    cluster, _ = _assign_float(centroids, {a: f"_{a}" for a in AXES})
     with_pts = features_exact.select("*", *[c.alias(f"_{a}") for a, c in z.items()])
-    return with_pts.select(*features_exact.columns, F.when(is_model_row(), cluster).alias("cluster"))
+    assigned = with_assignment(with_pts, centroids, {a: f"_{a}" for a in AXES}, exact=False)
+    return assigned.select(*features_exact.columns, F.when(is_model_row(), F.col("cluster")).alias("cluster"))
 
 
 # -- summaries over clustered persons ----------------------------------------

@@ -41,3 +41,16 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one job's outputs."""
     return f"{shared_dir(spark)}/orderlens/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet under the shared folder and return it read back.
+
+    Cuts the lineage like a reliable checkpoint, so iterative jobs and lost
+    executors never re-run the plan behind it, but stores columnar files that
+    later reads prune and scan quickly.
+    """
+    spark = df.sparkSession
+    path = fresh_output_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -45,8 +45,9 @@ def _check_schema(found: StructType, expected: StructType, path: str) -> None:
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read one table with a fixed schema; reject files whose columns differ."""
     if fmt == "parquet":
-        _check_schema(spark.read.parquet(path).schema, schema, path)
-        return spark.read.schema(schema).parquet(path)
+        df = spark.read.parquet(path)
+        _check_schema(df.schema, schema, path)
+        return df
     if fmt == "csv":
         return (
             spark.read.schema(schema)
