@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.operators import approx, churn, distributions, kmeans, quality, reports, rfm, scaling, segments
 from orderlens.operators.joins import person_totals
 from orderlens.paths import fresh_output_dir, materialize
+from orderlens.plans.analytics_run import analytics_run as run_all
+from orderlens.plans.export import scored_customers, write_customer_export
 from orderlens.sources import files
 from orderlens.sources.files import read_raw_tables
 
@@ -207,6 +209,11 @@ def orphan_order_lines(spark, folder):
     return reports.orphan_order_lines(t.shop_orders, t.order_items)
 
 
+def monthly_revenue(spark, folder):
+    t = _tables(spark, folder)
+    return reports.monthly_revenue(t.customers, t.shop_orders, t.order_items)
+
+
 def revenue_by_status(spark, folder):
     t = _tables(spark, folder)
     return reports.revenue_by_status(t.shop_orders, t.order_items)
@@ -381,8 +388,6 @@ def churn_confusion_matrix(spark, folder):
 
 def customer_export(spark, folder, output_dir: str | None = None):
     """Scored customers written as a CSV folder, read back and verified."""
-    from orderlens.plans.export import scored_customers, write_customer_export
-
     fx = _features_exact_checkpointed(spark, folder)
     path = output_dir or fresh_output_dir(spark, "customer_export")
     return write_customer_export(scored_customers(fx, kmeans.fit_reproducible(fx)), path)
@@ -390,6 +395,4 @@ def customer_export(spark, folder, output_dir: str | None = None):
 
 def analytics_run(spark, folder, output_dir: str | None = None):
     """Every stored result of the analysis, resumable; one row per output."""
-    from orderlens.plans.analytics_run import analytics_run as run
-
-    return run(spark, folder, output_dir or fresh_output_dir(spark, "analytics_run"))
+    return run_all(spark, folder, output_dir or fresh_output_dir(spark, "analytics_run"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import exact_sum
 from orderlens.operators.joins import customer_order_pairs, joined_lines, lines_by_order
+from orderlens.operators.rfm import PURCHASE_TIME_SQL
 
 
 def total_customers(customers: DataFrame) -> DataFrame:
@@ -183,6 +184,23 @@ def risk_segments_by_state(
     return j.groupBy("customer_state", "risk_segment").agg(F.count(F.lit(1)).alias("n_customers"))
 
 
+def monthly_revenue(customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Per purchase month (first day; null when the order has no valid time):
+    distinct orders, distinct buyers (non-null person ids) and exact revenue of
+    the joined lines. The trend behind the revenue reports."""
+    per_order = (
+        joined_lines(customers, shop_orders, order_items)
+        .withColumn("purchase_month", F.trunc("purchase_time", "month"))
+        .groupBy("purchase_month", "customer_unique_id", "order_id")
+        .agg(F.sum("price_sum").alias("revenue"))
+    )
+    return per_order.groupBy("purchase_month").agg(
+        F.count_distinct("order_id").alias("n_orders"),
+        F.count_distinct("customer_unique_id").alias("n_buyers"),
+        F.sum("revenue").cast("double").alias("revenue"),
+    )
+
+
 # -- reference SQL -----------------------------------------------------------
 # The same reports in plain SQL, for DuckDB over views named customers,
 # shop_orders and order_items.
@@ -280,3 +298,14 @@ SELECT o.order_status, COUNT(DISTINCT o.order_id) AS n_orders, COUNT(*) AS n_lin
 FROM shop_orders o JOIN order_items i ON o.order_id = i.order_id
 GROUP BY o.order_status
 """
+
+MONTHLY_REVENUE_SQL = f"""
+SELECT CAST(date_trunc('month', {PURCHASE_TIME_SQL}) AS DATE) AS purchase_month,
+       COUNT(DISTINCT o.order_id) AS n_orders,
+       COUNT(DISTINCT c.customer_unique_id) AS n_buyers,
+       CAST(SUM(CAST(i.price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM customers c
+JOIN shop_orders o ON c.customer_id = o.customer_id
+JOIN order_items i ON o.order_id = i.order_id
+GROUP BY 1
+"""
