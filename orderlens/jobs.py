@@ -271,15 +271,15 @@ def table_quality_report(spark, folder):
 
 
 def recency_histogram(spark, folder):
-    return distributions.recency_histogram(_features(spark, folder))
+    return distributions.recency_histogram(rfm.to_features(_features_exact_checkpointed(spark, folder)))
 
 
 def frequency_box_stats(spark, folder):
-    return distributions.frequency_box_stats(_features(spark, folder))
+    return distributions.frequency_box_stats(rfm.to_features(_features_exact_checkpointed(spark, folder)))
 
 
 def frequency_monetary_density(spark, folder):
-    return distributions.frequency_monetary_density(_features_exact(spark, folder))
+    return distributions.frequency_monetary_density(_features_exact_checkpointed(spark, folder))
 
 
 def recency_frequency_density(spark, folder):
@@ -312,7 +312,7 @@ def _features_exact_checkpointed(spark, folder) -> DataFrame:
 
 
 def scaled_features(spark, folder):
-    return scaling.scaled_features(_features_exact(spark, folder))
+    return scaling.scaled_features(_features_exact_checkpointed(spark, folder))
 
 
 def _reproducible(spark, folder) -> DataFrame:

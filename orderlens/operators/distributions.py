@@ -14,25 +14,33 @@ from orderlens.functions.bins import equal_width_bin, histogram_bin
 from orderlens.operators.rfm import PERSON_TOTALS_CTE_SQL
 
 
-def _stats(df: DataFrame, **aggs: Column) -> Column:
-    """One-row aggregate as a struct-valued scalar subquery (computed once)."""
-    return df.agg(F.struct(*[c.alias(k) for k, c in aggs.items()]).alias("s")).scalar()
+def one_row_stats(df: DataFrame, **aggs: Column):
+    """A one-row aggregate fetched as literal columns.
+
+    The row is a bounded summary (a handful of numbers), so fetching it costs
+    one small job, and the plans that use it carry plain literals rather than
+    a subquery referenced from many expressions.
+    """
+    row = df.agg(*[c.alias(k) for k, c in aggs.items()]).first()
+    return {k: F.lit(row[k]) if row[k] is not None else F.lit(None) for k in aggs}, row
 
 
 def recency_histogram(features: DataFrame, bins: int = 50) -> DataFrame:
     """bin, lower, upper, count for equal-width bins of recency_days, empty bins included."""
     vals = features.select("recency_days").where(F.col("recency_days").isNotNull())
-    s = _stats(vals, lo=F.min("recency_days"), hi=F.max("recency_days"), n=F.count(F.lit(1)))
-    lo, hi = s.getField("lo"), s.getField("hi")
-    counts = vals.groupBy(histogram_bin("recency_days", lo, hi, bins).alias("bin")).agg(
+    s, row = one_row_stats(vals, lo=F.min("recency_days"), hi=F.max("recency_days"))
+    spark = features.sparkSession
+    if row["lo"] is None:
+        return spark.createDataFrame([], "bin int, lower double, upper double, count bigint")
+    counts = vals.groupBy(histogram_bin("recency_days", s["lo"], s["hi"], bins).alias("bin")).agg(
         F.count(F.lit(1)).alias("count")
     )
-    same = hi == lo
-    lo_d = F.when(same, lo - F.lit(0.5)).otherwise(lo.cast("double"))
-    hi_d = F.when(same, hi + F.lit(0.5)).otherwise(hi.cast("double"))
-    grid = features.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    same = row["lo"] == row["hi"]
+    lo_d = F.lit(row["lo"] - 0.5 if same else float(row["lo"]))
+    hi_d = F.lit(row["hi"] + 0.5 if same else float(row["hi"]))
+    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     # counts has at most `bins` rows, so broadcasting it is bounded by the parameter.
-    out = grid.join(F.broadcast(counts), "bin", "left").where(s.getField("n") > 0)
+    out = grid.join(F.broadcast(counts), "bin", "left")
     width = hi_d - lo_d
     return out.select(
         "bin",
@@ -101,8 +109,8 @@ def frequency_box_stats(features: DataFrame) -> DataFrame:
 
 def frequency_monetary_density(features_exact: DataFrame, bins: int = 50) -> DataFrame:
     rows = features_exact.where(F.col("monetary_exact").isNotNull())
-    s = _stats(rows, lo=F.min("monetary_exact"), hi=F.max("monetary_exact"))
-    b = equal_width_bin("monetary_exact", s.getField("lo"), s.getField("hi"), bins, scale=100)
+    s, _ = one_row_stats(rows, lo=F.min("monetary_exact"), hi=F.max("monetary_exact"))
+    b = equal_width_bin("monetary_exact", s["lo"], s["hi"], bins, scale=100)
     return rows.groupBy("frequency", b.alias("monetary_bin")).agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.bins import equal_width_bin
+from orderlens.operators.distributions import one_row_stats
 from orderlens.functions.hashing import seeded_md5
 from orderlens.operators.scaling import Z_COLUMNS, is_model_row, z_score_columns
 from orderlens.paths import materialize
@@ -232,16 +233,15 @@ def cluster_risk_crosstab(clustered: DataFrame) -> DataFrame:
 
 def cluster_density(clustered: DataFrame, bins: int = 50) -> DataFrame:
     rows = clustered.where(F.col("cluster").isNotNull())
-    s = rows.agg(
-        F.struct(
-            F.min("recency_days").alias("rlo"),
-            F.max("recency_days").alias("rhi"),
-            F.min("monetary_exact").alias("mlo"),
-            F.max("monetary_exact").alias("mhi"),
-        )
-    ).scalar()
-    rb = equal_width_bin("recency_days", s.getField("rlo"), s.getField("rhi"), bins)
-    mb = equal_width_bin("monetary_exact", s.getField("mlo"), s.getField("mhi"), bins, scale=100)
+    s, _ = one_row_stats(
+        rows,
+        rlo=F.min("recency_days"),
+        rhi=F.max("recency_days"),
+        mlo=F.min("monetary_exact"),
+        mhi=F.max("monetary_exact"),
+    )
+    rb = equal_width_bin("recency_days", s["rlo"], s["rhi"], bins)
+    mb = equal_width_bin("monetary_exact", s["mlo"], s["mhi"], bins, scale=100)
     return rows.groupBy("cluster", rb.alias("recency_bin"), mb.alias("monetary_bin")).agg(
         F.count(F.lit(1)).alias("count")
     )

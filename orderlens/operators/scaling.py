@@ -1,10 +1,13 @@
 """Standardised recency, frequency and spend: the clustering input.
 
 Means and population deviations come from exact decimal sums over the model
-rows, attached as one scalar subquery, so z-scores are identical under any
+rows (one bounded row fetched once), so z-scores are identical under any
 partitioning. A constant column scales to 0.
 """
 
+import math
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +31,19 @@ def z_score_columns(features_exact: DataFrame) -> dict[str, Column]:
     for c in MODEL_FEATURES:
         d = F.col(c).cast("decimal(20,2)")
         aggs += [F.sum(d).alias(f"s_{c}"), F.sum(d * d).alias(f"ss_{c}")]
-    s = rows.agg(F.struct(*aggs).alias("s")).scalar()
+    # One bounded row of exact sums; the moments are finished in exact decimals.
+    s = rows.agg(*aggs).first()
+    n = s["n"]
     out = {}
-    n = s.getField("n")
     for c in MODEL_FEATURES:
-        sx, sxx = s.getField(f"s_{c}"), s.getField(f"ss_{c}")
-        var_n2 = n.cast("decimal(38,0)") * sxx - sx * sx  # n^2 times the population variance
-        mean = sx.cast("double") / n
-        std = F.sqrt(var_n2.cast("double")) / n
-        z = F.when(var_n2 == 0, F.lit(0.0)).otherwise((F.col(c).cast("double") - mean) / std)
+        if n == 0:
+            out[Z_COLUMNS[c]] = F.lit(None).cast("double")
+            continue
+        sx, sxx = Decimal(s[f"s_{c}"]), Decimal(s[f"ss_{c}"])
+        var_n2 = n * sxx - sx * sx  # n^2 times the population variance, exact
+        mean = float(sx) / n
+        std = math.sqrt(float(var_n2)) / n
+        z = F.lit(0.0) if var_n2 == 0 else (F.col(c).cast("double") - F.lit(mean)) / F.lit(std)
         out[Z_COLUMNS[c]] = z
     return out
 
