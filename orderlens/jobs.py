@@ -17,6 +17,7 @@ from orderlens.plans.analytics_run import analytics_run as run_all
 from orderlens.plans.export import scored_customers, write_customer_export
 from orderlens.sources import files
 from orderlens.sources.files import read_raw_tables
+from orderlens.sources.jdbc import read_jdbc_tables
 
 
 def _tables(spark: SparkSession, folder: str):
@@ -396,3 +397,14 @@ def customer_export(spark, folder, output_dir: str | None = None):
 def analytics_run(spark, folder, output_dir: str | None = None):
     """Every stored result of the analysis, resumable; one row per output."""
     return run_all(spark, folder, output_dir or fresh_output_dir(spark, "analytics_run"))
+
+
+def customer_features_from_jdbc(spark, url: str, properties: dict, slices: dict | None = None, table_names: dict | None = None):
+    """Per-person features with the three tables read through a JDBC connection.
+
+    ``url`` and ``properties`` (user, password, driver) come from the caller;
+    ``slices`` maps a table name to WHERE clauses read in parallel (see
+    :func:`orderlens.sources.jdbc.hash_slice_predicates`).
+    """
+    t = read_jdbc_tables(spark, url, properties, table_names, slices)
+    return rfm.customer_features(t.customers, t.shop_orders, t.order_items)

@@ -20,60 +20,66 @@ def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
     return df.select(key).where(F.col(key).isNotNull()).distinct()
 
 
-def _row(table: str, check: str, value_df: DataFrame) -> DataFrame:
-    return value_df.select(
-        F.lit(table).alias("table_name"),
-        F.lit(check).alias("check_name"),
-        F.coalesce(F.col("v"), F.lit(0)).cast("long").alias("row_count"),
-    )
+def _rows(table: str, one_row: DataFrame) -> DataFrame:
+    """Turn a one-row aggregate (one column per check) into (table, check, count) rows."""
+    checks = [
+        F.struct(
+            F.lit(table).alias("table_name"),
+            F.lit(c).alias("check_name"),
+            F.coalesce(F.col(c), F.lit(0)).cast("long").alias("row_count"),
+        )
+        for c in one_row.columns
+    ]
+    return one_row.select(F.inline(F.array(*checks)))
 
 
-def _generic_checks(df: DataFrame, table: str) -> list[DataFrame]:
+def _key_checks(df: DataFrame) -> DataFrame:
+    """rows, null_key and repeated_key from the per-key counts, in one aggregate."""
     key = df.columns[0]
-    kc = _key_counts(df, key)
     is_null = F.col(key).isNull()
+    return _key_counts(df, key).agg(
+        F.sum("n").alias("rows"),
+        F.sum(F.when(is_null, F.col("n"))).alias("null_key"),
+        F.count_if(~is_null & (F.col("n") >= 2)).alias("repeated_key"),
+    )
+
+
+def _repeated_rows(df: DataFrame) -> DataFrame:
     distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-    return [
-        _row(table, "rows", kc.agg(F.sum("n").alias("v"))),
-        _row(table, "repeated_rows", distinct_rows.agg(F.sum(F.col("n") - 1).alias("v"))),
-        _row(table, "null_key", kc.agg(F.sum(F.when(is_null, F.col("n"))).alias("v"))),
-        _row(table, "repeated_key", kc.agg(F.count_if(~is_null & (F.col("n") >= 2)).alias("v"))),
-    ]
+    return distinct_rows.agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
 
 
-def _unmatched(df: DataFrame, key: str, other: DataFrame, other_key: str, count_null: bool) -> DataFrame:
+def _unmatched(df: DataFrame, key: str, other: DataFrame, other_key: str, count_null: bool, name: str) -> DataFrame:
     """Rows of df whose key matches no row of other; null keys count if asked."""
     kc = _key_counts(df, key)
     known = _distinct_keys(other.select(F.col(other_key).alias(key)), key)
     keyed = kc.where(F.col(key).isNotNull()).join(known, key, "left_anti").select("n")
     parts = keyed.unionByName(kc.where(F.col(key).isNull()).select("n")) if count_null else keyed
-    return parts.agg(F.sum("n").alias("v"))
+    return parts.agg(F.sum("n").alias(name))
 
 
 def table_quality_report(customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    checks = []
-    checks += _generic_checks(customers, "customers")
-    checks.append(
-        _row("customers", "no_orders", _unmatched(customers, "customer_id", shop_orders, "customer_id", True))
-    )
-    checks += _generic_checks(shop_orders, "shop_orders")
-    checks += [
-        _row("shop_orders", "orphan", _unmatched(shop_orders, "customer_id", customers, "customer_id", False)),
-        _row(
+    """table_name, check_name, row_count for every check of the three raw tables."""
+    parts = [
+        _rows("customers", _key_checks(customers)),
+        _rows("customers", _repeated_rows(customers)),
+        _rows("customers", _unmatched(customers, "customer_id", shop_orders, "customer_id", True, "no_orders")),
+        _rows("shop_orders", _key_checks(shop_orders)),
+        _rows("shop_orders", _repeated_rows(shop_orders)),
+        _rows("shop_orders", _unmatched(shop_orders, "customer_id", customers, "customer_id", False, "orphan")),
+        _rows("shop_orders", _unmatched(shop_orders, "order_id", order_items, "order_id", True, "no_lines")),
+        _rows(
             "shop_orders",
-            "bad_purchase_time",
-            shop_orders.agg(F.count_if(is_bad_time_text("order_purchase_timestamp")).alias("v")),
+            shop_orders.agg(F.count_if(is_bad_time_text("order_purchase_timestamp")).alias("bad_purchase_time")),
         ),
-        _row("shop_orders", "no_lines", _unmatched(shop_orders, "order_id", order_items, "order_id", True)),
-    ]
-    checks += _generic_checks(order_items, "order_items")
-    checks += [
-        _row("order_items", "orphan", _unmatched(order_items, "order_id", shop_orders, "order_id", False)),
-        _row("order_items", "null_price", order_items.agg(F.count_if(F.col("price").isNull()).alias("v"))),
+        _rows("order_items", _key_checks(order_items)),
+        _rows("order_items", _repeated_rows(order_items)),
+        _rows("order_items", _unmatched(order_items, "order_id", shop_orders, "order_id", False, "orphan")),
+        _rows("order_items", order_items.agg(F.count_if(F.col("price").isNull()).alias("null_price"))),
     ]
-    out = checks[0]
-    for c in checks[1:]:
-        out = out.unionByName(c)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
     return out
 
 

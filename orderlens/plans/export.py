@@ -42,12 +42,30 @@ def read_customer_export(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.CUSTOMER_EXPORT).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
+def checksum(df: DataFrame) -> tuple[int, int]:
+    """Order-independent fingerprint of a table: row count and the exact sum of
+    64-bit row hashes. One pass with map-side partial sums, no shuffle."""
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(h), F.lit(0)).alias("h")).first()
+    return int(row["n"]), int(row["h"])
+
+
 def write_customer_export(scored: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write the CSV folder (replacing earlier output), read it back and verify it."""
-    out = scored.coalesce(1) if single_file else scored
-    out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
-    back = read_customer_export(scored.sparkSession, path)
-    expected = scored.withColumn("monetary", F.col("monetary").cast("double"))
-    if not (expected.exceptAll(back).isEmpty() and back.exceptAll(expected).isEmpty()):
-        raise ExportMismatch(f"the CSV folder {path} does not read back as the computed rows")
+    """Write the CSV folder (replacing earlier output), read it back and verify it.
+
+    The computed rows are kept (memory, spilling to disk) while they are
+    written, so the check compares the written folder with exactly the rows
+    that were written, by fingerprint rather than by a row-by-row set
+    difference that would shuffle the whole table twice.
+    """
+    kept = scored.persist()
+    try:
+        out = kept.coalesce(1) if single_file else kept
+        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        back = read_customer_export(scored.sparkSession, path)
+        want = checksum(kept.withColumn("monetary", F.col("monetary").cast("double")))
+        if checksum(back) != want:
+            raise ExportMismatch(f"the CSV folder {path} does not read back as the computed rows")
+    finally:
+        kept.unpersist()
     return back

@@ -61,3 +61,15 @@ def read_jdbc_tables(
             for t in ("customers", "shop_orders", "order_items")
         }
     )
+
+
+def hash_slice_predicates(key: str, slices: int, hash_sql: str = "ABS(MOD({key_hash}, {n}))", key_hash: str | None = None) -> list[str]:
+    """WHERE clauses splitting a table into ``slices`` disjoint parts plus its null keys.
+
+    ``key_hash`` is the database's own expression for an integer hash of the key
+    column (for example ``ORA_HASH(customer_id)`` or ``hashtext(customer_id)``);
+    every non-null key falls in exactly one slice and null keys form the last.
+    """
+    h = key_hash or key
+    parts = [f"{hash_sql.format(key_hash=h, n=slices)} = {i}" for i in range(slices)]
+    return parts + [f"{key} IS NULL"]

@@ -76,3 +76,10 @@ def test_analytics_run_resumes_without_rewriting(spark, tmp_path):
     assert again == first
     assert os.path.getmtime(f"{out}/customer_features") == stamp
     assert {r[0]: r[1] for r in analytics_run(spark, src, out).collect()} == first
+
+
+def test_checksum_sees_changed_and_missing_rows(spark):
+    a = spark.createDataFrame([("x", 1.5), ("y", None), ("y", None)], "k string, v double")
+    assert export.checksum(a) == export.checksum(a.orderBy("v").repartition(3))
+    assert export.checksum(a) != export.checksum(spark.createDataFrame([("x", 1.5), ("y", None)], "k string, v double"))
+    assert export.checksum(a) != export.checksum(spark.createDataFrame([("x", 1.25), ("y", None), ("y", None)], "k string, v double"))

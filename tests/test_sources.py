@@ -121,3 +121,11 @@ def test_typed_customers_keep_text_unchanged(spark):
     c = spark.createDataFrame([row, row], schemas.CUSTOMERS)
     assert [tuple(r) for r in files.load_customers(c).collect()] == [row, row]
     assert files.load_customers(c).where(F.col("customer_state") == " qx").count() == 2
+
+
+def test_hash_slices_cover_each_key_once():
+    from orderlens.sources.jdbc import hash_slice_predicates
+
+    preds = hash_slice_predicates("customer_id", 4, key_hash="hashtext(customer_id)")
+    assert len(preds) == 5 and preds[-1] == "customer_id IS NULL"
+    assert preds[0] == "ABS(MOD(hashtext(customer_id), 4)) = 0"
