@@ -33,7 +33,7 @@ from orderlens.functions.bins import equal_width_bin
 from orderlens.operators.distributions import one_row_stats
 from orderlens.functions.hashing import seeded_md5
 from orderlens.operators.scaling import Z_COLUMNS, is_model_row, z_score_columns
-from orderlens.paths import materialize
+from orderlens.paths import materialize, materialized_path, remove_own
 
 POINT = "decimal(18,6)"
 AXES = tuple(Z_COLUMNS.values())
@@ -126,10 +126,18 @@ def fit_reproducible(features_exact: DataFrame, k: int = 3, seed: int = 42, roun
     centroids = [tuple(Decimal(r[a]) for a in AXES) for r in seeds]
     for _ in range(rounds):
         centroids = _means(points, centroids)
-    points.unpersist()
+    _release(points)
     return centroids
 
 
+def _release(points: DataFrame) -> None:
+    """Drop the cached and written model points once the centroids are known."""
+    points.unpersist()
+    path = materialized_path(points)
+    if path is not None:
+        remove_own(points.sparkSession, path)
+
+
 def with_reproducible_cluster(features_exact: DataFrame, centroids) -> DataFrame:
     """features_exact plus cluster and sqdist (null for persons outside the model)."""
     pts = rounded_point_columns(features_exact)
@@ -171,6 +179,7 @@ def fit_mllib(features_exact: DataFrame, k: int = 3, seed: int = 42, max_iter: i
         if changed == 0:
             break
     vec.unpersist()
+    _release(pts)
     return centroids
 
 

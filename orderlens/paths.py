@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
+_MADE_HERE: set[str] = set()
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -40,7 +41,18 @@ def shared_dir(spark: SparkSession) -> str:
 
 def fresh_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared root for one job's outputs."""
-    return f"{shared_dir(spark)}/orderlens/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/orderlens/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE_HERE.add(path)
+    return path
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder made by :func:`fresh_output_dir` in this process; other paths are left alone."""
+    if path not in _MADE_HERE:
+        return
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
+    _MADE_HERE.discard(path)
 
 
 def materialize(df, name: str):
@@ -54,3 +66,12 @@ def materialize(df, name: str):
     path = fresh_output_dir(spark, name)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def materialized_path(df) -> str | None:
+    """The folder behind a DataFrame returned by :func:`materialize`, if any."""
+    files = df.inputFiles()
+    for made in _MADE_HERE:
+        if files and all(f.replace("file://", "").replace("file:", "").startswith(made.replace("file:", "")) for f in files):
+            return made
+    return None
