@@ -7,19 +7,22 @@
   once; a re-delivered batch adds nothing. Rows are never deduplicated.
 
 Every applied batch is recorded in the table's ledger, so applying it again
-is skipped. The keyed merge writes a new snapshot per batch: the previous
-snapshot minus the batch's keys (an anti join, partitioned on the key) plus the
-batch's latest rows. The latest row per key is found with ``max_by`` over the
+is skipped. The keyed table is stored in hash buckets of its key, and a batch
+rewrites only the buckets its keys fall in: their stored rows minus the
+batch's keys (an anti join, partitioned on the key) plus the batch's latest
+rows. The latest row per key is found with ``max_by`` over the
 arrival position, an aggregate that combines map-side, so a key repeated many
 times in one batch never gathers in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from orderlens.plans.ledger import Ledger, step_path
+from orderlens.paths import fresh_output_dir, remove_own
+from orderlens.plans.ledger import Ledger, path_exists, step_path
 
 
 def latest_rows(batch: DataFrame, key: str, position: str) -> DataFrame:
@@ -33,27 +36,72 @@ def latest_rows(batch: DataFrame, key: str, position: str) -> DataFrame:
     return latest.select(*[F.col("r")[c].alias(c) for c in cols])
 
 
+DEFAULT_BUCKETS = 64
+
+
+def key_bucket(key: str, buckets: int) -> Column:
+    """Stable hash bucket of a key (null keys share one bucket)."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
 def read_keyed(spark: SparkSession, root: str, schema) -> DataFrame:
-    seq = Ledger(spark, root).latest_seq()
-    if seq is None:
+    """The current keyed table (all buckets)."""
+    if Ledger(spark, root).latest_seq() is None or not path_exists(spark, f"{root}/data"):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(step_path(root, seq))
+    return spark.read.schema(StructType(schema.fields + [StructField("bucket", IntegerType())])).parquet(
+        f"{root}/data"
+    ).select(*schema.fieldNames())
 
 
 def upsert_batch(
-    spark: SparkSession, root: str, batch: DataFrame, batch_id: str, key: str, position: str
+    spark: SparkSession,
+    root: str,
+    batch: DataFrame,
+    batch_id: str,
+    key: str,
+    position: str,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> bool:
-    """Merge one batch into the keyed table at ``root``; False if already applied."""
+    """Merge one batch into the keyed table at ``root``; False if already applied.
+
+    The table is stored in hash buckets of the key (``data/bucket=<b>``). Only
+    the buckets that the batch's keys fall in are read (partition pruning),
+    merged and written back (dynamic partition overwrite); the rest of the
+    table is not touched. A merge is idempotent, so a step interrupted part-way
+    through the overwrite is repaired by running it again.
+    """
     ledger = Ledger(spark, root)
     if ledger.has(batch_id):
         return False
     cols = [c for c in batch.columns if c != position]
     schema = batch.select(*cols).schema
     seq = ledger.next_seq()
-    current = read_keyed(spark, root, schema)
-    fresh = latest_rows(batch, key, position)
-    merged = current.join(fresh.select(key), key, "left_anti").select(*cols).unionByName(fresh)
-    merged.write.mode("overwrite").parquet(step_path(root, seq))
+    stage = fresh_output_dir(spark, "upsert-stage")
+    latest_rows(batch, key, position).withColumn("bucket", key_bucket(key, buckets)).write.mode(
+        "overwrite"
+    ).parquet(stage)
+    fresh = spark.read.parquet(stage)
+    # At most `buckets` distinct values reach the driver.
+    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+    if touched:
+        if path_exists(spark, f"{root}/data"):
+            current = spark.read.parquet(f"{root}/data").where(F.col("bucket").isin(touched))
+        else:
+            current = spark.createDataFrame([], schema).withColumn("bucket", key_bucket(key, buckets))
+        kept = current.join(fresh.select(key), key, "left_anti").select(*cols, "bucket")
+        merged_path = fresh_output_dir(spark, "upsert-merged")
+        kept.unionByName(fresh.select(*cols, "bucket")).write.mode("overwrite").partitionBy("bucket").parquet(
+            merged_path
+        )
+        (
+            spark.read.parquet(merged_path)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket")
+            .parquet(f"{root}/data")
+        )
+        remove_own(spark, merged_path)
+    remove_own(spark, stage)
     batch.where(F.col(key).isNull()).select(*cols).write.mode("overwrite").parquet(
         f"{root}/_rejected/v={seq:06d}"
     )

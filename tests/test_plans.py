@@ -83,3 +83,23 @@ def test_checksum_sees_changed_and_missing_rows(spark):
     assert export.checksum(a) == export.checksum(a.orderBy("v").repartition(3))
     assert export.checksum(a) != export.checksum(spark.createDataFrame([("x", 1.5), ("y", None)], "k string, v double"))
     assert export.checksum(a) != export.checksum(spark.createDataFrame([("x", 1.25), ("y", None), ("y", None)], "k string, v double"))
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
+    root = str(tmp_path / "keyed")
+    cols = "customer_id string, customer_unique_id string, customer_zip_code_prefix int, customer_city string, customer_state string, pos long"
+    first = spark.createDataFrame([(f"c{k}", f"u{k}", k, "a", "AA", k) for k in range(200)], cols)
+    upsert_batch(spark, root, first, "b1", "customer_id", "pos", buckets=8)
+    data = tmp_path / "keyed" / "data"
+
+    def stamps():
+        return {d.name: max(f.stat().st_mtime_ns for f in d.iterdir()) for d in data.iterdir() if d.is_dir()}
+
+    before = stamps()
+    assert len(before) == 8
+    one = spark.createDataFrame([("c7", "u7", 7, "b", "AA", 0)], cols)
+    upsert_batch(spark, root, one, "b2", "customer_id", "pos", buckets=8)
+    after = stamps()
+    assert sum(before[b] != after[b] for b in before) == 1
+    rows = {r["customer_id"]: r["customer_city"] for r in read_keyed(spark, root, schemas.CUSTOMERS).collect()}
+    assert len(rows) == 200 and rows["c7"] == "b" and rows["c8"] == "a"
