@@ -38,6 +38,12 @@ from orderlens.paths import materialize, materialized_path, remove_own
 POINT = "decimal(18,6)"
 AXES = tuple(Z_COLUMNS.values())
 _SIX = Decimal("0.000001")
+# Points have 6 decimal places, so in millionths they are whole numbers. While
+# every coordinate is within +-500, a squared distance over three axes stays
+# below 3 * (1e9)^2 = 3e18, inside a 64-bit integer, and the exact comparison
+# can run on longs instead of wide decimals.
+_MICRO = 10**6
+_LONG_SAFE_BOUND = 500
 
 
 class ClusteringError(ValueError):
@@ -58,6 +64,14 @@ def _sqdist(centroid, cols) -> Column:
     return total
 
 
+def _sqdist_micro(centroid, cols) -> Column:
+    total = None
+    for axis, value in zip(AXES, centroid):
+        diff = (F.col(cols[axis]) * F.lit(_MICRO)).cast("long") - F.lit(int(Decimal(value) * _MICRO))
+        total = diff * diff if total is None else total + diff * diff
+    return total
+
+
 def _argmin(names: list[str]) -> Column:
     """Index of the smallest of the named columns; ties to the lower index."""
     best = F.lit(len(names) - 1)
@@ -71,14 +85,16 @@ def _argmin(names: list[str]) -> Column:
     return best.cast("int")
 
 
-def with_assignment(df: DataFrame, centroids, cols=None, exact: bool = True) -> DataFrame:
+def with_assignment(df: DataFrame, centroids, cols=None, exact: bool = True, micro: bool = False) -> DataFrame:
     """df plus cluster (nearest centroid, ties to the lower number) and sqdist.
 
     Each distance is computed once, as its own column, and the argmin compares
-    those columns; the temporary columns are dropped again.
+    those columns; the temporary columns are dropped again. ``micro`` compares
+    exact distances in millionths on longs (sqdist is then in millionths
+    squared); only valid within the bound checked by ``_long_safe``.
     """
     cols = cols or {a: a for a in AXES}
-    dist = _sqdist if exact else _sqdist_float
+    dist = (_sqdist_micro if micro else _sqdist) if exact else _sqdist_float
     names = [f"_d{j}" for j in range(len(centroids))]
     with_d = df.withColumns({n: dist(c, cols) for n, c in zip(names, centroids)})
     best = _argmin(names)
@@ -94,9 +110,15 @@ def _materialized_points(features_exact: DataFrame) -> DataFrame:
     return materialize(pts, "kmeans-points").persist()
 
 
-def _means(points: DataFrame, centroids) -> list[tuple[Decimal, ...]]:
+def _long_safe(points: DataFrame) -> bool:
+    """True when every coordinate is within the bound for exact long distances."""
+    bound = points.agg(F.max(F.greatest(*[F.abs(a) for a in AXES]))).first()[0]
+    return bound is not None and bound <= _LONG_SAFE_BOUND
+
+
+def _means(points: DataFrame, centroids, micro: bool = False) -> list[tuple[Decimal, ...]]:
     rows = (
-        with_assignment(points, centroids)
+        with_assignment(points, centroids, micro=micro)
         .groupBy("cluster")
         .agg(F.count(F.lit(1)).alias("n"), *[F.sum(a).alias(a) for a in AXES])
         .collect()
@@ -124,8 +146,9 @@ def fit_reproducible(features_exact: DataFrame, k: int = 3, seed: int = 42, roun
     if len(seeds) < k:
         raise ClusteringError(f"K-Means needs at least {k} persons with recency and spend; found {len(seeds)}")
     centroids = [tuple(Decimal(r[a]) for a in AXES) for r in seeds]
+    micro = _long_safe(points)
     for _ in range(rounds):
-        centroids = _means(points, centroids)
+        centroids = _means(points, centroids, micro)
     _release(points)
     return centroids
 

@@ -214,3 +214,17 @@ def test_constant_recency_histogram(spark):
     rows = {r["bin"]: r for r in distributions.recency_histogram(fx).collect()}
     assert len(rows) == 50 and rows[25]["count"] == 4
     assert rows[0]["lower"] == 6.5 and rows[49]["upper"] == 7.5
+
+
+def test_long_and_decimal_distances_agree(spark):
+    import random
+
+    rnd = random.Random(7)
+    rows = [(f"q{k}", *[Decimal(rnd.randint(-3_000_000, 3_000_000)) / 1_000_000 for _ in range(3)]) for k in range(300)]
+    pts = spark.createDataFrame(rows, "customer_unique_id string, z_recency_days decimal(18,6), z_frequency decimal(18,6), z_monetary decimal(18,6)")
+    cents = [tuple(r[1:]) for r in rows[:3]]
+    assert kmeans._long_safe(pts)
+    for _ in range(3):
+        a, b = kmeans._means(pts, cents, micro=False), kmeans._means(pts, cents, micro=True)
+        assert a == b
+        cents = a
