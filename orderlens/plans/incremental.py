@@ -36,6 +36,11 @@ FACTS_SCHEMA = (
 )
 
 
+def _semi(rows: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """rows whose col equals some non-null col of keys."""
+    return rows.join(keys.select(col), col, "left_semi")
+
+
 def _null_safe(left: DataFrame, right: DataFrame, col: str, how: str) -> DataFrame:
     r = right.select(F.col(col).alias("_k"))
     return left.join(r, left[col].eqNullSafe(r["_k"]), how)
@@ -98,7 +103,13 @@ class FeatureStore(_Store):
             .unionByName(c_all.join(touched_records, "customer_id", "left_semi").select(uid))
             .distinct()
         )
-        recomputed = person_totals(_null_safe(c_all, affected, uid, "left_semi").select(*RAW["customers"].fieldNames()), o_all, i_all)
+        # Only the affected persons' records, their orders and those orders'
+        # lines can change a total; cutting orders and lines to them by semi
+        # joins first keeps the aggregation and its shuffle the size of the
+        # touched history instead of all stored lines.
+        records = _null_safe(c_all, affected, uid, "left_semi").select(*RAW["customers"].fieldNames())
+        orders = _semi(o_all, records, "customer_id")
+        recomputed = person_totals(records, orders, _semi(i_all, orders, "order_id"))
         old = (
             self.spark.read.schema(FACTS_SCHEMA).parquet(step_path(f"{self.root}/facts", prev))
             if prev is not None
@@ -159,10 +170,17 @@ class StateRevenueStore(_Store):
         o_all, i_all = self._raw("shop_orders", seq), self._raw("order_items", seq)
         c_prev, o_prev = self._previous("customers", seq), self._previous("shop_orders", seq)
         # (C + c)(O + o)(L + l) - C O L = c (O + o)(L + l) + C o (L + l) + C O l
+        # Each term starts from its batch side and cuts the stored sides to the
+        # rows that can join it before lines are aggregated, so a step never
+        # aggregates or shuffles the whole stored history.
+        o_new = _semi(o_all, c_b, "customer_id")
+        o_old = _semi(o_prev, i_b, "order_id")
         delta = (
-            customer_order_pairs(c_b, o_all).join(lines_by_order(i_all), "order_id")
-            .unionByName(customer_order_pairs(c_prev, o_b).join(lines_by_order(i_all), "order_id"))
-            .unionByName(customer_order_pairs(c_prev, o_prev).join(lines_by_order(i_b), "order_id"))
+            customer_order_pairs(c_b, o_new).join(lines_by_order(_semi(i_all, o_new, "order_id")), "order_id")
+            .unionByName(
+                customer_order_pairs(c_prev, o_b).join(lines_by_order(_semi(i_all, o_b, "order_id")), "order_id")
+            )
+            .unionByName(customer_order_pairs(c_prev, o_old).join(lines_by_order(i_b), "order_id"))
         )
         delta_by_state = delta.groupBy("customer_state").agg(
             F.sum("n_lines").alias("n_lines"),
