@@ -5,7 +5,8 @@ risk_segment, cluster, churn. Money is written from the exact decimal, so it
 always prints as a plain number with two places (a double would print large
 amounts in exponent form). Fields holding commas, quotes or line breaks are
 quoted with doubled quotes; null is an empty field. The folder holds one file
-per task; ``single_file=True`` coalesces to one file for small exports.
+per task, so the export is written in parallel and no task holds the whole
+table; BI tools read the folder as one table.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def checksum(df: DataFrame) -> tuple[int, int]:
     return int(row["n"]), int(row["h"])
 
 
-def write_customer_export(scored: DataFrame, path: str, single_file: bool = False) -> DataFrame:
+def write_customer_export(scored: DataFrame, path: str) -> DataFrame:
     """Write the CSV folder (replacing earlier output), read it back and verify it.
 
     The computed rows are kept (memory, spilling to disk) while they are
@@ -60,8 +61,7 @@ def write_customer_export(scored: DataFrame, path: str, single_file: bool = Fals
     """
     kept = scored.persist()
     try:
-        out = kept.coalesce(1) if single_file else kept
-        out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        kept.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
         back = read_customer_export(scored.sparkSession, path)
         want = checksum(kept.withColumn("monetary", F.col("monetary").cast("double")))
         if checksum(back) != want:
