@@ -215,6 +215,12 @@ def monthly_revenue(spark, folder):
     return reports.monthly_revenue(t.customers, t.shop_orders, t.order_items)
 
 
+def cohort_retention(spark, folder):
+    """Buyers per first-purchase month and the share buying again N months later."""
+    t = _tables(spark, folder)
+    return reports.cohort_retention(t.customers, t.shop_orders, t.order_items)
+
+
 def revenue_by_status(spark, folder):
     t = _tables(spark, folder)
     return reports.revenue_by_status(t.shop_orders, t.order_items)

@@ -8,6 +8,7 @@ records) costs one row per map task, not a hot reducer.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from orderlens.functions.money import exact_sum
 from orderlens.operators.joins import customer_order_pairs, joined_lines, lines_by_order
@@ -201,6 +202,42 @@ def monthly_revenue(customers: DataFrame, shop_orders: DataFrame, order_items: D
     )
 
 
+
+def cohort_retention(customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
+    """Monthly cohorts of buyers and how many of them buy again later.
+
+    A person's cohort is the first month in which they bought (among joined
+    lines with a valid purchase time). Per (cohort_month, months_since_first):
+    active_customers buying in that month, cohort_size and their ratio,
+    retention. Each person's distinct purchase months are gathered in one
+    shuffle by person; the set is combined map-side and holds at most one entry
+    per month of history, however many orders the person has. The cohort size
+    comes from the grouped result (one row per cohort and offset).
+    """
+    uid = "customer_unique_id"
+    months = (
+        joined_lines(customers, shop_orders, order_items)
+        .where(F.col(uid).isNotNull() & F.col("purchase_time").isNotNull())
+        .groupBy(uid)
+        .agg(F.array_sort(F.collect_set(F.trunc("purchase_time", "month"))).alias("months"))
+    )
+    offsets = months.select(F.col("months")[0].alias("cohort_month"), F.explode("months").alias("month")).select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since_first")
+    )
+    per = offsets.groupBy("cohort_month", "months_since_first").agg(
+        F.count(F.lit(1)).alias("active_customers")
+    )
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return per.select(
+        "cohort_month",
+        "months_since_first",
+        "active_customers",
+        size.alias("cohort_size"),
+        (F.col("active_customers") / size).alias("retention"),
+    )
+
 # -- reference SQL -----------------------------------------------------------
 # The same reports in plain SQL, for DuckDB over views named customers,
 # shop_orders and order_items.
@@ -309,3 +346,23 @@ JOIN shop_orders o ON c.customer_id = o.customer_id
 JOIN order_items i ON o.order_id = i.order_id
 GROUP BY 1
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH active AS (
+    SELECT DISTINCT c.customer_unique_id AS uid, CAST(date_trunc('month', {PURCHASE_TIME_SQL}) AS DATE) AS m
+    FROM customers c
+    JOIN shop_orders o ON c.customer_id = o.customer_id
+    JOIN order_items i ON o.order_id = i.order_id
+    WHERE c.customer_unique_id IS NOT NULL AND ({PURCHASE_TIME_SQL}) IS NOT NULL
+), firsts AS (
+    SELECT uid, MIN(m) AS cohort_month FROM active GROUP BY uid
+), per AS (
+    SELECT f.cohort_month, CAST(date_diff('month', f.cohort_month, a.m) AS INTEGER) AS months_since_first,
+           COUNT(*) AS active_customers
+    FROM active a JOIN firsts f ON a.uid = f.uid
+    GROUP BY 1, 2
+)
+SELECT p.cohort_month, p.months_since_first, p.active_customers, s.active_customers AS cohort_size,
+       p.active_customers / s.active_customers AS retention
+FROM per p JOIN per s ON s.cohort_month = p.cohort_month AND s.months_since_first = 0
+"""

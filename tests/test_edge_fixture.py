@@ -101,3 +101,34 @@ def test_empty_tables(spark):
     assert reports.total_revenue(i).first()[0] is None
     assert reports.customers_without_orders(c, o).first()[0] == 0
     assert rfm.customer_features(c, o, i).count() == 0
+
+
+def test_cohort_retention(spark, t):
+    from orderlens import schemas
+    from tests.fixtures import _i, _o
+
+    # Made-up extra rows: u2 buys again a month later, and u1 buys twice in
+    # its first month (it still counts once there).
+    orders = t.shop_orders.unionByName(
+        spark.createDataFrame(
+            [_o("o12", "c04", "delivered", "2018-05-02 08:00:00"), _o("o13", "c03", "delivered", "2018-01-20 08:00:00")],
+            schemas.SHOP_ORDERS,
+        )
+    )
+    items = t.order_items.unionByName(
+        spark.createDataFrame([_i("o12", 1, "p1", "s1", 10.0), _i("o13", 1, "p1", "s1", 10.0)], schemas.ORDER_ITEMS)
+    )
+    got = {
+        (r["cohort_month"], r["months_since_first"]): (r["active_customers"], r["cohort_size"], r["retention"])
+        for r in reports.cohort_retention(t.customers, orders, items).collect()
+    }
+    d = datetime.date
+    assert got == {
+        (d(2018, 1, 1), 0): (1, 1, 1.0),
+        (d(2018, 1, 1), 5): (1, 1, 1.0),
+        (d(2018, 1, 1), 8): (1, 1, 1.0),
+        (d(2018, 4, 1), 0): (2, 2, 1.0),
+        (d(2018, 4, 1), 1): (1, 2, 0.5),
+        (d(2018, 8, 1), 0): (1, 1, 1.0),
+        (d(2018, 8, 1), 1): (1, 1, 1.0),
+    }

@@ -41,6 +41,7 @@ CASES = {
     "orphan_order_lines": (jobs.orphan_order_lines, reports.ORPHAN_ORDER_LINES_SQL),
     "revenue_by_status": (jobs.revenue_by_status, reports.REVENUE_BY_STATUS_SQL),
     "monthly_revenue": (jobs.monthly_revenue, reports.MONTHLY_REVENUE_SQL),
+    "cohort_retention": (jobs.cohort_retention, reports.COHORT_RETENTION_SQL),
     "table_quality_report": (jobs.table_quality_report, quality.TABLE_QUALITY_REPORT_SQL),
     "recency_histogram": (jobs.recency_histogram, distributions.RECENCY_HISTOGRAM_SQL),
     "frequency_box_stats": (jobs.frequency_box_stats, distributions.FREQUENCY_BOX_STATS_SQL),
