@@ -102,8 +102,6 @@ class PageLines(HTMLParser):
         if not skipped and (tag in ("article", "main") or values.get("role") == "main"):
             self.regions.append(region)
             region = len(self.regions) - 1
-        if skipped and not around.skipped:
-            self.end_line()
         self.open.append(_Element(tag, skipped, region))
 
     def handle_endtag(self, tag: str) -> None:
