@@ -114,7 +114,10 @@ def fit_churn_model(split_features: DataFrame, C: float = 1.0):
         tol=1e-12,
         family="binomial",
     )
-    return lr.fit(vec)
+    model = lr.fit(vec)
+    if model.summary.totalIterations >= lr.getMaxIter():
+        raise ChurnModelError(f"the churn model did not converge in {lr.getMaxIter()} iterations")
+    return model
 
 
 def churn_coefficients(spark, model) -> DataFrame:

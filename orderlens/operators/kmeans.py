@@ -38,12 +38,10 @@ from orderlens.paths import materialize, materialized_path, remove_own
 POINT = "decimal(18,6)"
 AXES = tuple(Z_COLUMNS.values())
 _SIX = Decimal("0.000001")
-# Points have 6 decimal places, so in millionths they are whole numbers. While
-# every coordinate is within +-500, a squared distance over three axes stays
-# below 3 * (1e9)^2 = 3e18, inside a 64-bit integer, and the exact comparison
-# can run on longs instead of wide decimals.
+# Points have 6 decimal places, so in millionths they are whole numbers, and
+# so are their squared distances. Wide decimals without places hold them exactly.
 _MICRO = 10**6
-_LONG_SAFE_BOUND = 500
+_WHOLE = "decimal(18,0)"
 
 
 class ClusteringError(ValueError):
@@ -57,17 +55,11 @@ def rounded_point_columns(features_exact: DataFrame) -> dict[str, Column]:
 
 
 def _sqdist(centroid, cols) -> Column:
+    """Exact squared distance in millionths squared."""
     total = None
     for axis, value in zip(AXES, centroid):
-        diff = F.col(cols[axis]) - F.lit(value).cast(POINT)
-        total = diff * diff if total is None else total + diff * diff
-    return total
-
-
-def _sqdist_micro(centroid, cols) -> Column:
-    total = None
-    for axis, value in zip(AXES, centroid):
-        diff = (F.col(cols[axis]) * F.lit(_MICRO)).cast("long") - F.lit(int(Decimal(value) * _MICRO))
+        here = F.lit(Decimal(int(Decimal(value) * _MICRO))).cast(_WHOLE)
+        diff = ((F.col(cols[axis]) * F.lit(_MICRO)).cast(_WHOLE) - here).cast(_WHOLE)
         total = diff * diff if total is None else total + diff * diff
     return total
 
@@ -85,16 +77,15 @@ def _argmin(names: list[str]) -> Column:
     return best.cast("int")
 
 
-def with_assignment(df: DataFrame, centroids, cols=None, exact: bool = True, micro: bool = False) -> DataFrame:
+def with_assignment(df: DataFrame, centroids, cols=None, exact: bool = True) -> DataFrame:
     """df plus cluster (nearest centroid, ties to the lower number) and sqdist.
 
     Each distance is computed once, as its own column, and the argmin compares
-    those columns; the temporary columns are dropped again. ``micro`` compares
-    exact distances in millionths on longs (sqdist is then in millionths
-    squared); only valid within the bound checked by ``_long_safe``.
+    those columns; the temporary columns are dropped again. Exact distances of
+    decimal points are in millionths squared.
     """
     cols = cols or {a: a for a in AXES}
-    dist = (_sqdist_micro if micro else _sqdist) if exact else _sqdist_float
+    dist = _sqdist if exact else _sqdist_float
     names = [f"_d{j}" for j in range(len(centroids))]
     with_d = df.withColumns({n: dist(c, cols) for n, c in zip(names, centroids)})
     best = _argmin(names)
@@ -110,15 +101,9 @@ def _materialized_points(features_exact: DataFrame) -> DataFrame:
     return materialize(pts, "kmeans-points").persist()
 
 
-def _long_safe(points: DataFrame) -> bool:
-    """True when every coordinate is within the bound for exact long distances."""
-    bound = points.agg(F.max(F.greatest(*[F.abs(a) for a in AXES]))).first()[0]
-    return bound is not None and bound <= _LONG_SAFE_BOUND
-
-
-def _means(points: DataFrame, centroids, micro: bool = False) -> list[tuple[Decimal, ...]]:
+def _means(points: DataFrame, centroids) -> list[tuple[Decimal, ...]]:
     rows = (
-        with_assignment(points, centroids, micro=micro)
+        with_assignment(points, centroids)
         .groupBy("cluster")
         .agg(F.count(F.lit(1)).alias("n"), *[F.sum(a).alias(a) for a in AXES])
         .collect()
@@ -146,9 +131,8 @@ def fit_reproducible(features_exact: DataFrame, k: int = 3, seed: int = 42, roun
     if len(seeds) < k:
         raise ClusteringError(f"K-Means needs at least {k} persons with recency and spend; found {len(seeds)}")
     centroids = [tuple(Decimal(r[a]) for a in AXES) for r in seeds]
-    micro = _long_safe(points)
     for _ in range(rounds):
-        centroids = _means(points, centroids, micro)
+        centroids = _means(points, centroids)
     _release(points)
     return centroids
 
@@ -174,10 +158,11 @@ def with_reproducible_cluster(features_exact: DataFrame, centroids) -> DataFrame
     )
 
 
-def fit_mllib(features_exact: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300, max_refine: int = 100):
+def fit_mllib(features_exact: DataFrame, k: int = 3, seed: int = 42, max_iter: int = 300, max_refine: int = 1000):
     """MLlib K-Means on unrounded z-scores, refined to a Lloyd fixed point.
 
-    Returns the final centroids as tuples of floats.
+    Returns the final centroids as tuples of floats; raises ClusteringError if the
+    assignment still changes after ``max_refine`` rounds.
     """
     z = z_score_columns(features_exact)
     pts = materialize(
@@ -190,6 +175,7 @@ def fit_mllib(features_exact: DataFrame, k: int = 3, seed: int = 42, max_iter: i
         raise ClusteringError(f"K-Means needs at least {k} persons with recency and spend; found {n}")
     model = KMeans(k=k, seed=seed, maxIter=max_iter, tol=1e-9, featuresCol="features").fit(vec)
     centroids = [tuple(float(v) for v in c) for c in model.clusterCenters()]
+    changed = n
     for _ in range(max_refine):
         cur = with_assignment(vec, centroids, exact=False)
         rows = cur.groupBy("cluster").agg(*[F.avg(a).alias(a) for a in AXES]).collect()
@@ -203,6 +189,8 @@ def fit_mllib(features_exact: DataFrame, k: int = 3, seed: int = 42, max_iter: i
             break
     vec.unpersist()
     _release(pts)
+    if changed:
+        raise ClusteringError(f"K-Means did not converge in {max_refine} rounds")
     return centroids
 
 
@@ -229,7 +217,8 @@ def cluster_assignments(clustered: DataFrame) -> DataFrame:
 
 
 def kmeans_cost(clustered: DataFrame) -> DataFrame:
-    return clustered.agg(F.sum("sqdist").cast("double").alias("cost"))
+    """Total squared distance of persons to their cluster's centre, in squared z-score units."""
+    return clustered.agg((F.sum("sqdist").cast("double") / _MICRO**2).alias("cost"))
 
 
 def cluster_sizes(clustered: DataFrame) -> DataFrame:

@@ -130,11 +130,12 @@ def customer_key_coverage(customers: DataFrame, shop_orders: DataFrame) -> DataF
 def orders_without_customer(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
     """Orders whose customer_id is null or matches no customer record.
 
-    Null ids skip the anti join and are added back with a union; the
-    customers side is reduced to distinct ids, partitioned as the join needs.
+    Null ids skip the anti join and are added back with a union. Both sides are
+    shuffled for the join alone, so a missing id that very many orders name is split
+    between tasks by adaptive skew handling.
     """
     cols = ["order_id", "customer_id", "order_status"]
-    known = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
+    known = customers.select("customer_id").where(F.col("customer_id").isNotNull())
     keyed = shop_orders.select(*cols).where(F.col("customer_id").isNotNull())
     missing = keyed.join(known, "customer_id", "left_anti").select(*cols)
     return missing.unionByName(shop_orders.select(*cols).where(F.col("customer_id").isNull()))

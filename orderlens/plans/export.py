@@ -18,7 +18,18 @@ from orderlens import schemas
 from orderlens.operators.churn import churn_label
 from orderlens.operators.kmeans import with_reproducible_cluster
 
-CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "multiLine": "true"}
+CSV_OPTIONS = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "multiLine": "true",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+WRITE_OPTIONS = CSV_OPTIONS | {"nullValue": ""}
+# An empty field without quotes is null and "" is empty text. The reader tells them apart
+# only if the text that stands for null can't be in the file.
+READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\x00null\x00"}
 
 
 class ExportMismatch(RuntimeError):
@@ -40,7 +51,7 @@ def scored_customers(features_exact: DataFrame, centroids) -> DataFrame:
 
 
 def read_customer_export(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(schemas.CUSTOMER_EXPORT).options(**CSV_OPTIONS).option("mode", "FAILFAST").csv(path)
+    return spark.read.schema(schemas.CUSTOMER_EXPORT).options(**READ_OPTIONS).option("mode", "FAILFAST").csv(path)
 
 
 def checksum(df: DataFrame) -> tuple[int, int]:
@@ -61,7 +72,7 @@ def write_customer_export(scored: DataFrame, path: str) -> DataFrame:
     """
     kept = scored.persist()
     try:
-        kept.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+        kept.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
         back = read_customer_export(scored.sparkSession, path)
         want = checksum(kept.withColumn("monetary", F.col("monetary").cast("double")))
         if checksum(back) != want:

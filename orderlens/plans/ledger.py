@@ -11,25 +11,30 @@ code works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
-import re
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
-_SAFE = re.compile(r"[^A-Za-z0-9_.-]")
-
 
 def _fs(spark: SparkSession, path: str):
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly inside ``path``, none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
+    fs.mkdirs(p)
 
 
 def safe_name(batch_id: str) -> str:
-    return _SAFE.sub("_", str(batch_id))
+    """A file name for a batch id; different ids have different names, and none ends in ``.tmp``."""
+    return quote(str(batch_id), safe="").replace(".", "%2E").replace("%", "=")
 
 
 class Ledger:

@@ -8,9 +8,10 @@
 
 Every applied batch is recorded in the table's ledger, so applying it again
 is skipped. The keyed table is stored in hash buckets of its key, and a batch
-rewrites only the buckets its keys fall in: their stored rows minus the
-batch's keys (an anti join, partitioned on the key) plus the batch's latest
-rows. The latest row per key is found with ``max_by`` over the
+writes new versions of only the buckets its keys fall in: their stored rows minus
+the batch's keys (an anti join, partitioned on the key) plus the batch's latest
+rows. No stored bucket is ever changed, and a new version counts once the ledger
+names its batch, so a job that stops at any point loses nothing. The latest row per key is found with ``max_by`` over the
 arrival position, an aggregate that combines map-side, so a key repeated many
 times in one batch never gathers in one task.
 """
@@ -19,10 +20,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
 from orderlens.paths import fresh_output_dir, remove_own
-from orderlens.plans.ledger import Ledger, path_exists, step_path
+from orderlens.plans.ledger import Ledger, make_folder, step_path, subfolders
 
 
 def latest_rows(batch: DataFrame, key: str, position: str) -> DataFrame:
@@ -44,13 +44,26 @@ def key_bucket(key: str, buckets: int) -> Column:
     return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
+def _stored_buckets(spark: SparkSession, root: str) -> int | None:
+    """The number of buckets that the table was created with, None for a new table."""
+    return next((int(name.split("=")[1]) for name in subfolders(spark, f"{root}/_buckets")), None)
+
+
+def _current_buckets(spark: SparkSession, root: str) -> dict[int, str]:
+    """The folder of the newest recorded version of each bucket."""
+    current = {}
+    for seq, _ in Ledger(spark, root).entries():
+        version = step_path(root, seq)
+        for name in subfolders(spark, version):
+            if name.startswith("bucket="):
+                current[int(name.split("=")[1])] = f"{version}/{name}"
+    return current
+
+
 def read_keyed(spark: SparkSession, root: str, schema) -> DataFrame:
     """The current keyed table (all buckets)."""
-    if Ledger(spark, root).latest_seq() is None or not path_exists(spark, f"{root}/data"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(StructType(schema.fields + [StructField("bucket", IntegerType())])).parquet(
-        f"{root}/data"
-    ).select(*schema.fieldNames())
+    folders = _current_buckets(spark, root).values()
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def upsert_batch(
@@ -64,11 +77,9 @@ def upsert_batch(
 ) -> bool:
     """Merge one batch into the keyed table at ``root``; False if already applied.
 
-    The table is stored in hash buckets of the key (``data/bucket=<b>``). Only
-    the buckets that the batch's keys fall in are read (partition pruning),
-    merged and written back (dynamic partition overwrite); the rest of the
-    table is not touched. A merge is idempotent, so a step interrupted part-way
-    through the overwrite is repaired by running it again.
+    ``buckets`` is the number of buckets of a new table; a stored one keeps its own.
+    Only the buckets that the batch's keys fall in are read, merged and written to a
+    folder of this step. Leftovers of a step that was interrupted are written over.
     """
     ledger = Ledger(spark, root)
     if ledger.has(batch_id):
@@ -76,31 +87,21 @@ def upsert_batch(
     cols = [c for c in batch.columns if c != position]
     schema = batch.select(*cols).schema
     seq = ledger.next_seq()
+    stored = _stored_buckets(spark, root)
+    if stored is None:
+        make_folder(spark, f"{root}/_buckets/n={buckets}")
+    bucket = key_bucket(key, stored or buckets)
     stage = fresh_output_dir(spark, "upsert-stage")
-    latest_rows(batch, key, position).withColumn("bucket", key_bucket(key, buckets)).write.mode(
-        "overwrite"
-    ).parquet(stage)
+    latest_rows(batch, key, position).withColumn("bucket", bucket).write.mode("overwrite").parquet(stage)
     fresh = spark.read.parquet(stage)
-    # At most `buckets` distinct values reach the driver.
-    touched = [r[0] for r in fresh.select("bucket").distinct().collect()]
+    # At most as many values as there are buckets reach the driver.
+    touched = {r[0] for r in fresh.select("bucket").distinct().collect()}
     if touched:
-        if path_exists(spark, f"{root}/data"):
-            current = spark.read.parquet(f"{root}/data").where(F.col("bucket").isin(touched))
-        else:
-            current = spark.createDataFrame([], schema).withColumn("bucket", key_bucket(key, buckets))
-        kept = current.join(fresh.select(key), key, "left_anti").select(*cols, "bucket")
-        merged_path = fresh_output_dir(spark, "upsert-merged")
-        kept.unionByName(fresh.select(*cols, "bucket")).write.mode("overwrite").partitionBy("bucket").parquet(
-            merged_path
-        )
-        (
-            spark.read.parquet(merged_path)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket")
-            .parquet(f"{root}/data")
-        )
-        remove_own(spark, merged_path)
+        folders = [f for b, f in _current_buckets(spark, root).items() if b in touched]
+        current = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+        kept = current.join(fresh.select(key), key, "left_anti").select(*cols)
+        merged = kept.withColumn("bucket", bucket).unionByName(fresh.select(*cols, "bucket"))
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(step_path(root, seq))
     remove_own(spark, stage)
     batch.where(F.col(key).isNull()).select(*cols).write.mode("overwrite").parquet(
         f"{root}/_rejected/v={seq:06d}"

@@ -11,6 +11,8 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -45,7 +47,13 @@ def _check_schema(found: StructType, expected: StructType, path: str) -> None:
 def read_table(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
     """Read one table with a fixed schema; reject files whose columns differ."""
     if fmt == "parquet":
-        df = spark.read.parquet(path)
+        # the footers of all files are merged, so one file with other columns or types is found
+        try:
+            df = spark.read.option("mergeSchema", True).parquet(path)
+        except (PySparkException, Py4JJavaError) as error:
+            if "CANNOT_MERGE" in str(error):
+                raise SchemaMismatch(f"{path}: the schemas of its files do not fit together") from error
+            raise
         _check_schema(df.schema, schema, path)
         return df
     if fmt == "csv":
@@ -141,14 +149,16 @@ def orders_retyped(shop_orders: DataFrame) -> DataFrame:
     value depends on the session time zone.
     """
     types = {f.name: f.dataType.simpleString() for f in shop_orders.schema.fields}
-    out = []
+    out, checked = [], shop_orders
     for c in schemas.ORDER_TIME_COLUMNS:
         kind = types.get(c)
         if kind == "timestamp_ntz":
             out.append(F.col(c))
         elif kind == "string":
             msg = F.concat(F.lit(f"malformed time text in column {c}: '"), F.col(c), F.lit("'"))
-            out.append(F.when(is_bad_time_text(c), F.raise_error(msg)).otherwise(parse_time_text(c)).alias(c))
+            # a filter also stops jobs that read no time column, such as a count
+            checked = checked.where(F.when(is_bad_time_text(c), F.raise_error(msg).cast("boolean")).otherwise(True))
+            out.append(parse_time_text(c).alias(c))
         else:
             raise SchemaMismatch(f"time column {c} has type {kind}; expected string or timestamp_ntz")
-    return shop_orders.select("order_id", "customer_id", "order_status", *out)
+    return checked.select("order_id", "customer_id", "order_status", *out)

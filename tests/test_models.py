@@ -216,15 +216,34 @@ def test_constant_recency_histogram(spark):
     assert rows[0]["lower"] == 6.5 and rows[49]["upper"] == 7.5
 
 
-def test_long_and_decimal_distances_agree(spark):
+POINTS = "customer_unique_id string, z_recency_days decimal(18,6), z_frequency decimal(18,6), z_monetary decimal(18,6)"
+
+
+def test_nearest_centroid_is_exact_at_every_size(spark):
+    """Squared distances that differ by 1e-12, near the origin and far from it."""
+    one = Decimal("0.000001")
+    for far in (Decimal(0), Decimal(700), Decimal(90_000)):
+        # distances 1e-6 * (1, 0, 0) and 1e-6 * (1, 1, 0) from the point
+        centroids = [(far + one, far + one, far), (far + one, far, far)]
+        points = spark.createDataFrame([("a", far, far, far)], POINTS)
+        row = kmeans.with_assignment(points, centroids).first()
+        assert (row["cluster"], int(row["sqdist"])) == (1, 1)
+        tie = kmeans.with_assignment(points, [centroids[1], (far - one, far, far)]).first()
+        assert tie["cluster"] == 0
+
+
+def test_means_equal_exact_arithmetic(spark):
     import random
 
     rnd = random.Random(7)
-    rows = [(f"q{k}", *[Decimal(rnd.randint(-3_000_000, 3_000_000)) / 1_000_000 for _ in range(3)]) for k in range(300)]
-    pts = spark.createDataFrame(rows, "customer_unique_id string, z_recency_days decimal(18,6), z_frequency decimal(18,6), z_monetary decimal(18,6)")
-    cents = [tuple(r[1:]) for r in rows[:3]]
-    assert kmeans._long_safe(pts)
-    for _ in range(3):
-        a, b = kmeans._means(pts, cents, micro=False), kmeans._means(pts, cents, micro=True)
-        assert a == b
-        cents = a
+    rows = [(f"q{k}", *[Decimal(rnd.randint(-10**9, 10**9)) / 1_000_000 for _ in range(3)]) for k in range(300)]
+    centroids = [tuple(r[1:]) for r in rows[:3]]
+    groups = {}
+    for _, *p in rows:
+        nearest = min(range(3), key=lambda c: (sum((a - b) ** 2 for a, b in zip(p, centroids[c])), c))
+        groups.setdefault(nearest, []).append(p)
+    expected = [
+        tuple((sum(axis) / len(axis)).quantize(Decimal("0.000001"), rounding="ROUND_HALF_UP") for axis in zip(*groups[c]))
+        for c in range(3)
+    ]
+    assert kmeans._means(spark.createDataFrame(rows, POINTS), centroids) == expected

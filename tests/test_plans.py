@@ -2,7 +2,9 @@
 
 import os
 import shutil
+from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs, schemas
@@ -85,21 +87,64 @@ def test_checksum_sees_changed_and_missing_rows(spark):
     assert export.checksum(a) != export.checksum(spark.createDataFrame([("x", 1.25), ("y", None), ("y", None)], "k string, v double"))
 
 
+KEYED = (
+    "customer_id string, customer_unique_id string, customer_zip_code_prefix int,"
+    " customer_city string, customer_state string, pos long"
+)
+
+
+def _people(spark, keys, city):
+    return spark.createDataFrame([(f"c{k}", f"u{k}", k, city, "AA", k) for k in keys], KEYED)
+
+
+def _cities(spark, root):
+    rows = read_keyed(spark, root, schemas.CUSTOMERS).collect()
+    assert len(rows) == len({r["customer_id"] for r in rows})
+    return {r["customer_id"]: r["customer_city"] for r in rows}
+
+
 def test_upsert_rewrites_only_touched_buckets(spark, tmp_path):
     root = str(tmp_path / "keyed")
-    cols = "customer_id string, customer_unique_id string, customer_zip_code_prefix int, customer_city string, customer_state string, pos long"
-    first = spark.createDataFrame([(f"c{k}", f"u{k}", k, "a", "AA", k) for k in range(200)], cols)
-    upsert_batch(spark, root, first, "b1", "customer_id", "pos", buckets=8)
-    data = tmp_path / "keyed" / "data"
-
-    def stamps():
-        return {d.name: max(f.stat().st_mtime_ns for f in d.iterdir()) for d in data.iterdir() if d.is_dir()}
-
-    before = stamps()
-    assert len(before) == 8
-    one = spark.createDataFrame([("c7", "u7", 7, "b", "AA", 0)], cols)
-    upsert_batch(spark, root, one, "b2", "customer_id", "pos", buckets=8)
-    after = stamps()
-    assert sum(before[b] != after[b] for b in before) == 1
-    rows = {r["customer_id"]: r["customer_city"] for r in read_keyed(spark, root, schemas.CUSTOMERS).collect()}
-    assert len(rows) == 200 and rows["c7"] == "b" and rows["c8"] == "a"
+    upsert_batch(spark, root, _people(spark, range(200), "a"), "b1", "customer_id", "pos", buckets=8)
+    assert len(list((tmp_path / "keyed" / "v=000000").glob("bucket=*"))) == 8
+    # the stored number of buckets holds, whatever a later call asks for
+    upsert_batch(spark, root, _people(spark, [7], "b"), "b2", "customer_id", "pos", buckets=3)
+    assert len(list((tmp_path / "keyed" / "v=000001").glob("bucket=*"))) == 1
+    assert _cities(spark, root) == {f"c{k}": "b" if k == 7 else "a" for k in range(200)}
+
+
+def test_upsert_stopped_before_its_record_loses_nothing(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "keyed")
+    upsert_batch(spark, root, _people(spark, range(50), "a"), "b1", "customer_id", "pos", buckets=4)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(Ledger, "record", stop)
+        with pytest.raises(KeyboardInterrupt):
+            upsert_batch(spark, root, _people(spark, range(40, 60), "b"), "b2", "customer_id", "pos")
+    assert _cities(spark, root) == {f"c{k}": "a" for k in range(50)}
+    assert upsert_batch(spark, root, _people(spark, range(40, 60), "b"), "b2", "customer_id", "pos")
+    assert _cities(spark, root) == {f"c{k}": "a" if k < 40 else "b" for k in range(60)}
+
+
+def test_batch_ids_that_differ_in_punctuation_are_different(spark, tmp_path):
+    root = str(tmp_path / "lines")
+    ids = ["day 1", "day:1", "day_1", "day=1", "day.tmp", "day__1", "d/1", "é"]
+    for k, batch_id in enumerate(ids):
+        assert append_batch(spark, root, spark.createDataFrame([(k,)], "k int"), batch_id)
+        assert not append_batch(spark, root, spark.createDataFrame([(k,)], "k int"), batch_id)
+    schema = spark.createDataFrame([], "k int").schema
+    assert sorted(r.k for r in read_appended(spark, root, schema).collect()) == list(range(len(ids)))
+
+
+def test_export_keeps_outer_spaces_empty_text_and_null(spark, tmp_path):
+    ids = [" a", "b ", "", None, "c,d", 'e"f', "g\nh", "  "]
+    scored = spark.createDataFrame(
+        [(i, 1, Decimal("2.50"), 3, "Low Risk", None, 0) for i in ids],
+        "customer_unique_id string, frequency long, monetary decimal(38,2), recency_days int, risk_segment string,"
+        " cluster int, churn int",
+    )
+    back = export.write_customer_export(scored, str(tmp_path / "csv")).collect()
+    assert sorted(str(r["customer_unique_id"]) for r in back) == sorted(map(str, ids))

@@ -129,3 +129,28 @@ def test_hash_slices_cover_each_key_once():
     preds = hash_slice_predicates("customer_id", 4, key_hash="hashtext(customer_id)")
     assert len(preds) == 5 and preds[-1] == "customer_id IS NULL"
     assert preds[0] == "ABS(MOD(hashtext(customer_id), 4)) = 0"
+
+
+def test_time_text_with_a_final_line_break_is_malformed(spark):
+    row = spark.createDataFrame([("2022-01-01 10:00:00\n", "2022-01-01 10:00:00")], "a string, b string")
+    assert row.select(parse_time_text("a"), parse_time_text("b")).first()[0] is None
+    assert row.select(parse_time_text("b")).first()[0] is not None
+
+
+def test_malformed_times_also_stop_jobs_that_read_no_time(spark):
+    retyped = files.orders_retyped(_orders(spark, ["2022-01-01 10:00:00", "n/a"]))
+    for job in (retyped.count, retyped.select("order_id").collect):
+        with pytest.raises(Exception, match="malformed time text"):
+            job()
+
+
+@pytest.mark.parametrize("odd", ["k string, extra string", "k int"])
+def test_one_odd_part_file_rejects_the_table(spark, tmp_path, odd):
+    from pyspark.sql.types import StringType, StructField, StructType
+
+    path = str(tmp_path / "t.parquet")
+    spark.createDataFrame([("a",)], "k string").write.parquet(path)
+    values = ("b", "c") if "extra" in odd else (1,)
+    spark.createDataFrame([values], odd).write.mode("append").parquet(path)
+    with pytest.raises(files.SchemaMismatch):
+        files.read_table(spark, path, StructType([StructField("k", StringType())]))
