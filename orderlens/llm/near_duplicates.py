@@ -32,6 +32,8 @@ BANDS = 24
 ROWS = 6  # registers of a band
 PROBES = 16  # further registers, which split crowded buckets
 
+_BITMAP_BITS = 1 << 26  # 8 MB
+
 # Texts whose signatures are drawn together.
 _GROUP = 500
 
@@ -110,8 +112,8 @@ def sketch(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFr
     return rows_in.mapInArrow(sketch_partition, "doc_id long, copy_key binary, keys array<bigint>")
 
 
-def similar(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose texts have that Jaccard similarity of shingles or more."""
+def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose ``texts`` (id, text) have that Jaccard similarity of shingles or more."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -132,9 +134,6 @@ def similar(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFr
             mask = pa.array(keep, pa.bool_())
             yield pa.RecordBatch.from_arrays([a.filter(mask), b.filter(mask)], names=["a", "b"])
 
-    texts = documents.select(
-        F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").cast("binary").alias("text")
-    )
     joined = (
         pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
         .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
@@ -143,6 +142,21 @@ def similar(pairs: DataFrame, documents: DataFrame, similarity: float) -> DataFr
     return joined.mapInArrow(compare, "a long, b long")
 
 
+def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The ``rows`` (id, and others) whose id is in ``ids`` (id), without a shuffle of all rows.
+
+    A bitmap of hashed ids, at most ``_BITMAP_BITS`` bits long, goes to every task and
+    drops most other rows first; the join then drops the rest.
+    """
+    bit = F.pmod(F.xxhash64("id"), F.lit(_BITMAP_BITS))
+    place = F.bitmap_bit_position(bit)
+    bitmap = ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "bucket")
+    likely = marked.where(F.getbit(byte, (place % 8).cast("int")) == 1)
+    return likely.select(rows.columns).join(ids, "id", "left_semi")
+
+
 def near_duplicate_classes(
     documents: DataFrame, similarity: float = SIMILARITY, bands: int = BANDS, rows: int = ROWS
 ) -> DataFrame:
@@ -159,19 +173,30 @@ def near_duplicate_classes(
     )
     copies = materialize(copies, "copies")
     waiting = copies.select(F.explode(F.slice("keys", 1, bands)).alias("bucket"), F.col("first_id").alias("a"))
-    links = []
+    links, texts = [], None
     while True:
         leaders = waiting.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
         leaders = materialize(leaders.select("bucket", "b"), "leaders")
         led = materialize(waiting.join(leaders, "bucket").where("a <> b"), "candidates")
         if led.isEmpty():
             break
-        found = materialize(similar(led.select("a", "b").distinct(), documents, similarity), "links")
+        if texts is None:
+            # later rounds compare no other documents, so all texts are only searched once
+            ids = materialize(led.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
+            all_texts = documents.select(
+                F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").cast("binary").alias("text")
+            )
+            texts = materialize(rows_with_ids(all_texts, ids), "candidate-texts")
+            all_probes = copies.select(
+                F.col("first_id").alias("id"), F.slice("keys", bands + 1, PROBES).alias("probes")
+            )
+            probes = materialize(rows_with_ids(all_probes, ids), "candidate-probes")
+        found = materialize(similar(led.select("a", "b").distinct(), texts, similarity), "links")
         links.append(found)
-        probe = F.element_at("keys", bands + 1 + len(links) % PROBES)
+        probe = F.element_at("probes", 1 + len(links) % PROBES)
         waiting = (
             led.join(found, ["a", "b"], "left_anti")
-            .join(copies, F.col("a") == F.col("first_id"))
+            .join(probes, F.col("a") == F.col("id"))
             .select(F.xxhash64("bucket", probe).alias("bucket"), "a")
         )
     repeated = copies.where("n > 1").select("copy_key", "first_id")
