@@ -22,7 +22,7 @@ _ENDS_UNIT = np.zeros(256, bool)
 _ENDS_UNIT[[0x20, *range(0x09, 0x0E), END]] = True
 
 
-def _bytes_of(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+def bytes_of(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values together, and the bounds of each value."""
     offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset : values.offset + len(values) + 1]
     if not len(values) or offsets[0] == offsets[-1]:
@@ -33,7 +33,7 @@ def _bytes_of(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 def units_of(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
     """The units of all texts, and the number of units of each; each text ends with the byte ``END``."""
-    data, bounds = _bytes_of(texts)
+    data, bounds = bytes_of(texts)
     ends = np.flatnonzero(_ENDS_UNIT[data]) + 1
     offsets = np.concatenate([[0], ends]).astype(np.int32)
     units = pa.BinaryArray.from_buffers(
@@ -69,7 +69,7 @@ def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def count_grams(units: pa.BinaryArray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order, key and count of every context with its next byte, for units that occur ``counts`` times."""
-    data, bounds = _bytes_of(units)
+    data, bounds = bytes_of(units)
     place, counts = _places(bounds), counts.astype(np.int64)
     each = np.repeat(counts, np.diff(bounds))
     at = np.flatnonzero(place >= ORDER - 1)
@@ -136,7 +136,7 @@ class ByteModel:
 
     def score(self, units: pa.BinaryArray, chunk: int = 1 << 21) -> np.ndarray:
         """log10 probability of each unit; ``chunk`` bytes or one longer unit are worked on at a time."""
-        data, bounds = _bytes_of(units)
+        data, bounds = bytes_of(units)
         result, first = np.zeros(len(units)), 0
         while first < len(units):
             last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + chunk, "right")) - 1)

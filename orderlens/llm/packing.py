@@ -29,7 +29,7 @@ _COLUMNS = ("doc_id", "piece", "start", "length", "ids", "sequence_id", "offset"
 _TYPES = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64())
 
 # Documents encoded and placed together; within such a group the longest pieces go first.
-_GROUP = 1000
+_GROUP = 2000
 
 
 class OpenSequences:
@@ -102,9 +102,9 @@ def pack(
         end = end_id.to_bytes(4, "little")
         for batch in batches:
             for at in range(0, batch.num_rows, _GROUP):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, _GROUP).columns)
+                ids, texts = batch.slice(at, _GROUP).columns
                 pieces = []
-                for doc_id, tokens in zip(ids, encode([t or "" for t in texts])):
+                for doc_id, tokens in zip(ids.to_pylist(), encode(texts)):
                     tokens += end
                     for k, (start, n) in enumerate(cut(len(tokens) // 4, length)):
                         pieces.append((doc_id, k, start, n, tokens[4 * start : 4 * (start + n)]))

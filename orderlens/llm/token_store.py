@@ -23,6 +23,8 @@ from orderlens.paths import fresh_output_dir
 END_OF_DOCUMENT = 0
 SHARD_BYTES = 4 << 20
 
+_GROUP = 2000  # documents encoded together
+
 # first_id counts the ids that the writing task stored before this shard.
 # doc_ids and repeats list a shard's documents in stored order; the repeat number tells
 # rows with the same doc_id apart. The other columns are the index and the payload.
@@ -95,9 +97,9 @@ def write_store(documents: DataFrame, path: str, vocabulary: str, end_id: int =
         task, first_id, waiting, size = TaskContext.get().partitionId(), 0, [], 0
         last, repeat = object(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                doc_ids, texts, _ = (c.to_pylist() for c in batch.slice(at, 500).columns)
-                for doc_id, ids in zip(doc_ids, encode([t or "" for t in texts])):
+            for at in range(0, batch.num_rows, _GROUP):
+                doc_ids, texts, _ = batch.slice(at, _GROUP).columns
+                for doc_id, ids in zip(doc_ids.to_pylist(), encode(texts)):
                     repeat = repeat + 1 if doc_id == last else 0
                     last = doc_id
                     waiting.append((doc_id, repeat, ids + end))

@@ -4,6 +4,7 @@ import zlib
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -16,6 +17,7 @@ from orderlens.paths import fresh_output_dir
 ODD_TEXTS = [
     None, "", " ", "\n\n", "a  b\n\n c\t d", "it's we'll 'S", "<|endoftext|> x", "x\r\ny \u00a0 z", "é ü\u0301 😀 中文 字",
     "12 345a b67", "end ", " start", "a\n b\n\nc", "...!? --", "\x00\x01 \x0b\x0c", "word" * 5000, "\u2028a \u3000b",
+    "a\t \tb", " \tc d", "x \u00a0 \u00a0y", "a  ", "b\n\n", "\nc\t\nd", "e \u2003f\n\u0085g", " 's 'll\n're", "\x1c \x1fh\x7f i",
 ]
 
 
@@ -31,10 +33,10 @@ def crc(ids):
 
 
 def test_ids_equal_the_tokenizer(reference, words):
-    texts = [t or "" for t in ODD_TEXTS] + [words(3000, 2)]
+    texts = [*ODD_TEXTS, words(3000, 2)]
     encoder = TextEncoder(vocabulary_path(), max_known=50)
     for _ in range(2):
-        assert [array("I", ids).tolist() for ids in encoder.encode(texts)] == [reference(t) for t in texts]
+        assert [array("I", ids).tolist() for ids in encoder.encode(pa.array(texts))] == [reference(t) for t in texts]
 
 
 def test_packing_places_every_piece_once(spark, documents, words, reference):
