@@ -12,9 +12,10 @@ Shuffle plan: customers and orders are exchanged on customer_id, their pairs
 and the per-order line totals on order_id, and results grouped by
 (key, order_id) reuse that partitioning without another exchange. Null keys
 are filtered before any shuffle (Catalyst infers the IS NOT NULL filters of
-an inner join). A customer_id or order_id carrying a large share of rows is
-split by adaptive skew-join handling; the other side of such a key is small
-after aggregation.
+an inner join). A customer_id carrying a large share of rows is split by
+adaptive skew-join handling. An order_id that repeats very often is collapsed to
+one counted row before it is joined with its lines, map-side first, so it never
+gathers in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -51,7 +52,7 @@ def customer_order_pairs(customers: DataFrame, shop_orders: DataFrame) -> DataFr
 
 
 def joined_lines(customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Joined lines pre-aggregated per customer-order pair.
+    """Joined lines pre-aggregated per distinct customer-order pair.
 
     Columns: customer_id, customer_unique_id, customer_state, order_id,
     order_status, purchase_time, n_lines, price_sum, freight_sum. Summing
@@ -59,7 +60,14 @@ def joined_lines(customers: DataFrame, shop_orders: DataFrame, order_items: Data
     joined lines of that grouping.
     """
     pairs = customer_order_pairs(customers, shop_orders)
-    return pairs.join(lines_by_order(order_items), "order_id", "inner")
+    distinct_pairs = pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("copies"))
+    lines = lines_by_order(order_items)
+    times = F.col("copies").cast("decimal(20,0)")
+    return distinct_pairs.join(lines, "order_id", "inner").select(
+        *pairs.columns,
+        (F.col("n_lines") * F.col("copies")).alias("n_lines"),
+        *((F.col(c) * times).cast(lines.schema[c].dataType).alias(c) for c in ("price_sum", "freight_sum")),
+    )
 
 
 def person_totals(customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:

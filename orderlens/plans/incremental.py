@@ -73,6 +73,20 @@ class _Store:
         return self.spark.read.schema(RAW[name]).parquet(path)
 
 
+    def new_customers(self, customers: DataFrame) -> DataFrame | None:
+        """Rows of the customers table that no batch has brought yet, repeats included; None if there are none.
+
+        Counts and hash sums, which need no shuffle, tell whether the table has changed.
+        """
+        cols = RAW["customers"].fieldNames()
+        customers = customers.select(*cols)
+        stored = self._previous("customers", self.ledger.next_seq())
+        summary = [F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))]
+        if customers.agg(*summary).first() == stored.agg(*summary).first():
+            return None
+        return customers.exceptAll(stored)
+
+
 class FeatureStore(_Store):
     """Incrementally maintained per-person features under ``root``."""
 

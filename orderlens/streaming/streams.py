@@ -12,19 +12,26 @@ is never counted twice.
 * ``start_customer_features_stream`` and ``start_revenue_by_state_stream``:
   orders and lines are read as two file streams, tagged and unioned into one
   stream so both sides of a micro-batch are merged together, then folded into
-  an incremental store. Lines that arrive before their order, and orders
-  before their customer record, join once both sides are stored.
+  an incremental store. The customers table is read again at every start and
+  in every micro-batch, and rows added to it since are merged too. Lines that
+  arrive before their order, and orders before their customer record, join
+  once both sides are stored.
+
+An output folder belongs to one checkpoint: batch numbers of another one would
+name batches that are already stored, so a mismatch is refused.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens import schemas
 from orderlens.plans.incremental import FeatureStore, StateRevenueStore
-from orderlens.plans.ledger import Ledger, step_path
+from orderlens.plans.ledger import Ledger, make_folder, step_path, subfolders
 
 _ORDER_COLS = schemas.SHOP_ORDERS.fieldNames()
 _ITEM_ONLY = [f for f in schemas.ORDER_ITEMS.fields if f.name != "order_id"]
@@ -59,15 +66,56 @@ def _untag(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return orders, items
 
 
+def tie_to_checkpoint(spark: SparkSession, output_root: str, checkpoint: str) -> None:
+    """Mark a new output folder and a new checkpoint as a pair; raise if they belong to others."""
+    output_mark, checkpoint_mark = f"{output_root}/_stream", f"{checkpoint}/output"
+    output_id = next(iter(subfolders(spark, output_mark)), None)
+    checkpoint_id = next(iter(subfolders(spark, checkpoint_mark)), None)
+    is_new = not Ledger(spark, output_root).entries() and "offsets" not in subfolders(spark, checkpoint)
+    ids = {output_id, checkpoint_id}
+    if len(ids - {None}) > 1 or (None in ids and not is_new):
+        raise ValueError(f"{output_root} and the checkpoint {checkpoint} belong to different streams")
+    shared_id = output_id or checkpoint_id or uuid.uuid4().hex
+    make_folder(spark, f"{output_mark}/{shared_id}")
+    make_folder(spark, f"{checkpoint_mark}/{shared_id}")
+
+
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
     w = stream.writeStream.queryName(name).foreachBatch(handler).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
+def _start_merging(
+    store: FeatureStore | StateRevenueStore,
+    customers_path: str,
+    orders_path: str,
+    items_path: str,
+    checkpoint: str,
+    max_files: int,
+    available_now: bool,
+    name: str,
+) -> StreamingQuery:
+    """Merge new customer rows now, then every micro-batch with the customer rows new by then."""
+    spark = store.spark
+    tie_to_checkpoint(spark, store.root, checkpoint)
+
+    def new_customers() -> DataFrame | None:
+        # read anew, so that files added to the table are seen
+        return store.new_customers(spark.read.schema(schemas.CUSTOMERS).parquet(customers_path))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        orders, items = _untag(batch)
+        store.merge(f"stream-{batch_id}", new_customers(), orders, items)
+
+    if (added := new_customers()) is not None:
+        store.merge(f"customers-{store.ledger.next_seq()}", added)
+    return _start(_tagged_stream(spark, orders_path, items_path, max_files), handle, checkpoint, available_now, name)
+
+
 def start_customer_features_stream(
     spark: SparkSession,
-    customers: DataFrame,
+    customers_path: str,
     orders_path: str,
     items_path: str,
     state_root: str,
@@ -77,23 +125,18 @@ def start_customer_features_stream(
 ) -> StreamingQuery:
     """Per-person features maintained from streams of orders and lines.
 
-    ``customers`` is a table, merged once before the first micro-batch. The
+    ``customers_path`` is a table that rows may be added to at any time. The
     current features are ``FeatureStore(spark, state_root).features()``.
     """
-    store = FeatureStore(spark, state_root)
-    store.merge("customers", customers=customers)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        orders, items = _untag(batch)
-        store.merge(f"stream-{batch_id}", shop_orders=orders, order_items=items)
-
-    stream = _tagged_stream(spark, orders_path, items_path, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, available_now, "customer_features_stream")
+    return _start_merging(
+        FeatureStore(spark, state_root), customers_path, orders_path, items_path,
+        checkpoint, max_files_per_trigger, available_now, "customer_features_stream",
+    )
 
 
 def start_revenue_by_state_stream(
     spark: SparkSession,
-    customers: DataFrame,
+    customers_path: str,
     orders_path: str,
     items_path: str,
     state_root: str,
@@ -103,17 +146,13 @@ def start_revenue_by_state_stream(
 ) -> StreamingQuery:
     """Revenue per customer state maintained from streams of orders and lines.
 
-    Current totals: ``StateRevenueStore(spark, state_root).revenue_by_state()``.
+    ``customers_path`` is a table that rows may be added to at any time. Current
+    totals: ``StateRevenueStore(spark, state_root).revenue_by_state()``.
     """
-    store = StateRevenueStore(spark, state_root)
-    store.merge("customers", customers=customers)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        orders, items = _untag(batch)
-        store.merge(f"stream-{batch_id}", shop_orders=orders, order_items=items)
-
-    stream = _tagged_stream(spark, orders_path, items_path, max_files_per_trigger)
-    return _start(stream, handle, checkpoint, available_now, "revenue_by_state_stream")
+    return _start_merging(
+        StateRevenueStore(spark, state_root), customers_path, orders_path, items_path,
+        checkpoint, max_files_per_trigger, available_now, "revenue_by_state_stream",
+    )
 
 
 def start_orders_by_status_stream(
@@ -125,6 +164,7 @@ def start_orders_by_status_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Order counts per status as a stateful streaming aggregation."""
+    tie_to_checkpoint(spark, output_root, checkpoint)
     counts = (
         _read(spark, orders_path, schemas.SHOP_ORDERS, max_files_per_trigger)
         .groupBy("order_status")
