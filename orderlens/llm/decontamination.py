@@ -126,7 +126,7 @@ class Items:
             starts = places[owners == owner]
             # only words within seeds can be in a tile; a zero keeps separate runs apart
             covered = np.unique(starts[:, None] + np.arange(SHINGLE_WORDS))
-            if len(np.intersect1d(words[covered], item)) < coverage * len(np.unique(item)):
+            if np.isin(item, words[covered]).sum() < coverage * len(item):
                 continue
             gaps = np.flatnonzero(np.diff(covered) > 1) + 1
             tiles = tile(np.insert(words[covered], gaps, 0), item)

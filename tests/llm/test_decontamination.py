@@ -57,3 +57,11 @@ def test_finds_moved_and_edited_items_only(spark, documents, words):
     assert sorted(r.doc_id for r in clean.collect()) == [3, 4, 5, 6, 7]
     assert contaminated(docs.limit(0), benchmark).count() == 0
     assert without_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+
+
+def test_finds_the_repeated_part_of_an_item(spark, documents, words):
+    """The share counts places of words, so a phrase that an item repeats counts each time."""
+    repeated = " ".join([words(6, 1)] * 5)
+    benchmark = spark.createDataFrame([(1, f"{repeated} {words(10, 2)}")], "item_id long, text string")
+    found = contaminated(documents(f"{words(50, 3)} {repeated} {words(50, 4)}", words(50, 3)), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.coverage) for r in found] == [(0, 1, 0.75)]
