@@ -19,8 +19,8 @@ from orderlens.llm.columns import let, lower_ascii, text_of
 
 _NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _GATE = (
-    "(?s)licen[sc]|spdx|public.{1,3}domain|rights.{1,3}reserved|of.{1,3}charge|redistribution"
-    "|permission.{1,3}to|(?:released|distributed|published).{1,3}under"
+    f"licen[sc]|spdx|public{_NOT_A_WORD}domain|rights{_NOT_A_WORD}reserved|of{_NOT_A_WORD}charge|redistribution"
+    f"|permission{_NOT_A_WORD}to|(?:released|distributed|published){_NOT_A_WORD}under"
 )
 
 

@@ -46,6 +46,12 @@ def test_longer_and_more_important_findings_win(documents):
     assert {"lgpl", "mit"} <= set(labels[5])
 
 
+def test_notices_that_a_comment_breaks_into_lines(documents):
+    docs = documents("all rights\n * reserved", "released\n * under the gpl v3", "in the public\n    // domain")
+    labels = [r.licenses.labels for r in scan(docs).orderBy("doc_id").collect()]
+    assert labels == [["proprietary"], ["gpl-3.0"], ["public-domain"]]
+
+
 def test_every_rule_is_a_valid_pattern_with_its_keyword_in_reach(documents):
     assert len(rules()) > 200
     for rule in rules():
