@@ -8,6 +8,7 @@ All but the last return the columns of the documents table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.llm import decontamination, near_duplicates, packing, quality_rules
 from orderlens.llm.tokens import vocabulary_path
@@ -20,13 +21,18 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near copies: the one with the smallest doc_id.
+    """One row of each class of near copies: the one with the smallest doc_id, or any if none has one.
 
-    Rows without a doc_id belong to no class and stay.
+    Rows are told apart by a key of their own, because a doc_id can be missing or repeated.
     """
-    classes = near_duplicates.near_duplicate_classes(docs)
-    copies = classes.where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    placed = keyed.select("row_key", "doc_id").join(classes.withColumnRenamed("doc_id", "row_key"), "row_key")
+    placed = materialize(placed, "row-classes")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    kept = placed.groupBy("class_id").agg(first.alias("first")).select("first.row_key")
+    copies = placed.join(kept, "row_key", "left_anti").select("row_key")
+    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

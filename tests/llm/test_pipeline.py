@@ -18,3 +18,12 @@ def test_each_stage_takes_effect(spark, words, tmp_path):
         kept.append(sorted(r.doc_id for r in table.select("doc_id").collect()))
     assert kept == [[1, 2, 3, 6], [1, 3, 6], [1, 6]]
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 6}
+
+
+def test_one_row_of_each_class_stays_whatever_its_id(spark, words):
+    a, b, c, d = (words(100, s) for s in range(4))
+    rows = [(1, a), (1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    expected = [(1, a), (2, b), (None, c), (None, d), (None, None)]
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
