@@ -53,6 +53,28 @@ def test_classes_equal_brute_force(spark, data_dir):
     assert got == {r.doc_id: rows[e].doc_id for r, e in zip(rows, expected)}
 
 
+def test_large_group_of_copies_near_the_threshold_equals_brute_force(documents, words):
+    """Variants of one text, each with a few changed words, of which many are barely similar enough."""
+    rng, base = np.random.default_rng(5), words(400).split()
+    texts = []
+    for i in range(250):
+        own = list(base)
+        for k, place in enumerate(rng.choice(400, 6, replace=False)):
+            own[place] = f"v{i}x{k}"
+        texts.append(" ".join(own))
+    expected = brute_force_classes(texts)
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents(*texts)).collect()}
+    assert got == dict(enumerate(expected))
+
+
+def test_repeated_passages_do_not_hide_a_copy(documents, words):
+    """How often a text repeats a shingle has no part in the similarity."""
+    pairs = [(words(60, s), words(12, -s)) for s in range(1, 40)]
+    docs = documents(*(t for a, b in pairs for t in (f"{a} {b}", f"{(a + ' ') * 40}{b}")))
+    rows = near_duplicates.near_duplicate_classes(docs).collect()
+    assert {r.doc_id: r.class_id for r in rows} == {k: k - k % 2 for k in range(2 * len(pairs))}
+
+
 def test_odd_rows(spark, documents, words):
     base = words(300)
     near = base.replace(base.split()[150], "changed", 1)
