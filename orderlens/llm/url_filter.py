@@ -1,7 +1,8 @@
 """Allow or block URLs by host and path rules, and by a classifier where no rule fits.
 
 URLs that a rule decides are the labelled examples. Gradient-boosted trees learn from
-lexical features of a bounded sample of them and judge the rest. Features are built-in
+lexical features of a bounded sample of them and judge the rest. The share of blocked
+URLs of each domain, one of the features, is taken from all examples. Features are built-in
 SQL functions and the trees are Spark MLlib's, so no Python runs on the executors.
 """
 
@@ -105,10 +106,11 @@ def with_features(urls: DataFrame) -> DataFrame:
     )
 
 
-def _blocked_shares(examples: DataFrame, suffix: str, prior: float) -> DataFrame:
-    """The smoothed share of blocked examples for each suffix; as many rows as examples at most."""
+def _blocked_shares(labelled: DataFrame, suffix: str, labels: int, prior: float) -> DataFrame:
+    """The smoothed share of blocked URLs for each suffix, the last ``labels`` labels of a host."""
     share = (F.sum("label") + 5 * prior) / (F.count("*") + 5)
-    return F.broadcast(examples.groupBy(suffix).agg(share.alias(f"{suffix}_blocked")))
+    shares = labelled.groupBy(F.substring_index("host", ".", -labels).alias(suffix)).agg(share.alias(f"{suffix}_blocked"))
+    return materialize(shares, f"{suffix}-shares")
 
 
 def judge(urls: DataFrame, rules: tuple[UrlRule, ...] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
@@ -121,16 +123,15 @@ def judge(urls: DataFrame, rules: tuple[UrlRule, ...] = RULES, training_rows: in
     """
     parts = with_parts(urls.select("page_id", "url"))
     ruled = parts.withColumn("ruled", rule_of(F.col("host"), F.col("path"), rules))
-    labelled = ruled.where("ruled is not null")
-    n_labelled = labelled.count()
+    labelled = ruled.where("ruled is not null").withColumn("label", (~F.col("ruled.allow")).cast("double"))
+    n_labelled, prior = labelled.agg(F.count("*"), F.avg("label")).first()
     wanted = F.pmod(F.xxhash64("url"), F.lit(max(n_labelled, 1))) < training_rows
-    examples = labelled.where(wanted).select("url", "host", "path", (~F.col("ruled.allow")).cast("double").alias("label"))
+    examples = labelled.where(wanted).select("url", "host", "path", "label")
     examples = materialize(with_features(examples), "url-examples")
-    prior = examples.agg(F.avg("label")).first()[0]
-    if prior in (None, 0.0, 1.0):
+    if examples.agg(F.avg("label")).first()[0] in (None, 0.0, 1.0):
         judged = ruled.withColumn("blocked_score", F.lit(prior or 0.0))
     else:
-        suffixes = {s: _blocked_shares(examples, s, prior) for s in ("top_level", "domain")}
+        suffixes = {s: _blocked_shares(labelled, s, n, prior) for s, n in (("top_level", 1), ("domain", 2))}
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
         def vectors(rows: DataFrame) -> DataFrame:

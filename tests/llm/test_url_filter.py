@@ -1,4 +1,4 @@
-from orderlens.llm.url_filter import judge
+from orderlens.llm.url_filter import UrlRule, judge
 
 
 def test_rules_parts_and_verdicts(spark):
@@ -38,3 +38,13 @@ def test_trees_learn_from_the_rules(spark):
     judged = {r.page_id: r.verdict for r in judge(pages).where("rule is null").collect()}
     right = sum(judged[600 + i] == ("block" if i < 50 else "allow") for i in range(100))
     assert right >= 95
+
+
+def test_domains_outside_the_training_sample_keep_their_share(spark):
+    """Only the domain tells these URLs apart, and few of the domains are in the sample."""
+    rules = (UrlRule("net", "/ab/", False), UrlRule("net", "/ba/", True))
+    hosts = [f"d{1000 + i}.net" for i in range(600)]
+    labelled = [f"http://{h}/{'ab' if i % 2 else 'ba'}/{k}" for i, h in enumerate(hosts) for k in range(8)]
+    pages = spark.createDataFrame(list(enumerate([f"http://{h}/cc/1" for h in hosts] + labelled)), "page_id long, url string")
+    judged = {r.page_id: r.verdict for r in judge(pages, rules, 400).where("rule is null").collect()}
+    assert sum(judged[i] == ("block" if i % 2 else "allow") for i in range(600)) >= 590
