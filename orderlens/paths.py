@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 _LOCAL_FALLBACK: dict[int, str] = {}
 _MADE_HERE: set[str] = set()
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -60,12 +61,26 @@ def materialize(df, name: str):
 
     Cuts the lineage like a reliable checkpoint, so iterative jobs and lost
     executors never re-run the plan behind it, but stores columnar files that
-    later reads prune and scan quickly.
+    later reads prune and scan quickly. The shuffle files behind it are deleted
+    once it is written, since nothing reads them again.
     """
     spark = df.sparkSession
     path = fresh_output_dir(spark, name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    stored = spark.read.parquet(path)
+    stored._stored_in = path
+    return stored
+
+
+def discard(df) -> None:
+    """Delete the files of a DataFrame returned by :func:`materialize`; nothing may read it any more."""
+    if path := getattr(df, "_stored_in", None):
+        remove_own(df.sparkSession, path)
 
 
 def materialized_path(df) -> str | None:
