@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.paths import materialize
+from orderlens.paths import discard, materialize
 
 
 def _directed(edges: DataFrame) -> DataFrame:
@@ -46,7 +46,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where("a <> b")
             .distinct()
         )
+        discard(stars)
         stars = materialize(small, "edges")
+        discard(large)
         after = _fingerprint(stars)
         if after == before:
             return stars.select(F.col("a").alias("node"), F.col("b").alias("component"))

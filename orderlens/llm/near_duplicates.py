@@ -7,17 +7,14 @@ Two signatures agree in a register with the probability Jaccard similarity of
 the sets. Texts that agree on all registers of a band are candidates; a candidate
 counts only if the plain Jaccard similarity of the shingles reaches the threshold.
 
-In a bucket of candidates, each text is compared with one leader and not with
-every other text, so a bucket of n copies costs n comparisons.
-
-That joins most copies at low cost, but can miss links. So the texts of different
-classes are then joined exactly: two texts can only be similar enough if they share
-one of their rarest shingles (prefix filtering), and all such pairs are compared.
+In a bucket of candidates, each text is first compared with one leader, so a bucket
+of n copies costs n comparisons. Only where a bucket still holds texts of several
+classes are those compared with each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,19 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
+from orderlens.llm.linking import link, texts_of
 from orderlens.llm.shingles import WordHashes, mix, plain_words, shingle_hashes
-from orderlens.paths import materialize
+from orderlens.paths import discard, materialize
 
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 6  # registers of a band
 
-_BITMAP_BITS = 1 << 26  # 8 MB
-
-# Texts searched for common shingles, and how many of those tasks get. Both only change the speed.
-_SAMPLED = 10_000
-_MOST_COMMON = 1 << 20
-
 # Texts whose signatures are drawn together.
 _GROUP = 500
 
@@ -78,53 +70,18 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def common_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several texts of a sample hold, in ascending order, and how many texts hold each."""
-
-    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            for text in batch.column(0):
-                found = np.unique(shingle_hashes(hashes.of(plain_words(text.as_py()))))
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64))], names=["shingle"])
-
-    sample = documents.sample(min(1.0, _SAMPLED / max(documents.count(), 1)), seed=1)
-    held = sample.select(F.col("text").cast("string").cast("binary")).mapInArrow(shingles, "shingle long")
-    common = held.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
-    found = common.orderBy(F.desc("n")).limit(_MOST_COMMON).toArrow()
-    keys, n = found["shingle"].to_numpy().view(np.uint64), found["n"].to_numpy()
-    order = np.argsort(keys)
-    return keys[order], n[order]
-
-
-def rarest_first(
-    owner: np.ndarray, items: np.ndarray, common: tuple[np.ndarray, np.ndarray], similarity: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The rarest items of each set, one set after the other, and the number of them for each set.
-
-    Sets with that Jaccard similarity share one of these items: all sets follow one order,
-    and only so many items are left out that those alone are too few to be similar.
-    """
-    keys, n = common
-    rank = np.zeros(len(items), np.int64)
-    if len(keys):
-        slot = np.minimum(np.searchsorted(keys, items), len(keys) - 1)
-        rank = np.where(keys[slot] == items, n[slot], 0)
-    size = np.bincount(owner)
-    taken = size - np.ceil(similarity * size - 1e-6).astype(np.int64) + 1
-    place = np.arange(len(items)) - np.repeat(np.cumsum(size) - size, size)
-    return items[np.lexsort((items, rank, owner))][place < taken[owner]], np.minimum(taken, size)
+def shingle_sets() -> Callable[[bytes | None], np.ndarray]:
+    """A function that gives the distinct shingles of a text."""
+    hashes = WordHashes()
+    return lambda text: np.unique(shingle_hashes(hashes.of(plain_words(text))))
 
 
-def sketch(
-    documents: DataFrame, bands: int = BANDS, rows: int = ROWS, similarity: float = SIMILARITY
-) -> DataFrame:
+def sketch(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """What is compared of each text with words.
 
-    Returns doc_id, copy_key (equal for texts with the same words), keys (of the bands),
-    size (number of distinct shingles) and rarest (the first of them by rarity).
+    Returns doc_id, copy_key (equal for texts with the same words), keys (of the bands)
+    and size (number of distinct shingles).
     """
-    common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents))
 
     def sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
@@ -141,143 +98,24 @@ def sketch(
                     continue
                 owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
                 items = np.concatenate([s for s, _ in sets])
-                weights = 1 + np.log(np.concatenate([c for _, c in sets]))
-                drawn = prob_min_hash(owner, items, weights, len(sets), bands * rows)
-                keys = band_keys(drawn, bands)
-                n = keys.shape[1]
-                rarest, taken = rarest_first(owner, items, common.value, similarity)
+                # repeats count a little, so that the estimate stays close to the plain similarity
+                weights = 1 + np.log(np.concatenate([c for _, c in sets])) / 5
+                keys = band_keys(prob_min_hash(owner, items, weights, len(sets), bands * rows), bands)
+                ends = np.arange(0, keys.size + 1, bands, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(found, pa.int64()),
                         pa.array(copies, pa.binary()),
-                        pa.ListArray.from_arrays(
-                            np.arange(0, keys.size + 1, n, dtype=np.int32), pa.array(keys.ravel())
-                        ),
+                        pa.ListArray.from_arrays(ends, pa.array(keys.ravel())),
                         pa.array(np.bincount(owner).astype(np.int32)),
-                        pa.ListArray.from_arrays(
-                            np.concatenate([[0], np.cumsum(taken)]).astype(np.int32), pa.array(rarest.view(np.int64))
-                        ),
                     ],
-                    names=["doc_id", "copy_key", "keys", "size", "rarest"],
+                    names=["doc_id", "copy_key", "keys", "size"],
                 )
 
     rows_in = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")
     )
-    return rows_in.mapInArrow(
-        sketch_partition, "doc_id long, copy_key binary, keys array<bigint>, size int, rarest array<bigint>"
-    )
-
-
-def similar(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose ``texts`` (id, text) have that Jaccard similarity of shingles or more."""
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-
-        def shingles(text: bytes | None) -> np.ndarray:
-            return np.unique(shingle_hashes(hashes.of(plain_words(text))))
-
-        known, known_set = None, None
-        for batch in batches:
-            a, b, text_a, text_b = batch.columns
-            keep = []
-            for k in range(batch.num_rows):
-                if (other := text_b[k].as_py()) != known:  # rows of one leader mostly come together
-                    known, known_set = other, shingles(other)
-                own = shingles(text_a[k].as_py())
-                both = len(np.intersect1d(own, known_set, assume_unique=True))
-                keep.append(both > 0 and both >= similarity * (len(own) + len(known_set) - both))
-            mask = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([a.filter(mask), b.filter(mask)], names=["a", "b"])
-
-    joined = (
-        pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
-        .join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
-        .select("a", "b", "text_a", "text_b")
-    )
-    return joined.mapInArrow(compare, "a long, b long")
-
-
-def rows_with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The ``rows`` (id, and others) whose id is in ``ids`` (id), without a shuffle of all rows.
-
-    A bitmap of hashed ids, at most ``_BITMAP_BITS`` bits long, goes to every task and
-    drops most other rows first; the join then drops the rest.
-    """
-    bit = F.pmod(F.xxhash64("id"), F.lit(_BITMAP_BITS))
-    place = F.bitmap_bit_position(bit)
-    bitmap = ids.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
-    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = rows.withColumn("bucket", F.bitmap_bucket_number(bit)).join(F.broadcast(bitmap), "bucket")
-    likely = marked.where(F.getbit(byte, (place % 8).cast("int")) == 1)
-    return likely.select(rows.columns).join(ids, "id", "left_semi")
-
-
-def _between_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The ``members`` (id, a, place, size) of each shingle id that texts of several classes hold, with class_id."""
-    placed = members.join(classes, F.col("a") == F.col("node"), "left").select(
-        "id", "a", "place", "size", F.coalesce("component", "a").alias("class_id")
-    )
-    mixed = placed.groupBy("id").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"))
-    return materialize(placed.join(mixed.where("low < high").select("id"), "id"), "between-classes")
-
-
-def _pairs(members: DataFrame, others: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different classes that share a shingle and can reach the similarity."""
-    others = others.select("id", *(F.col(c).alias(f"{c}_b") for c in ("a", "place", "size", "class_id")))
-    # the smaller text has the first common shingle this early, or too few are left to share
-    early = (1 - similarity) / (1 + similarity)
-    place = F.when(F.col("size") <= F.col("size_b"), F.col("place")).otherwise(F.col("place_b"))
-    smaller, larger = F.least("size", "size_b"), F.greatest("size", "size_b")
-    return (
-        members.join(others, "id")
-        .where(F.col("class_id") != F.col("class_id_b"))
-        .where((smaller >= similarity * larger - 1e-6) & (place <= early * smaller + 1e-6))
-        .select(F.greatest("a", "a_b").alias("a"), F.least("a", "a_b").alias("b"))
-        .distinct()
-    )
-
-
-def join_classes(documents: DataFrame, sketched: DataFrame, classes: DataFrame, similarity: float) -> DataFrame:
-    """``classes`` (node, component) joined wherever texts of two classes are near copies.
-
-    First each text is compared with one random holder of each of its rarest shingles,
-    until that joins no more classes. Only what is then still apart is compared in full,
-    so a large class costs no comparisons among its own texts.
-    """
-    held = sketched.select("doc_id", "copy_key", "size", F.posexplode("rarest").alias("place", "id"))
-    repeated = held.groupBy("id").agg(F.count("*").alias("n")).where("n > 1").select("id")
-    members = (
-        rows_with_ids(held, materialize(repeated, "repeated-shingles"))
-        .groupBy("id", "copy_key")
-        .agg(F.min("doc_id").alias("a"), F.min("place").alias("place"), F.min("size").alias("size"))
-    )
-    members = _between_classes(members, classes)
-    if members.isEmpty():
-        return classes
-    ids = materialize(members.select(F.col("a").alias("id")).distinct(), "candidate-ids")
-    texts = materialize(rows_with_ids(_texts(documents), ids), "candidate-texts")
-    turn, complete = 0, False
-    while not complete:
-        order = F.xxhash64("a", "id", F.lit(turn))
-        chosen = members.groupBy("id").agg(F.min_by(F.struct("a", "place", "size", "class_id"), order).alias("one"))
-        found = materialize(similar(_pairs(members, chosen.select("id", "one.*"), similarity), texts, similarity), "links")
-        if found.isEmpty():
-            found = materialize(similar(_pairs(members, members, similarity), texts, similarity), "links")
-            complete = True
-        if not found.isEmpty():
-            known = classes.select(F.col("node").alias("a"), F.col("component").alias("b"))
-            classes = connected_components(known.unionByName(found))
-            members = _between_classes(members, classes) if not complete else members
-        turn += 1
-    return classes
-
-
-def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(
-        F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").cast("binary").alias("text")
-    )
+    return rows_in.mapInArrow(sketch_partition, "doc_id long, copy_key binary, keys array<bigint>, size int")
 
 
 def near_duplicate_classes(
@@ -290,21 +128,20 @@ def near_duplicate_classes(
     have no copies. Rows that share a doc_id count as one document; a null doc_id
     has a null class.
     """
-    sketched = materialize(sketch(documents, bands, rows, similarity), "sketches")
+    sketched = materialize(sketch(documents, bands, rows), "sketches")
     copies = sketched.groupBy("copy_key").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("keys").alias("keys")
+        F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("size").alias("size"), F.min("keys").alias("keys")
     )
     copies = materialize(copies, "copies")
-    held = copies.select(F.explode("keys").alias("bucket"), F.col("first_id").alias("a"))
-    leaders = held.groupBy("bucket").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1")
-    led = held.join(materialize(leaders.select("bucket", "b"), "leaders"), "bucket").where("a <> b")
-    led = materialize(led.select("a", "b").distinct(), "candidates")
-    ids = materialize(led.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "leader-ids")
-    texts = materialize(rows_with_ids(_texts(documents), ids), "leader-texts")
-    found = materialize(similar(led, texts, similarity), "links")
+    held = copies.select(F.explode("keys").alias("key"), F.col("first_id").alias("id"), "size")
+    near = link(held, texts_of(documents), similarity, shingle_sets)
     repeated = copies.where("n > 1").select("copy_key", "first_id")
-    same = sketched.join(repeated, "copy_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    classes = join_classes(documents, sketched, connected_components(same.unionByName(found)), similarity)
+    links = sketched.join(repeated, "copy_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
+    if near is not None:
+        links = links.unionByName(near.select(F.col("node").alias("a"), F.col("component").alias("b")))
+    classes = connected_components(links)
+    discard(sketched)
+    discard(copies)
     return (
         documents.select(F.col("doc_id").cast("long"))
         .join(classes, F.col("doc_id") == F.col("node"), "left")
