@@ -1,20 +1,28 @@
 """Classes of similar texts, found by comparing only texts that share a key.
 
-An operator gives each text a few keys, so chosen that similar texts share one. All
-texts of a key would make too many pairs, so each text is first compared with one
-leader: the text that leads most of its keys. That joins most copies at the cost of
-one comparison a text. Keys whose texts are all in one class are then done. When few
-pairs of different classes are left, or leaders join no more classes, every pair that
-is left is compared, so no link between two classes is lost.
+An operator gives each text a few keys, so chosen that similar texts share one. The
+texts are then compared in three steps, each only where a key still has texts of
+several classes:
+
+1. Each text with one leader, the text that leads most of its keys. That joins most
+   copies at the cost of one comparison a text.
+2. The most similar pairs that join the texts of a key, as a small bitmap of each text
+   tells them: at most one pair for each class of a key.
+3. Every pair of different classes that the bitmaps can't rule out.
+
+A bitmap holds the parity of the shingles in each of its places. Two bitmaps differ in
+no more places than the sets have different shingles, so a similar pair is never ruled
+out. The pairs of a key are looked at inside tasks, in blocks of bounded size.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
@@ -22,11 +30,9 @@ from orderlens.paths import discard, materialize
 
 _BITMAP_BITS = 1 << 26  # 8 MB
 
-# Pairs left for each row of a key, at which all of them are compared.
-_FEW_PAIRS = 2
-
-# Columns of a row, and their names for the other row of a pair.
-_OTHER = {"id": "b", "size": "size_b", "class_id": "class_b"}
+_SET_BITS = 1024  # places of a text's bitmap
+_BLOCK = 500  # texts of a key in a block; every two blocks meet in a task
+_SMALL = 16  # keys with so few texts have all their pairs looked at together
 
 # Gives the distinct shingles of a text, as ascending hashes.
 ShingleSets = Callable[[], Callable[[bytes | None], np.ndarray]]
@@ -79,101 +85,195 @@ def texts_of(documents: DataFrame) -> DataFrame:
     )
 
 
-def _still_apart(rows: DataFrame, classes: DataFrame) -> tuple[DataFrame, int, float]:
-    """Rows (key, id, size, class_id) of keys with several classes, their number, and that of pairs between classes."""
-    placed = rows.drop("class_id").join(classes, F.col("id") == F.col("node"), "left")
-    placed = placed.select("key", "id", "size", F.coalesce("component", "id").alias("class_id"))
-    in_class = placed.groupBy("key", "class_id").agg(F.count("*").alias("n"))
-    keys = in_class.groupBy("key").agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("squares"))
-    keys = materialize(keys.where("n * n > squares"), "keys-between-classes")
-    pairs = (F.col("n") * F.col("n") - F.col("squares")).cast("double") / 2
-    n_rows, n_pairs = keys.agg(F.sum("n"), F.sum(pairs)).first()
-    return materialize(placed.join(keys.select("key"), "key"), "between-classes"), n_rows or 0, n_pairs or 0.0
+def set_bitmaps(owner: np.ndarray, items: np.ndarray, n: int) -> pa.Array:
+    """The bitmap of each of ``n`` sets; ``owner`` names the set of each of ``items`` (64-bit hashes)."""
+    places = owner * _SET_BITS + (items % np.uint64(_SET_BITS)).astype(np.int64)
+    odd = np.bincount(places, minlength=n * _SET_BITS) & 1
+    packed = np.packbits(odd.astype(bool))
+    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(_SET_BITS // 8), n, [None, pa.py_buffer(packed)]).cast(pa.binary())
+
+
+def _still_apart(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+    """The ``rows`` (key, id, size) of keys with several classes, with class_id and the number n of rows of the key."""
+    if classes is None:
+        keys = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+        apart = rows.join(keys, "key").withColumn("class_id", F.col("id"))
+    else:
+        placed = rows.select("key", "id", "size").join(classes, F.col("id") == F.col("node"), "left")
+        placed = placed.select("key", "id", "size", F.coalesce("component", "id").alias("class_id"))
+        keys = placed.groupBy("key").agg(
+            F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
+        )
+        apart = placed.join(keys.where("low < high").select("key", "n"), "key")
+    return materialize(apart, "between-classes")
+
+
+def _pairs_with_leaders(rows: DataFrame, bitmaps: DataFrame, similarity: float) -> DataFrame:
+    """Each id with the leader (a, b) that it shares most keys with; the leader of a key is its smallest id.
+
+    Pairs that can't be similar by their ``bitmaps`` (id, bits) are left out.
+    """
 
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b, sizes = (batch.column(k) for k in range(3))
+            bits, others = (_arrays(batch.column(k)) for k in (3, 4))
+            close = pa.array(_close(bits, others, sizes.to_numpy(), similarity) >= 0)
+            yield pa.RecordBatch.from_arrays([a.filter(close), b.filter(close)], names=["a", "b"])
 
-def _possible_pairs(rows: DataFrame, others: DataFrame, similarity: float, possible: Column | None) -> DataFrame:
-    """Pairs (a, b) of a row and another of its key that is in another class, and the number of keys they share."""
+    leaders = rows.groupBy("key").agg(F.min(F.struct("id", "size")).alias("leader"))
+    leaders = leaders.select("key", F.col("leader.id").alias("b"), F.col("leader.size").alias("size_b"))
     smaller, larger = F.least("size", "size_b"), F.greatest("size", "size_b")
     pairs = (
-        rows.join(others, "key")
-        .where(F.col("class_id") != F.col("class_b"))
-        .where(smaller >= similarity * larger - 1e-6)
-        .select(F.col("id").alias("a"), "b", smaller.alias("smaller"), larger.alias("larger"))
+        rows.join(leaders, "key")
+        .where((F.col("id") != F.col("b")) & (smaller >= similarity * larger - 1e-6))
+        .groupBy(F.col("id").alias("a"), "b", (F.col("size") + F.col("size_b")).cast("long").alias("sizes"))
+        .agg(F.count("*").alias("shared"))
     )
-    counted = pairs.groupBy("a", "b", "smaller", "larger").agg(F.count("*").alias("shared"))
-    return counted if possible is None else counted.where(possible)
-
-
-def _pairs_with_leaders(rows: DataFrame, similarity: float, possible: Column | None, turn: int) -> DataFrame:
-    """Each id with the leader (a, b) that it shares most keys with."""
-    # the first leader of a key is its smallest id, which copies mostly have in common
-    order = F.xxhash64("id", F.lit(turn)) if turn else F.col("id")
-    leaders = rows.groupBy("key").agg(F.min_by(F.struct("id", "size", "class_id"), order).alias("leader"))
-    leaders = leaders.select("key", *(F.col(f"leader.{c}").alias(d) for c, d in _OTHER.items()))
-    found = _possible_pairs(rows, leaders, similarity, possible)
-    return found.groupBy("a").agg(F.max_by("b", F.struct("shared", -F.col("b"))).alias("b"))
-
-
-def _all_pairs_between_classes(
-    rows: DataFrame, similarity: float, possible: Column | None, members: DataFrame | None
-) -> DataFrame:
-    others = rows.select("key", *(F.col(c).alias(d) for c, d in _OTHER.items()))
-    # each pair is found from both sides
-    found = _possible_pairs(rows, others, similarity, possible).where("a > b").select("a", "b")
-    if members is None:
-        return found
+    best = pairs.groupBy("a").agg(F.max_by(F.struct("b", "sizes"), F.struct("shared", -F.col("b"))).alias("best"))
+    best = best.select("a", "best.*")
     for side in ("a", "b"):
-        own = members.select(F.col("id").alias(side), F.col("member").alias(f"member_{side}"))
-        found = found.join(own, side, "left")
-    return found.select(*(F.coalesce(f"member_{side}", side).alias(side) for side in ("a", "b")))
+        best = best.join(bitmaps.withColumnsRenamed({"id": side, "bits": f"bits_{side}"}), side)
+    return best.select("a", "b", "sizes", "bits_a", "bits_b").mapInArrow(look, "a long, b long")
+
+
+def _arrays(bits: pa.Array) -> np.ndarray:
+    """Bitmaps as rows of 64-bit numbers."""
+    return np.frombuffer(b"".join(bits.to_pylist()), np.uint64).reshape(len(bits), _SET_BITS // 64)
+
+
+def _close(bits: np.ndarray, others: np.ndarray, sizes: np.ndarray, similarity: float) -> np.ndarray:
+    """By how much the shingles that two sets can share exceed what the similarity takes; ``sizes``: of both together."""
+    shared = (sizes - np.bitwise_count(bits ^ others).sum(axis=-1, dtype=np.int64)) / 2
+    return shared * (1 + similarity) - similarity * sizes + 1e-6
+
+
+def _small_groups(begins, counts, ids, sizes, classes, bits, similarity):
+    """All pairs of the rows of groups that have ``counts`` rows from ``begins`` on."""
+    for n in np.unique(counts):
+        i, j = np.triu_indices(n, 1)
+        a, b = ((begins[counts == n][:, None] + k).ravel() for k in (i, j))
+        apart = classes[a] != classes[b]
+        a, b = a[apart], b[apart]
+        close = _close(bits[a], bits[b], sizes[a] + sizes[b], similarity) >= 0
+        yield ids[a[close]], ids[b[close]]
+
+
+def _large_group(ids, sizes, classes, bits, similarity, every):
+    """Pairs of the rows of one group: ``every`` close one, or the closest that join its classes."""
+    n = len(ids)
+    close = np.concatenate(
+        [_close(bits[k : k + 64, None], bits, sizes[k : k + 64, None] + sizes, similarity) for k in range(0, n, 64)]
+    )
+    if every:
+        a, b = np.nonzero(np.triu((close >= 0) & (classes[:, None] != classes), 1))
+        return ids[a], ids[b]
+    # Prim's algorithm, where all rows of a class are reached together
+    reached, best, source, pairs = np.zeros(n, bool), np.full(n, -1.0), np.zeros(n, np.int64), []
+    while not reached.all():
+        at = int(np.argmax(np.where(reached, -np.inf, best)))
+        if best[at] >= 0:
+            pairs.append((source[at], at))
+        else:
+            best[:] = -1.0
+        own = np.flatnonzero(classes == classes[at])
+        reached[own] = True
+        nearest = own[np.argmax(close[own], axis=0)]
+        closer = close[nearest, np.arange(n)] > best
+        best[closer], source[closer] = close[nearest, np.arange(n)][closer], nearest[closer]
+    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
+    return ids[a], ids[b]
+
+
+def _close_pairs(rows: DataFrame, bitmaps: DataFrame, similarity: float, every: bool) -> DataFrame:
+    """Pairs (a, b) of ids that share a key, are in different classes and can be similar by their ``bitmaps`` (id, bits).
+
+    All of them if ``every``, else for a key with many rows only the closest ones that join its classes.
+    """
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            table = [] if rest is None else [rest]
+            table = pa.Table.from_batches(table + ([] if batch is None else [batch])) if table or batch else None
+            if table is None or not table.num_rows:
+                continue
+            table = table.combine_chunks()
+            key, part, ids, sizes, classes = (table[c].to_numpy() for c in ("key", "part", "id", "size", "class_id"))
+            begins = np.flatnonzero(np.concatenate([[True], (np.diff(key) != 0) | (np.diff(part) != 0)]))
+            end = table.num_rows if batch is None else begins[-1]  # the last group may go on
+            rest = None if batch is None else table.slice(end).combine_chunks().to_batches()[0]
+            if not end:
+                continue
+            bits = _arrays(table["bits"].slice(0, end))
+            begins = begins[begins < end]
+            counts = np.diff(np.append(begins, end))
+            sizes = sizes.astype(np.int64)
+            small = counts <= _SMALL
+            found = list(_small_groups(begins[small], counts[small], ids, sizes, classes, bits, similarity))
+            for at, n in zip(begins[~small], counts[~small]):
+                own = slice(at, at + n)
+                found.append(_large_group(ids[own], sizes[own], classes[own], bits[own], similarity, every))
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found))
+                pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
+                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+
+    # a group is a key with few rows, or two blocks of one with many
+    blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    dealt = (
+        rows.withColumn("blocks", blocks)
+        .select("key", "id", "size", "class_id", "blocks", own.alias("own"), other.alias("other"))
+        .withColumn("part", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
+        .join(bitmaps, "id")
+        .select("key", "part", "id", "size", "class_id", "bits")
+    )
+    grouped = dealt.repartition("key", "part").sortWithinPartitions("key", "part")
+    return grouped.mapInArrow(look, "a long, b long").distinct()
 
 
 def link(
     held: DataFrame,
+    bitmaps: DataFrame,
     texts: DataFrame,
     similarity: float,
     shingle_sets: ShingleSets,
-    possible: Column | None = None,
     members: DataFrame | None = None,
 ) -> DataFrame | None:
     """Classes (node, component) of the texts that share keys and are similar; None if there are none.
 
     ``held`` (key, id, size) has a row for each key of a text and the number of its
-    shingles; ``texts`` (id, text) has at least their texts. ``possible`` is a condition on
-    ``shared`` (number of keys that a pair shares), ``smaller`` and ``larger`` (sizes)
-    that all similar pairs fulfil. If an id stands for several texts of one class,
-    ``members`` (id, member) names them; ids are linked if any of their members are similar.
+    shingles, ``bitmaps`` (id, bits) and ``texts`` (id, text) have at least these texts.
+    An id may stand for other texts that share all its keys but one, which only they have;
+    ``members`` (id, member) names these. They take part in the pairs that are left after the first step.
     """
-    repeated = held.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-    rows = held.join(repeated, "key", "left_semi").withColumn("class_id", F.col("id"))
-    rows = materialize(rows, "shared-keys")
-    classes, turn, complete = None, 0, False
-    going = not rows.isEmpty()
-    while going:
-        if complete:
-            chosen = _all_pairs_between_classes(rows, similarity, possible, members)
+    rows, classes = _still_apart(held, None), None
+    for step in ("leaders", "closest", "every"):
+        if rows.isEmpty():
+            break
+        if step == "leaders":
+            chosen = _pairs_with_leaders(rows, bitmaps, similarity)
         else:
-            chosen = _pairs_with_leaders(rows, similarity, possible, turn)
+            chosen = _close_pairs(rows, bitmaps, similarity, every=step == "every")
         chosen = materialize(chosen, "candidates")
         ids = materialize(chosen.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
         near = materialize(rows_with_ids(texts, ids), "candidate-texts")
         links = materialize(similar(chosen, near, similarity, shingle_sets), "links")
+        for used in (chosen, ids, near):
+            discard(used)
         joined = not links.isEmpty()
         if joined:
             if classes is not None:
                 links = links.unionByName(classes.select(F.col("node").alias("a"), F.col("component").alias("b")))
             classes = connected_components(links)
-        for step in (chosen, ids, near):
-            discard(step)
-        if complete:
-            break
-        if joined:
+        if joined and step != "every" or members is not None and step == "leaders":
             before = rows
-            rows, n_rows, n_pairs = _still_apart(before, classes)
+            if members is not None and step == "leaders":
+                own = rows.join(members, "id").select("key", F.col("member").alias("id"), "size")
+                rows = rows.select("key", "id", "size").unionByName(own)
+            rows = _still_apart(rows, classes)
             discard(before)
-            complete, going = n_pairs <= _FEW_PAIRS * n_rows, n_rows > 0
-        else:
-            complete = True
-        turn += 1
     discard(rows)
     return classes

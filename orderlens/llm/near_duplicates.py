@@ -9,7 +9,7 @@ counts only if the plain Jaccard similarity of the shingles reaches the threshol
 
 In a bucket of candidates, each text is first compared with one leader, so a bucket
 of n copies costs n comparisons. Only where a bucket still holds texts of several
-classes are those compared with each other.
+classes are more pairs compared.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
-from orderlens.llm.linking import link, texts_of
+from orderlens.llm.linking import link, set_bitmaps, texts_of
 from orderlens.llm.shingles import WordHashes, mix, plain_words, shingle_hashes
 from orderlens.paths import discard, materialize
 
@@ -79,8 +79,8 @@ def shingle_sets() -> Callable[[bytes | None], np.ndarray]:
 def sketch(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """What is compared of each text with words.
 
-    Returns doc_id, copy_key (equal for texts with the same words), keys (of the bands)
-    and size (number of distinct shingles).
+    Returns doc_id, copy_key (equal for texts with the same words), keys (of the bands),
+    size (number of distinct shingles) and bits (their bitmap).
     """
 
     def sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,14 +108,15 @@ def sketch(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFr
                         pa.array(copies, pa.binary()),
                         pa.ListArray.from_arrays(ends, pa.array(keys.ravel())),
                         pa.array(np.bincount(owner).astype(np.int32)),
+                        set_bitmaps(owner, items, len(sets)),
                     ],
-                    names=["doc_id", "copy_key", "keys", "size"],
+                    names=["doc_id", "copy_key", "keys", "size", "bits"],
                 )
 
     rows_in = documents.where("doc_id is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")
     )
-    return rows_in.mapInArrow(sketch_partition, "doc_id long, copy_key binary, keys array<bigint>, size int")
+    return rows_in.mapInArrow(sketch_partition, "doc_id long, copy_key binary, keys array<bigint>, size int, bits binary")
 
 
 def near_duplicate_classes(
@@ -129,12 +130,13 @@ def near_duplicate_classes(
     has a null class.
     """
     sketched = materialize(sketch(documents, bands, rows), "sketches")
-    copies = sketched.groupBy("copy_key").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("n"), F.min("size").alias("size"), F.min("keys").alias("keys")
-    )
+    first = F.min(F.struct("doc_id", "size", "keys", "bits")).alias("first")
+    copies = sketched.groupBy("copy_key").agg(first, F.count("*").alias("n"))
+    copies = copies.select("copy_key", "n", F.col("first.doc_id").alias("first_id"), "first.size", "first.keys", "first.bits")
     copies = materialize(copies, "copies")
     held = copies.select(F.explode("keys").alias("key"), F.col("first_id").alias("id"), "size")
-    near = link(held, texts_of(documents), similarity, shingle_sets)
+    bitmaps = copies.select(F.col("first_id").alias("id"), "bits")
+    near = link(held, bitmaps, texts_of(documents), similarity, shingle_sets)
     repeated = copies.where("n > 1").select("copy_key", "first_id")
     links = sketched.join(repeated, "copy_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     if near is not None:
