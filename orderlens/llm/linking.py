@@ -18,42 +18,52 @@ out. The pairs of a key are looked at inside tasks, in blocks of bounded size.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
+from orderlens.llm.shingles import distinct, shingles_of
 from orderlens.paths import discard, materialize
 
 _BITMAP_BITS = 1 << 26  # 8 MB
 
+_COMPARED = 1000  # pairs whose texts are compared together
 _SET_BITS = 1024  # places of a text's bitmap
 _BLOCK = 500  # texts of a key in a block; every two blocks meet in a task
+_DEALT = ["key", "part", "id", "size", "place", "class_id"]
+_PAIR = ["a", "b", "size_a", "size_b", "place_a", "place_b"]
 _SMALL = 16  # keys with so few texts have all their pairs looked at together
 
-# Gives the distinct shingles of a text, as ascending hashes.
-ShingleSets = Callable[[], Callable[[bytes | None], np.ndarray]]
 
+def similar(pairs: DataFrame, texts: DataFrame, similarity: float, values: np.ndarray) -> DataFrame:
+    """The rows of ``pairs`` (a, b) whose ``texts`` (id, text) have that Jaccard similarity of shingles or more.
 
-def similar(pairs: DataFrame, texts: DataFrame, similarity: float, shingle_sets: ShingleSets) -> DataFrame:
-    """The rows of ``pairs`` (a, b) whose ``texts`` (id, text) have that Jaccard similarity of shingles or more."""
+    ``values`` of bytes tell what separates words.
+    """
+
+    def sets(ids: pa.Array, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """The shingles of each text that comes after another one, and which of them each row has."""
+        ids = ids.to_numpy()
+        new = np.concatenate([[True], ids[1:] != ids[:-1]])
+        return [distinct(s) for s in shingles_of(texts.filter(pa.array(new)), values)], np.cumsum(new) - 1
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, known, known_set = shingle_sets(), None, None
         for batch in batches:
-            a, b, text_a, text_b = batch.columns
-            keep = []
-            for k in range(batch.num_rows):
-                if (other := text_b[k].as_py()) != known:  # rows of one leader mostly come together
-                    known, known_set = other, shingles(other)
-                own = shingles(text_a[k].as_py())
-                both = len(np.intersect1d(own, known_set, assume_unique=True))
-                keep.append(both > 0 and both >= similarity * (len(own) + len(known_set) - both) - 1e-9)
-            mask = pa.array(keep, pa.bool_())
-            yield pa.RecordBatch.from_arrays([a.filter(mask), b.filter(mask)], names=["a", "b"])
+            for at in range(0, batch.num_rows, _COMPARED):
+                a, b, text_a, text_b = batch.slice(at, _COMPARED).columns
+                (sets_a, own), (sets_b, other) = sets(a, text_a), sets(b, text_b)
+                keep = []
+                for i, j in zip(own.tolist(), other.tolist()):
+                    x, y = sets_a[i], sets_b[j]
+                    both = np.sort(np.concatenate([x, y]))
+                    shared = np.count_nonzero(both[1:] == both[:-1])
+                    keep.append(shared > 0 and shared >= similarity * (len(both) - shared) - 1e-9)
+                mask = pa.array(keep, pa.bool_())
+                yield pa.RecordBatch.from_arrays([a.filter(mask), b.filter(mask)], names=["a", "b"])
 
     joined = (
         pairs.join(texts.withColumnsRenamed({"id": "a", "text": "text_a"}), "a")
@@ -94,13 +104,13 @@ def set_bitmaps(owner: np.ndarray, items: np.ndarray, n: int) -> pa.Array:
 
 
 def _still_apart(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
-    """The ``rows`` (key, id, size) of keys with several classes, with class_id and the number n of rows of the key."""
+    """The ``rows`` (key, id, size, place) of keys with several classes, with class_id and the number n of rows of the key."""
     if classes is None:
         keys = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
         apart = rows.join(keys, "key").withColumn("class_id", F.col("id"))
     else:
-        placed = rows.select("key", "id", "size").join(classes, F.col("id") == F.col("node"), "left")
-        placed = placed.select("key", "id", "size", F.coalesce("component", "id").alias("class_id"))
+        placed = rows.select("key", "id", "size", "place").join(classes, F.col("id") == F.col("node"), "left")
+        placed = placed.select("key", "id", "size", "place", F.coalesce("component", "id").alias("class_id"))
         keys = placed.groupBy("key").agg(
             F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high")
         )
@@ -148,26 +158,25 @@ def _close(bits: np.ndarray, others: np.ndarray, sizes: np.ndarray, similarity:
     return shared * (1 + similarity) - similarity * sizes + 1e-6
 
 
-def _small_groups(begins, counts, ids, sizes, classes, bits, similarity):
-    """All pairs of the rows of groups that have ``counts`` rows from ``begins`` on."""
+def _small_groups(begins, counts, sizes, classes, bits, similarity):
+    """All close pairs of the rows of groups that have ``counts`` rows from ``begins`` on."""
     for n in np.unique(counts):
         i, j = np.triu_indices(n, 1)
         a, b = ((begins[counts == n][:, None] + k).ravel() for k in (i, j))
         apart = classes[a] != classes[b]
         a, b = a[apart], b[apart]
         close = _close(bits[a], bits[b], sizes[a] + sizes[b], similarity) >= 0
-        yield ids[a[close]], ids[b[close]]
+        yield a[close], b[close]
 
 
-def _large_group(ids, sizes, classes, bits, similarity, every):
+def _large_group(sizes, classes, bits, similarity, every):
     """Pairs of the rows of one group: ``every`` close one, or the closest that join its classes."""
-    n = len(ids)
+    n = len(sizes)
     close = np.concatenate(
         [_close(bits[k : k + 64, None], bits, sizes[k : k + 64, None] + sizes, similarity) for k in range(0, n, 64)]
     )
     if every:
-        a, b = np.nonzero(np.triu((close >= 0) & (classes[:, None] != classes), 1))
-        return ids[a], ids[b]
+        return np.nonzero(np.triu((close >= 0) & (classes[:, None] != classes), 1))
     # Prim's algorithm, where all rows of a class are reached together
     reached, best, source, pairs = np.zeros(n, bool), np.full(n, -1.0), np.zeros(n, np.int64), []
     while not reached.all():
@@ -181,14 +190,16 @@ def _large_group(ids, sizes, classes, bits, similarity, every):
         nearest = own[np.argmax(close[own], axis=0)]
         closer = close[nearest, np.arange(n)] > best
         best[closer], source[closer] = close[nearest, np.arange(n)][closer], nearest[closer]
-    a, b = np.array(pairs, np.int64).reshape(-1, 2).T
-    return ids[a], ids[b]
+    return np.array(pairs, np.int64).reshape(-1, 2).T
 
 
-def _close_pairs(rows: DataFrame, bitmaps: DataFrame, similarity: float, every: bool) -> DataFrame:
+def _close_pairs(
+    rows: DataFrame, bitmaps: DataFrame, similarity: float, enough: Column | None, every: bool
+) -> DataFrame:
     """Pairs (a, b) of ids that share a key, are in different classes and can be similar by their ``bitmaps`` (id, bits).
 
-    All of them if ``every``, else for a key with many rows only the closest ones that join its classes.
+    All of them if ``every``, else for a key with many rows only the closest ones that join its classes. They
+    must fulfil the condition ``enough``.
     """
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,7 +210,7 @@ def _close_pairs(rows: DataFrame, bitmaps: DataFrame, similarity: float, every:
             if table is None or not table.num_rows:
                 continue
             table = table.combine_chunks()
-            key, part, ids, sizes, classes = (table[c].to_numpy() for c in ("key", "part", "id", "size", "class_id"))
+            key, part, ids, sizes, places, classes = (table[c].to_numpy() for c in _DEALT)
             begins = np.flatnonzero(np.concatenate([[True], (np.diff(key) != 0) | (np.diff(part) != 0)]))
             end = table.num_rows if batch is None else begins[-1]  # the last group may go on
             rest = None if batch is None else table.slice(end).combine_chunks().to_batches()[0]
@@ -208,16 +219,18 @@ def _close_pairs(rows: DataFrame, bitmaps: DataFrame, similarity: float, every:
             bits = _arrays(table["bits"].slice(0, end))
             begins = begins[begins < end]
             counts = np.diff(np.append(begins, end))
-            sizes = sizes.astype(np.int64)
+            sizes, places = sizes.astype(np.int64), places.astype(np.int64)
             small = counts <= _SMALL
-            found = list(_small_groups(begins[small], counts[small], ids, sizes, classes, bits, similarity))
+            found = list(_small_groups(begins[small], counts[small], sizes, classes, bits, similarity))
             for at, n in zip(begins[~small], counts[~small]):
                 own = slice(at, at + n)
-                found.append(_large_group(ids[own], sizes[own], classes[own], bits[own], similarity, every))
+                a, b = _large_group(sizes[own], classes[own], bits[own], similarity, every)
+                found.append((a + at, b + at))
             if found:
                 a, b = (np.concatenate(side) for side in zip(*found))
-                pairs = np.unique(np.stack([np.maximum(a, b), np.minimum(a, b)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
+                a, b = np.where(ids[a] > ids[b], a, b), np.where(ids[a] > ids[b], b, a)
+                columns = (ids[a], ids[b], sizes[a], sizes[b], places[a], places[b])
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=_PAIR)
 
     # a group is a key with few rows, or two blocks of one with many
     blocks = F.ceil(F.col("n") / _BLOCK).cast("int")
@@ -225,13 +238,17 @@ def _close_pairs(rows: DataFrame, bitmaps: DataFrame, similarity: float, every:
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     dealt = (
         rows.withColumn("blocks", blocks)
-        .select("key", "id", "size", "class_id", "blocks", own.alias("own"), other.alias("other"))
+        .select("key", "id", "size", "place", "class_id", "blocks", own.alias("own"), other.alias("other"))
         .withColumn("part", F.least("own", "other") * F.col("blocks") + F.greatest("own", "other"))
         .join(bitmaps, "id")
-        .select("key", "part", "id", "size", "class_id", "bits")
+        .select(*_DEALT, "bits")
     )
     grouped = dealt.repartition("key", "part").sortWithinPartitions("key", "part")
-    return grouped.mapInArrow(look, "a long, b long").distinct()
+    pairs = grouped.mapInArrow(look, ", ".join(f"{c} long" for c in _PAIR))
+    pairs = pairs.groupBy("a", "b", "size_a", "size_b").agg(
+        F.count("*").alias("shared"), F.max("place_a").alias("place_a"), F.max("place_b").alias("place_b")
+    )
+    return (pairs if enough is None else pairs.where(enough)).select("a", "b").distinct()
 
 
 def link(
@@ -239,15 +256,19 @@ def link(
     bitmaps: DataFrame,
     texts: DataFrame,
     similarity: float,
-    shingle_sets: ShingleSets,
+    values: np.ndarray,
     members: DataFrame | None = None,
+    enough: Column | None = None,
 ) -> DataFrame | None:
     """Classes (node, component) of the texts that share keys and are similar; None if there are none.
 
-    ``held`` (key, id, size) has a row for each key of a text and the number of its
-    shingles, ``bitmaps`` (id, bits) and ``texts`` (id, text) have at least these texts.
+    ``held`` (key, id, size, place) has a row for each key of a text, with the number of its
+    shingles and the place of the key among its keys, ``bitmaps`` (id, bits) and ``texts`` (id, text) have at least these texts.
     An id may stand for other texts that share all its keys but one, which only they have;
     ``members`` (id, member) names these. They take part in the pairs that are left after the first step.
+    ``values`` of bytes tell what separates words (:func:`byte_values`). ``enough`` is a condition that all
+    similar pairs fulfil on the number of keys ``shared``, ``size_a``, ``size_b``, and ``place_a`` and ``place_b``,
+    the largest place of a shared key.
     """
     rows, classes = _still_apart(held, None), None
     for step in ("leaders", "closest", "every"):
@@ -256,11 +277,11 @@ def link(
         if step == "leaders":
             chosen = _pairs_with_leaders(rows, bitmaps, similarity)
         else:
-            chosen = _close_pairs(rows, bitmaps, similarity, every=step == "every")
+            chosen = _close_pairs(rows, bitmaps, similarity, enough, every=step == "every")
         chosen = materialize(chosen, "candidates")
         ids = materialize(chosen.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "candidate-ids")
         near = materialize(rows_with_ids(texts, ids), "candidate-texts")
-        links = materialize(similar(chosen, near, similarity, shingle_sets), "links")
+        links = materialize(similar(chosen, near, similarity, values), "links")
         for used in (chosen, ids, near):
             discard(used)
         joined = not links.isEmpty()
@@ -271,8 +292,8 @@ def link(
         if joined and step != "every" or members is not None and step == "leaders":
             before = rows
             if members is not None and step == "leaders":
-                own = rows.join(members, "id").select("key", F.col("member").alias("id"), "size")
-                rows = rows.select("key", "id", "size").unionByName(own)
+                own = rows.join(members, "id").select("key", F.col("member").alias("id"), "size", "place")
+                rows = rows.select("key", "id", "size", "place").unionByName(own)
             rows = _still_apart(rows, classes)
             discard(before)
     discard(rows)

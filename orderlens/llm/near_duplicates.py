@@ -14,7 +14,7 @@ classes are more pairs compared.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,15 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
 from orderlens.llm.linking import link, set_bitmaps, texts_of
-from orderlens.llm.shingles import WordHashes, mix, plain_words, shingle_hashes
+from orderlens.llm.shingles import PUNCTUATION, byte_values, mix, shingles_of
 from orderlens.paths import discard, materialize
 
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 6  # registers of a band
 
+_VALUES = byte_values(PUNCTUATION)
+
 # Texts whose signatures are drawn together.
 _GROUP = 500
 
@@ -70,30 +72,24 @@ def band_keys(signatures: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def shingle_sets() -> Callable[[bytes | None], np.ndarray]:
-    """A function that gives the distinct shingles of a text."""
-    hashes = WordHashes()
-    return lambda text: np.unique(shingle_hashes(hashes.of(plain_words(text))))
-
-
 def sketch(documents: DataFrame, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """What is compared of each text with words.
 
-    Returns doc_id, copy_key (equal for texts with the same words), keys (of the bands),
+    Returns doc_id, copy_key (equal for texts with the same shingles), keys (of the bands),
     size (number of distinct shingles) and bits (their bitmap).
     """
 
     def sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for at in range(0, batch.num_rows, _GROUP):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, _GROUP).columns)
+                part = batch.slice(at, _GROUP)
                 found, copies, sets = [], [], []
-                for doc_id, text in zip(ids, texts):
-                    if words := plain_words(text):
+                for doc_id, shingles in zip(part.column(0).to_pylist(), shingles_of(part.column(1), _VALUES)):
+                    if len(shingles):
                         found.append(doc_id)
-                        copies.append(xxhash.xxh3_128_digest(b" ".join(words)))
-                        sets.append(np.unique(shingle_hashes(hashes.of(words)), return_counts=True))
+                        copies.append(xxhash.xxh3_128_digest(shingles.tobytes()))
+                        begins = np.flatnonzero(np.concatenate([[True], shingles[1:] != shingles[:-1]]))
+                        sets.append((shingles[begins], np.diff(np.append(begins, len(shingles)))))
                 if not found:
                     continue
                 owner = np.repeat(np.arange(len(sets)), [len(s) for s, _ in sets])
@@ -134,9 +130,9 @@ def near_duplicate_classes(
     copies = sketched.groupBy("copy_key").agg(first, F.count("*").alias("n"))
     copies = copies.select("copy_key", "n", F.col("first.doc_id").alias("first_id"), "first.size", "first.keys", "first.bits")
     copies = materialize(copies, "copies")
-    held = copies.select(F.explode("keys").alias("key"), F.col("first_id").alias("id"), "size")
+    held = copies.select(F.posexplode("keys").alias("place", "key"), F.col("first_id").alias("id"), "size")
     bitmaps = copies.select(F.col("first_id").alias("id"), "bits")
-    near = link(held, bitmaps, texts_of(documents), similarity, shingle_sets)
+    near = link(held, bitmaps, texts_of(documents), similarity, _VALUES)
     repeated = copies.where("n > 1").select("copy_key", "first_id")
     links = sketched.join(repeated, "copy_key").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
     if near is not None:

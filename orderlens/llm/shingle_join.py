@@ -14,22 +14,23 @@ the tasks; the order of the others is arbitrary, which changes the speed and not
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
 from orderlens.llm.linking import link, set_bitmaps, texts_of
-from orderlens.llm.shingles import WordHashes, shingle_hashes
+from orderlens.llm.shingles import WHITE_SPACE, byte_values, distinct, shingles_of
 from orderlens.paths import discard, materialize
 
 SIMILARITY = 0.8
 
-_LOWER = bytes(ord(chr(b).lower()) if b < 128 else b for b in range(256))
+_VALUES = byte_values(WHITE_SPACE)
+_FILTER_BITS = 22
 
 # Most shingles whose counts go to the tasks, and from which count on.
 _MOST_COMMON = 1 << 20
@@ -40,17 +41,6 @@ _COUNTED = 1 << 22
 _GROUP = 500
 
 
-def words_of_text(text: bytes | None) -> list[bytes]:
-    """The runs of a text between ASCII white space, with A to Z in lower case; none for null."""
-    return text.translate(_LOWER).split() if text else []
-
-
-def shingle_sets() -> Callable[[bytes | None], np.ndarray]:
-    """A function that gives the distinct shingles of a text."""
-    hashes = WordHashes()
-    return lambda text: np.unique(shingle_hashes(hashes.of(words_of_text(text))))
-
-
 def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The shingles that most ``texts`` (text) hold, in ascending order, and in how many they were found.
 
@@ -58,18 +48,20 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles, sets, n = shingle_sets(), [], 0
+        sets, n = [], 0
 
         def counted() -> pa.RecordBatch:
-            found, times = np.unique(np.concatenate(sets), return_counts=True)
+            found = np.sort(np.concatenate(sets))
+            begins = np.flatnonzero(np.concatenate([[True], found[1:] != found[:-1]]))
+            times = np.diff(np.append(begins, len(found)))
             often = times > 1
             return pa.RecordBatch.from_arrays(
-                [pa.array(found[often].view(np.int64)), pa.array(times[often])], names=["shingle", "n"]
+                [pa.array(found[begins[often]].view(np.int64)), pa.array(times[often])], names=["shingle", "n"]
             )
 
         for batch in batches:
-            for text in batch.column(0):
-                sets.append(shingles(text.as_py()))
+            for shingles in shingles_of(batch.column(0), _VALUES):
+                sets.append(distinct(shingles))
                 n += len(sets[-1])
                 if n >= _COUNTED:
                     yield counted()
@@ -85,15 +77,23 @@ def common_shingles(texts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return keys[order], n[order]
 
 
-def in_order(items: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Keys of shingles that sort them by how common they are, then by hash."""
-    keys, n = common
-    if not len(keys):
-        return items >> np.uint64(8)
-    slot = np.minimum(np.searchsorted(keys, items), len(keys) - 1)
-    # 7 bits for the count on a logarithmic scale
-    rank = np.where(keys[slot] == items, np.minimum(127, 4 * np.log2(n[slot] + 1.0)), 0).astype(np.uint64)
-    return (rank << np.uint64(56)) | (items >> np.uint64(8))
+class Order:
+    """The order of all shingles: by how common they are, then by hash."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        # 7 bits for the count on a logarithmic scale
+        self._keys, self._ranks = keys, np.minimum(127, 4 * np.log2(counts + 1.0)).astype(np.uint64)
+        self._may_be_common = np.zeros(1 << _FILTER_BITS, bool)
+        self._may_be_common[(keys >> np.uint64(64 - _FILTER_BITS)).view(np.int64)] = True
+
+    def places(self, items: np.ndarray) -> np.ndarray:
+        """Numbers that sort ``items`` in this order."""
+        places = items >> np.uint64(8)
+        at = np.flatnonzero(self._may_be_common[(items >> np.uint64(64 - _FILTER_BITS)).view(np.int64)])
+        if len(at):
+            slot = np.minimum(np.searchsorted(self._keys, items[at]), len(self._keys) - 1)
+            places[at] |= np.where(self._keys[slot] == items[at], self._ranks[slot], np.uint64(0)) << np.uint64(56)
+        return places
 
 
 def sketch(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -105,21 +105,19 @@ def sketch(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     texts = documents.select(
         F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary").alias("text")
     )
-    common = documents.sparkSession.sparkContext.broadcast(common_shingles(texts))
+    order = documents.sparkSession.sparkContext.broadcast(Order(*common_shingles(texts)))
 
     def sketch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = shingle_sets()
         for batch in batches:
             for at in range(0, batch.num_rows, _GROUP):
                 part = batch.slice(at, _GROUP)
-                sets = [shingles(text.as_py()) for text in part.column(1)]
+                sets = [distinct(s) for s in shingles_of(part.column(1), _VALUES)]
                 sizes = np.array([len(s) for s in sets])
                 owner, items = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
-                place = in_order(items, common.value)
-                place = place[np.lexsort((place, owner))].view(np.int64)
+                places = order.value.places(items).view(np.int64)
                 taken = np.where(sizes > 0, sizes - np.ceil(similarity * sizes - 1e-6).astype(np.int64) + 1, 0)
                 begins = np.cumsum(sizes) - sizes
-                prefixes = [place[b : b + n] for b, n in zip(begins, taken)]
+                prefixes = [np.sort(places[b : b + n])[:m] for b, n, m in zip(begins, sizes, taken)]
                 ends = np.concatenate([[0], np.cumsum(taken)]).astype(np.int32)
                 group_keys = [xxhash.xxh3_64_intdigest(p.tobytes(), seed=n) for p, n in zip(prefixes, sizes.tolist())]
                 yield pa.RecordBatch.from_arrays(
@@ -140,6 +138,17 @@ def sketch(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     )
 
 
+def _enough(similarity: float) -> Column:
+    """Whether a pair can be similar, given the shingles of their prefixes that it shares.
+
+    All shingles that come before a shared one in the order are in both prefixes if both texts
+    have them. So a text has no more common shingles than those shared and those after the last one.
+    """
+    rest = F.least(F.col("size_a") - F.col("place_a"), F.col("size_b") - F.col("place_b")) - 1
+    needed = (F.col("size_a") + F.col("size_b")) * (similarity / (1 + similarity))
+    return F.col("shared") + rest >= needed - 1e-6
+
+
 def linked_documents(documents: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """One row per row of ``documents`` (doc_id, text): doc_id, n_shingles and component_id.
 
@@ -163,15 +172,16 @@ def linked_documents(documents: DataFrame, similarity: float = SIMILARITY) -> Da
     others = members.where("id <> first_id")
     held = (
         sets.join(others.select("id"), "id", "left_anti")
-        .select(F.explode("prefix").alias("key"), "id", "size")
-        .unionByName(members.select(F.col("group_key").alias("key"), "id", "size"))
+        .select(F.posexplode("prefix").alias("place", "key"), "id", "size")
+        .unionByName(members.select(F.lit(0).alias("place"), F.col("group_key").alias("key"), "id", "size"))
     )
     near = link(
         held,
         sets.select("id", "bits"),
         texts_of(documents),
         similarity,
-        shingle_sets,
+        _VALUES,
+        enough=_enough(similarity),
         members=others.select(F.col("first_id").alias("id"), F.col("id").alias("member")),
     )
     repeated = sets.where("n > 1").select("set_key", "id")
