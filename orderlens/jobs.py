@@ -9,8 +9,23 @@ folder (or ``output_dir``) and return what was written, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from orderlens.operators import approx, churn, distributions, kmeans, quality, reports, rfm, scaling, segments
+from pyspark.sql import functions as F
+
+from orderlens.operators import (
+    approx,
+    baskets,
+    churn,
+    distributions,
+    history,
+    kmeans,
+    persons,
+    quality,
+    reports,
+    rfm,
+    scaling,
+    segments,
+    sellers,
+)
 from orderlens.operators.joins import person_totals
 from orderlens.paths import fresh_output_dir, materialize
 from orderlens.plans.analytics_run import analytics_run as run_all
@@ -226,6 +241,55 @@ def revenue_by_status(spark, folder):
     return reports.revenue_by_status(t.shop_orders, t.order_items)
 
 
+# -- products, sellers and persons ---------------------------------------------
+
+
+def product_affinity(spark, folder):
+    """Products that sell together, with their lift over chance."""
+    return baskets.product_affinity(_tables(spark, folder).order_items)
+
+
+def product_suggestions(spark, folder):
+    """Up to ten products for each person that sell best with what they own."""
+    t = _tables(spark, folder)
+    return baskets.product_suggestions(t.customers, t.shop_orders, t.order_items)
+
+
+def seller_scorecard(spark, folder):
+    """Sales, cancellations and punctuality of each seller."""
+    t = _tables(spark, folder)
+    return sellers.seller_scorecard(t.shop_orders, t.order_items)
+
+
+def customer_master(spark, folder, output_dir: str | None = None):
+    """One clean record per person with their current address, stored."""
+    t = _tables(spark, folder)
+    stored_order = F.struct("_metadata.file_path", "_metadata.row_index")
+    table = persons.customer_master(t.customers.withColumn("position", stored_order), t.shop_orders)
+    return _store(spark, table, "customer_master", output_dir)
+
+
+# -- what persons did next -----------------------------------------------------
+
+
+def risk_rule_backtest(spark, folder):
+    """How many persons of each risk segment bought again, for every past month's end."""
+    t = _tables(spark, folder)
+    return history.risk_rule_backtest(t.customers, t.shop_orders, t.order_items)
+
+
+def late_delivery_effect(spark, folder):
+    """How many persons ordered again, by how their first order arrived."""
+    t = _tables(spark, folder)
+    return history.late_delivery_effect(t.customers, t.shop_orders)
+
+
+def churn_forecast(spark, folder):
+    """The probability that a person stays away, from a model trained on the past."""
+    t = _tables(spark, folder)
+    return history.churn_forecast(t.customers, t.shop_orders, t.order_items)
+
+
 # -- scans and typed loads ---------------------------------------------------
 
 

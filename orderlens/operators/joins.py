@@ -12,10 +12,10 @@ Shuffle plan: customers and orders are exchanged on customer_id, their pairs
 and the per-order line totals on order_id, and results grouped by
 (key, order_id) reuse that partitioning without another exchange. Null keys
 are filtered before any shuffle (Catalyst infers the IS NOT NULL filters of
-an inner join). A customer_id carrying a large share of rows is split by
-adaptive skew-join handling. An order_id that repeats very often is collapsed to
-one counted row before it is joined with its lines, map-side first, so it never
-gathers in one task.
+an inner join). An order_id that repeats very often is collapsed to one counted
+row before any join, map-side first, so it never gathers in one task. Nothing is
+grouped between the two joins, so adaptive skew-join handling can split a
+customer_id that carries a large share of rows.
 """
 
 from pyspark.sql import DataFrame
@@ -39,32 +39,38 @@ def lines_by_order(order_items: DataFrame) -> DataFrame:
     )
 
 
-def customer_order_pairs(customers: DataFrame, shop_orders: DataFrame) -> DataFrame:
-    """customers inner-joined with shop_orders on customer_id, one row per matching pair."""
+def customer_order_pairs(customers: DataFrame, shop_orders: DataFrame, *others: str) -> DataFrame:
+    """customers inner-joined with shop_orders on customer_id, one row per matching pair.
+
+    ``others`` are further columns of the orders to keep.
+    """
     c = customers.select("customer_id", "customer_unique_id", "customer_state")
     o = shop_orders.select(
         "order_id",
         "customer_id",
         "order_status",
         parse_time_text("order_purchase_timestamp").alias("purchase_time"),
+        *others,
     )
     return c.join(o, "customer_id", "inner")
 
 
 def joined_lines(customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
-    """Joined lines pre-aggregated per distinct customer-order pair.
+    """Joined lines pre-aggregated per pair of a customer row and a distinct order.
 
     Columns: customer_id, customer_unique_id, customer_state, order_id,
     order_status, purchase_time, n_lines, price_sum, freight_sum. Summing
     n_lines / price_sum over any grouping equals counting / summing the fully
     joined lines of that grouping.
     """
-    pairs = customer_order_pairs(customers, shop_orders)
-    distinct_pairs = pairs.groupBy(*pairs.columns).agg(F.count(F.lit(1)).alias("copies"))
+    orders = shop_orders.groupBy("order_id", "customer_id", "order_status", "order_purchase_timestamp").agg(
+        F.count(F.lit(1)).alias("copies")
+    )
+    pairs = customer_order_pairs(customers, orders, "copies")
     lines = lines_by_order(order_items)
     times = F.col("copies").cast("decimal(20,0)")
-    return distinct_pairs.join(lines, "order_id", "inner").select(
-        *pairs.columns,
+    return pairs.join(lines, "order_id", "inner").select(
+        *(c for c in pairs.columns if c != "copies"),
         (F.col("n_lines") * F.col("copies")).alias("n_lines"),
         *((F.col(c) * times).cast(lines.schema[c].dataType).alias(c) for c in ("price_sum", "freight_sum")),
     )

@@ -156,12 +156,14 @@ def orphan_order_lines(shop_orders: DataFrame, order_items: DataFrame) -> DataFr
 
 def revenue_by_status(shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """Per order_status among orders joined with their lines: orders, lines, revenue, freight."""
-    o = shop_orders.select("order_id", "order_status")
-    j = o.join(lines_by_order(order_items), "order_id", "inner")
-    per_order = j.groupBy("order_status", "order_id").agg(
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("price_sum").alias("revenue"),
-        F.sum("freight_sum").alias("freight"),
+    orders = shop_orders.groupBy("order_id", "order_status").agg(F.count(F.lit(1)).alias("copies"))
+    times = F.col("copies").cast("decimal(18,0)")
+    per_order = orders.join(lines_by_order(order_items), "order_id", "inner").select(
+        "order_status",
+        "order_id",
+        (F.col("n_lines") * F.col("copies")).alias("n_lines"),
+        (F.col("price_sum") * times).alias("revenue"),
+        (F.col("freight_sum") * times).alias("freight"),
     )
     return per_order.groupBy("order_status").agg(
         F.count("order_id").alias("n_orders"),

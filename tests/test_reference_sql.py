@@ -3,10 +3,26 @@
 import pytest
 
 from orderlens import jobs
-from orderlens.operators import distributions, quality, reports, rfm, segments
+from orderlens.operators import (
+    baskets,
+    distributions,
+    history,
+    persons,
+    quality,
+    reports,
+    rfm,
+    segments,
+    sellers,
+)
 from tests.conftest import duck_for, normalise
 
 CASES = {
+    "product_affinity": (jobs.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
+    "product_suggestions": (jobs.product_suggestions, baskets.PRODUCT_SUGGESTIONS_SQL),
+    "seller_scorecard": (jobs.seller_scorecard, sellers.SELLER_SCORECARD_SQL),
+    "customer_master": (jobs.customer_master, persons.CUSTOMER_MASTER_SQL),
+    "risk_rule_backtest": (jobs.risk_rule_backtest, history.RISK_RULE_BACKTEST_SQL),
+    "late_delivery_effect": (jobs.late_delivery_effect, history.LATE_DELIVERY_EFFECT_SQL),
     "customer_features": (jobs.customer_features_view, rfm.CUSTOMER_FEATURES_SQL),
     "rfm_base": (jobs.rfm_base, rfm.RFM_BASE_SQL),
     "rfm": (jobs.rfm_table, rfm.RFM_SQL),
