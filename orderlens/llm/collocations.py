@@ -33,8 +33,10 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _VALUES = byte_values(b" \t")
 _BREAK = b" . "
 _TO_BREAK = bytes(46 if b in _BREAKS else b for b in range(256))
+_TO_SPACE = bytes(32 if b in _BREAKS else b for b in range(256))
 _BREAK_HASH = next(word_hashes(pa.array([b"."]), _VALUES))[0][0]
 _FILTER_BITS = 1 << 27  # 16 MB
+_ROWS = 4000  # documents whose words are in memory together
 _COLUMNS = ["phrase", "first", "last", "n"]
 
 
@@ -54,13 +56,13 @@ def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
     Words of one piece have adjacent positions, those of different pieces don't.
     """
     for batch in batches:
-        langs = batch.column(0).to_numpy().view(np.uint64)
-        texts = pa.array([_marked(t) for t in batch.column(1).to_pylist()], pa.large_binary())
-        chunks = list(word_hashes(texts, _VALUES))
-        hashes, counts = (np.concatenate(parts) for parts in zip(*chunks)) if chunks else (langs[:0], [])
-        own = np.flatnonzero(hashes != _BREAK_HASH)
-        lang = np.repeat(langs, counts)[own]
-        yield own, _phrase(lang, hashes[own]), lang
+        for at in range(0, batch.num_rows, _ROWS):
+            lang_keys, texts = batch.slice(at, _ROWS).columns
+            marked = pa.array([_marked(t) for t in texts.to_pylist()], pa.large_binary())
+            hashes, counts = (np.concatenate(parts) for parts in zip(*word_hashes(marked, _VALUES)))
+            own = np.flatnonzero(hashes != _BREAK_HASH)
+            langs = np.repeat(lang_keys.to_numpy().view(np.uint64), counts)[own]
+            yield own, _phrase(langs, hashes[own]), langs
 
 
 def _neighbours(positions: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,19 +123,22 @@ def _spellings(texts: DataFrame, frequent: Frequent) -> DataFrame:
     sent = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[int] = set()
+        known: set[tuple[int, bytes]] = set()
         for batch in batches:
+            words: dict[int, set[bytes]] = {}
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = list(set(_marked(text).split()) - {b"."})
-                if not words:
+                words.setdefault(lang, set()).update(text.translate(_TO_SPACE).split())
+            for lang, own in words.items():
+                new = [word for word in own if (lang, word) not in known]
+                if not new:
                     continue
-                hashes = np.concatenate([h for h, _ in word_hashes(pa.array(words, pa.binary()), _VALUES)])
-                phrases = _phrase(np.full(len(words), lang, np.int64).view(np.uint64), hashes)
-                new = [k for k in np.flatnonzero(sent.value.may_hold(phrases)) if int(phrases[k]) not in known]
-                known.update(int(phrases[k]) for k in new)
-                if new:
-                    spelled = pa.array([words[k] for k in new], pa.binary())
-                    yield pa.RecordBatch.from_arrays([pa.array(phrases[new].view(np.int64)), spelled], names=["phrase", "word"])
+                hashes = np.concatenate([h for h, _ in word_hashes(pa.array(new, pa.binary()), _VALUES)])
+                phrases = _phrase(np.full(len(new), lang, np.int64).view(np.uint64), hashes)
+                held = np.flatnonzero(sent.value.may_hold(phrases))
+                spelled = [new[k] for k in held]
+                known.update((lang, word) for word in spelled)
+                rows = [pa.array(phrases[held].view(np.int64)), pa.array(spelled, pa.binary())]
+                yield pa.RecordBatch.from_arrays(rows, names=["phrase", "word"])
 
     found = texts.mapInArrow(spell, "phrase long, word binary")
     return found.groupBy("phrase").agg(F.min("word").cast("string").alias("word"))
