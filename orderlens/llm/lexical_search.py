@@ -24,11 +24,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.shingles import plain_words
+from orderlens.llm.shingles import PUNCTUATION, byte_values, plain_words, word_hashes
 from orderlens.paths import materialize
 
 TOP = 10
 _BLOCK_BYTES = 1 << 20  # text of the queries searched together
+_VALUES = byte_values(PUNCTUATION)
 _LEAF = 32
 _TREE = 4096  # documents of a tree
 
@@ -139,19 +140,32 @@ class BallTree:
 
 def _query_terms(documents: DataFrame, terms: dict[bytes, int]) -> DataFrame:
     """Per row: doc_id, n_terms of the whole text, and the numbers and counts of those in ``terms``."""
-    sent = documents.sparkSession.sparkContext.broadcast(terms)
+    hashes = [h for h, _ in word_hashes(pa.array(list(terms), pa.binary()), _VALUES)]
+    hashes = np.concatenate([np.zeros(0, np.uint64), *hashes])
+    order = np.argsort(hashes)
+    sent = documents.sparkSession.sparkContext.broadcast((hashes[order], order))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, numbers = sent.value
         for batch in batches:
-            lengths, found, counts = [], [], []
-            for text in batch.column(1):
-                words = plain_words(text.as_py())
-                own = Counter(filter(None.__ne__, map(sent.value.get, words)))
-                lengths.append(len(words))
-                found.append(list(own))
-                counts.append(list(own.values()))
-            columns = [batch.column(0), pa.array(lengths, pa.int64())]
-            columns += [pa.array(c, pa.list_(pa.int32())) for c in (found, counts)]
+            lengths, found, counts, ends = [], [], [], [np.zeros(1, np.int64)]
+            for words, n_words in word_hashes(batch.column(1), _VALUES):
+                rows = np.repeat(np.arange(len(n_words)), n_words)
+                slot = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
+                held = known[slot] == words if len(known) else np.zeros(len(words), bool)
+                # one number for each row and term, so that equal ones come together
+                both = np.sort(rows[held] * len(numbers) + numbers[slot[held]])
+                begins = np.flatnonzero(np.diff(both, prepend=-1))
+                row, term = np.divmod(both[begins], max(len(numbers), 1))
+                lengths.append(n_words)
+                found.append(term)
+                counts.append(np.diff(np.append(begins, len(both))))
+                ends.append(ends[-1][-1] + np.searchsorted(row, np.arange(len(n_words)), "right"))
+            if not lengths:
+                continue
+            ends = pa.array(np.concatenate(ends), pa.int32())
+            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(c), pa.int32())) for c in (found, counts)]
+            columns = [batch.column(0), pa.array(np.concatenate(lengths), pa.int64()), *lists]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_terms", "terms", "counts"])
 
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
