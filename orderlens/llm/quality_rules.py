@@ -155,8 +155,6 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("kept") & ~failed).alias("kept"),
         *(
             q[c].alias(c)
-            for c in (
-                "mean_word_length", "symbols_per_word", "stop_word_share", "duplicate_line_share",
-            )
+            for c in ("mean_word_length", "symbols_per_word", "stop_word_share", "duplicate_line_share")
         ),
-    )
+    )

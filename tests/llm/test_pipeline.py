@@ -27,3 +27,17 @@ def test_one_row_of_each_class_stays_whatever_its_id(spark, words):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
     expected = [(1, a), (2, b), (None, c), (None, d), (None, None)]
     assert sorted(map(str, map(tuple, kept))) == sorted(map(str, expected))
+
+
+def test_stages_keep_columns_of_any_name_and_odd_rows(spark, words):
+    """Columns named like those that a stage makes keep their values; empty tables pass through."""
+    good = words(200, 2) + " the of and to"
+    names = "doc_id long, text string, quality string, kept int, row_key string, class_id int"
+    rows = [(1, good, "q", 5, "r", 7), (2, good, "q", 6, "s", 8), (3, None, None, None, None, None), (4, words(20_000, 3) + " the of and to", "", 0, "", 0)]
+    docs = spark.createDataFrame(rows, names)
+    judged = corpus_pipeline.keep_good_quality(spark, docs, "")
+    assert judged.columns == docs.columns and {tuple(r) for r in judged.collect()} == {rows[0], rows[1], rows[3]}
+    single = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert single.columns == docs.columns and {tuple(r) for r in single.collect()} == {rows[0], rows[2], rows[3]}
+    for stage in (corpus_pipeline.keep_good_quality, corpus_pipeline.keep_one_of_near_duplicates):
+        assert stage(spark, docs.limit(0), "").collect() == []

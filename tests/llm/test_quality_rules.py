@@ -23,7 +23,7 @@ def test_measures_equal_brute_force(documents, words):
     texts = [
         None, "", "\n\n \t", "a b", "a b c", "a b c a b c", "x x x x x x", "a a a b a a a", "# * $\n# * $\r\n|<>&%",
         "é 😀 ü\n é 😀 ü", "end.\n\nend.\n end.", words(30_000, 4), (words(9, 1) + "\n") * 500, "nb\u00a0space",
-    ]
+    ]
     for row in judge(documents(*texts)).collect():
         assert {k: row.quality[k] for k in expected(None)} == expected(texts[row.doc_id]), row.doc_id
 

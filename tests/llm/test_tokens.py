@@ -18,7 +18,7 @@ ODD_TEXTS = [
     None, "", " ", "\n\n", "a  b\n\n c\t d", "it's we'll 'S", "<|endoftext|> x", "x\r\ny \u00a0 z", "é ü\u0301 😀 中文 字",
     "12 345a b67", "end ", " start", "a\n b\n\nc", "...!? --", "\x00\x01 \x0b\x0c", "word" * 5000, "\u2028a \u3000b",
     "a\t \tb", " \tc d", "x \u00a0 \u00a0y", "a  ", "b\n\n", "\nc\t\nd", "e \u2003f\n\u0085g", " 's 'll\n're", "\x1c \x1fh\x7f i",
-]
+]
 
 
 @pytest.fixture(scope="module")

@@ -24,7 +24,7 @@ def test_round_trip_with_records_inside_payloads(spark):
     payloads = [
         "<p>a</p>", "<p>a</p>", "", None, inner, f"x{inner}{inner}", "WARC/1.1\r\n", "é\r\n\r\n😀\n", "\r\n", "\n\r",
         "y" * 200_000, "<p>a</p>", "\x00\x01", "WARC/1.1", "Content-Length: 5\r\n\r\nWARC/1.1\r\nContent-Length: x",
-    ]
+    ]
     pages = [(i, f"http://a.b/{i} c\r\nX: y" if i % 3 else None, html) for i, html in enumerate(payloads)]
     table = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(2)
     for least in (0, 5):
