@@ -17,7 +17,9 @@ from orderlens.paths import materialize
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return quality_rules.judge(docs).where("kept").select(docs.columns)
+    # the rows travel whole, so that no column of theirs clashes with those of the verdict
+    rows = docs.select("text", F.struct("*").alias("row"))
+    return quality_rules.judge(rows).where("kept").select("row.*")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,14 +27,15 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
     Rows are told apart by a key of their own, because a doc_id can be missing or repeated.
     """
-    keyed = materialize(docs.withColumn("row_key", F.monotonically_increasing_id()), "keyed-documents")
-    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "text"))
-    placed = keyed.select("row_key", "doc_id").join(classes.withColumnRenamed("doc_id", "row_key"), "row_key")
+    keyed = docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct("*").alias("row"))
+    keyed = materialize(keyed, "keyed-documents")
+    classes = near_duplicates.near_duplicate_classes(keyed.select(F.col("row_key").alias("doc_id"), "row.text"))
+    placed = keyed.select("row_key", "row.doc_id").join(classes.withColumnRenamed("doc_id", "row_key"), "row_key")
     placed = materialize(placed, "row-classes")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
     kept = placed.groupBy("class_id").agg(first.alias("first")).select("first.row_key")
     copies = placed.join(kept, "row_key", "left_anti").select("row_key")
-    return keyed.join(copies, "row_key", "left_anti").select(docs.columns)
+    return keyed.join(copies, "row_key", "left_anti").select("row.*")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from orderlens import jobs
 from orderlens.functions.times import parse_time_text
 from orderlens.operators import distributions, joins, reports, rfm, segments
 from orderlens.sources.files import RawTables, read_raw_tables
