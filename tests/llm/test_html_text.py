@@ -1,3 +1,5 @@
+import time
+
 import pytest
 
 from orderlens.llm.html_text import extract, main_text
@@ -27,6 +29,39 @@ def test_main_text(html, text):
     assert main_text(html) == text
 
 
+MENU = "<div class=top><a href=/>Home</a> <a href=/a>About us</a></div>"
+
+
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        # names that tell how a page is laid out
+        (f"<div class='has-sidebar'><h1>T</h1><p>{LONG}</div>", f"T\n{LONG}"),
+        (f"<article class='post comments-open'><p>{LONG}</p><p>End.</p></article>", f"{LONG}\nEnd."),
+        # the article stands in a box with a doubtful name, or in a form around the whole page
+        (f"<div id=widget><article><p>{LONG}</article></div><div class=comments><p>Nice!</div>", LONG),
+        (f"<form><div><h1>T</h1><p>{LONG}</div></form>", f"T\n{LONG}"),
+        # reader comments stay out even if they are longer than the article
+        (f"<article><p>{LONG}</article><div class=comments>{f'<p>{LONG}' * 9}</div>", LONG),
+        (f"<div><h1>T</h1><p>{LONG}</div><div class=comments>{f'<p>{LONG}' * 9}</div>", f"T\n{LONG}"),
+        # without an article element the clusters of rich lines choose the boxes
+        (f"{MENU}<div><h1>Title</h1><p>{LONG}<p>{LONG}<p>Short.</div><ul><li><a>x</a><li><a>y</a></ul>",
+         f"Title\n{LONG}\n{LONG}\nShort."),
+        # sections and comments that browsers skip
+        (f"<p>{LONG}<![if x]> a<![x y]> b<![CDATA[c]]> d<!-- > e --!> f", f"{LONG} a b d f"),
+    ],
+)
+def test_main_text_of_odd_pages(html, text):
+    assert main_text(html) == text
+
+
+@pytest.mark.parametrize("piece", ["<i>", "<i><p>", "<div>", "<b></p>", "<![x", "<!--", "<li><i>"])
+def test_time_grows_with_the_length_of_a_page(piece):
+    start = time.process_time()
+    main_text(piece * 100_000 + LONG)
+    assert time.process_time() - start < 20
+
+
 def test_odd_rows(spark):
     rows = [(1, None, None, "x"), (1, "u", "<p>a</p>" * 50_000, "x"), (None, "u", "<p>\u00a0</p>", "x")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
