@@ -46,7 +46,9 @@ class TextEncoder:
 
     def __init__(self, path: str, max_known: int = 500_000) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        # white space before one of them is a stretch of its own
+        self._gaps_kept = re.compile("|".join(rf"(?<=[ \n]){re.escape(t)}" for t in special or ["(?!)"]).encode())
         self._max = max_known
         self._known: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab()
@@ -56,7 +58,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.StringArray) -> list[bytes]:
         """The ids of each text, four bytes an id; none for null."""
-        words, bounds = _words(texts.fill_null(""))
+        words, bounds = _words(texts.fill_null(""), self._gaps_kept)
         found = words.dictionary_encode()
         letters, ends = bytes_of(found.dictionary)
         letters, ends = letters.tobytes(), ends.tolist()
@@ -89,15 +91,17 @@ class TextEncoder:
         return [np.array(e.ids, "<u4") for e in encoded]
 
 
-def _words(texts: pa.StringArray) -> tuple[pa.BinaryArray, np.ndarray]:
+def _words(texts: pa.StringArray, gaps_kept: re.Pattern[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
     """All texts cut at places where a stretch of the vocabulary always begins.
 
-    Also returns the bounds of each text in the list of words.
+    A text is not cut at the white space before a match of ``gaps_kept``. Also returns the bounds
+    of each text in the list of words.
     """
     data, bounds = bytes_of(texts)
     begins = np.zeros(len(data), bool)
     begins[:-1] = _IS_GAP[data[:-1]] & _IS_VISIBLE[data[1:]]
     begins[1:] |= _IS_LETTER[data[:-1]] & _IS_STOP[data[1:]]
+    begins[[found.start() - 1 for found in gaps_kept.finditer(data)]] = False
     filled = np.diff(bounds) > 0
     begins[bounds[1:][filled] - 1] = False  # what follows belongs to another text
     begins[bounds[:-1][filled]] = True

@@ -15,7 +15,7 @@ from orderlens.llm.tokens import TextEncoder, vocabulary_path
 from orderlens.paths import fresh_output_dir
 
 ODD_TEXTS = [
-    None, "", " ", "\n\n", "a  b\n\n c\t d", "it's we'll 'S", "<|endoftext|> x", "x\r\ny \u00a0 z", "é ü\u0301 😀 中文 字",
+    None, "", " ", "\n\n", "a  b\n\n c\t d", "it's we'll 'S", "<|endoftext|> x", "a  <|endoftext|>\n\n<|endoftext|>b <|endoftext|>, c", "x\r\ny \u00a0 z", "é ü\u0301 😀 中文 字",
     "12 345a b67", "end ", " start", "a\n b\n\nc", "...!? --", "\x00\x01 \x0b\x0c", "word" * 5000, "\u2028a \u3000b",
     "a\t \tb", " \tc d", "x \u00a0 \u00a0y", "a  ", "b\n\n", "\nc\t\nd", "e \u2003f\n\u0085g", " 's 'll\n're", "\x1c \x1fh\x7f i",
 ]
@@ -24,7 +24,6 @@ ODD_TEXTS = [
 @pytest.fixture(scope="module")
 def reference():
     tokenizer = Tokenizer.from_file(vocabulary_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
