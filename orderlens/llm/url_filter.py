@@ -1,7 +1,7 @@
 """Allow or block URLs by host and path rules, and by a classifier where no rule fits.
 
 URLs that a rule decides are the labelled examples. Gradient-boosted trees learn from
-lexical features of a bounded sample of them and judge the rest. The share of blocked
+lexical features of a bounded sample of the distinct ones and judge the rest. The share of blocked
 URLs of each domain, one of the features, is taken from all examples. Features are built-in
 SQL functions and the trees are Spark MLlib's, so no Python runs on the executors.
 """
@@ -9,6 +9,7 @@ SQL functions and the trees are Spark MLlib's, so no Python runs on the executor
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -113,24 +114,40 @@ def _blocked_shares(labelled: DataFrame, suffix: str, labels: int, prior: float)
     return materialize(shares, f"{suffix}-shares")
 
 
+def training_sample(labelled: DataFrame, most: int = TRAINING_ROWS) -> DataFrame:
+    """At most ``most`` distinct URLs of ``labelled`` (url, host, path, label), half for each label.
+
+    A hash of the url chooses them, so a URL counts once however often it is repeated. ``weight`` makes
+    up for a label of which a smaller share was taken.
+    """
+    spread = 1 << 30
+    hashed = labelled.withColumn("spot", F.pmod(F.xxhash64("url"), F.lit(spread)))
+    taken = []
+    for label, n in hashed.groupBy("label").agg(F.count_distinct(F.xxhash64("url"))).collect():
+        limit = max(most // 2, 1)
+        # twice the wanted share of all hashes, so that enough are there for the exact limit
+        near = hashed.where((F.col("label") == label) & (F.col("spot") <= spread * min(1.0, 2 * limit / n)))
+        some = near.select("url", "host", "path", "label", "spot").distinct().orderBy("spot").limit(limit)
+        taken.append(some.withColumn("weight", F.lit(max(1.0, n / limit))).drop("spot"))
+    return reduce(DataFrame.unionByName, taken, labelled.select("url", "host", "path", "label").limit(0).withColumn("weight", F.lit(1.0)))
+
+
 def judge(urls: DataFrame, rules: tuple[UrlRule, ...] = RULES, training_rows: int = TRAINING_ROWS) -> DataFrame:
     """Every row of ``urls`` (page_id, url) with host, path, rule, verdict and blocked_score.
 
     ``rule`` is null where the classifier decided, and blocked_score its probability
-    of a block. A null url has an empty host and path. About ``training_rows`` examples,
-    chosen by a hash of the url, train the classifier. If the rules label no URL,
-    or all alike, there is nothing to tell apart: the rest gets that label, or allow.
+    of a block. A null url has an empty host and path; repeated rows get equal verdicts. At most
+    ``training_rows`` examples train the classifier (see ``training_sample``). If the rules label
+    no URL, or all alike, there is nothing to tell apart: the rest gets that label, or allow.
     """
     parts = with_parts(urls.select("page_id", "url"))
     ruled = parts.withColumn("ruled", rule_of(F.col("host"), F.col("path"), rules))
     labelled = ruled.where("ruled is not null").withColumn("label", (~F.col("ruled.allow")).cast("double"))
-    n_labelled, prior = labelled.agg(F.count("*"), F.avg("label")).first()
-    wanted = F.pmod(F.xxhash64("url"), F.lit(max(n_labelled, 1))) < training_rows
-    examples = labelled.where(wanted).select("url", "host", "path", "label")
-    examples = materialize(with_features(examples), "url-examples")
-    if examples.agg(F.avg("label")).first()[0] in (None, 0.0, 1.0):
+    prior = labelled.agg(F.avg("label")).first()[0]
+    if prior in (None, 0.0, 1.0):
         judged = ruled.withColumn("blocked_score", F.lit(prior or 0.0))
     else:
+        examples = materialize(with_features(training_sample(labelled, training_rows)), "url-examples")
         suffixes = {s: _blocked_shares(labelled, s, n, prior) for s, n in (("top_level", 1), ("domain", 2))}
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
 
@@ -139,8 +156,8 @@ def judge(urls: DataFrame, rules: tuple[UrlRule, ...] = RULES, training_rows: in
                 rows = rows.join(shares, suffix, "left").fillna(prior, [f"{suffix}_blocked"])
             return assembler.transform(rows)
 
-        training = materialize(vectors(examples).select("features", "label"), "url-vectors")
-        trees = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.2, seed=SEED).fit(training)
+        training = materialize(vectors(examples).select("features", "label", "weight"), "url-vectors")
+        trees = GBTClassifier(weightCol="weight", maxIter=15, maxDepth=4, stepSize=0.2, seed=SEED).fit(training)
         judged = trees.transform(vectors(with_features(ruled))).withColumn(
             "blocked_score", F.element_at(vector_to_array("probability"), 2)
         )

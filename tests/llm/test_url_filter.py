@@ -1,4 +1,6 @@
-from orderlens.llm.url_filter import UrlRule, judge
+import pytest
+
+from orderlens.llm.url_filter import UrlRule, judge, training_sample, with_parts
 
 
 def test_rules_parts_and_verdicts(spark):
@@ -48,3 +50,17 @@ def test_domains_outside_the_training_sample_keep_their_share(spark):
     pages = spark.createDataFrame(list(enumerate([f"http://{h}/cc/1" for h in hosts] + labelled)), "page_id long, url string")
     judged = {r.page_id: r.verdict for r in judge(pages, rules, 400).where("rule is null").collect()}
     assert sum(judged[i] == ("block" if i % 2 else "allow") for i in range(600)) >= 590
+
+
+def test_frequent_urls_and_rare_labels_keep_the_trees(spark):
+    """One URL makes up most rows, and only one in 200 of the others is blocked."""
+    rows = ["http://hot.com/same"] * 3000 + [f"http://s{i}.com/{i}" for i in range(1000)]
+    rows += [f"http://n{i}.net/es/?a={i}&b={i}&c={i}" for i in range(5)]
+    new = ["http://new.org/es/?a=1&b=2&c=3", "http://new.org/12"]
+    pages = spark.createDataFrame(list(enumerate(rows + new)), "page_id long, url string")
+    for most in (100, 50_000):
+        judged = {r.page_id: r for r in judge(pages, training_rows=most).where("rule is null").collect()}
+        assert [judged[len(rows) + k].verdict for k in (0, 1)] == ["block", "allow"]
+    labelled = with_parts(pages.where("page_id < 4005")).selectExpr("*", "double(url like '%.net/%') label")
+    sample = [(r.label, r.weight) for r in training_sample(labelled, 100).collect()]
+    assert sorted(sample) == [(0.0, pytest.approx(1001 / 50))] * 50 + [(1.0, 1.0)] * 5
