@@ -1,22 +1,22 @@
-"""Prediction by partial matching over the bytes of words.
-
-A text is coded unit by unit. A unit is a word with the white-space byte after it, a
-lone white-space byte, or the end of the text, with or without a word before it. Each
-byte is predicted from the bytes before it in its unit, at most ``ORDER`` of them, of
-which the unit's start counts as one. A context that has not seen the byte escapes to
-the next shorter one, with the probability that method C gives to something new, and
-leaves out the symbols that it has itself (symbol exclusion).
+"""Prediction by partial matching over the bytes of whole texts.
+
+Each byte is predicted from the ``ORDER`` bytes before it, across words and lines; the
+start of a text fills up what is missing. A context that has not seen the byte escapes to the
+next shorter one, with the probability that method C gives to something new, and leaves out
+the symbols that it has itself (symbol exclusion). A context with its next byte is a gram, held as
+one number with the next byte last.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
 ORDER = 5
 START, END = 0xFE, 0xFF  # neither occurs in UTF-8
+SLICE = 1 << 22  # bytes worked on at a time
 
 _ENDS_UNIT = np.zeros(256, bool)
 _ENDS_UNIT[[0x20, *range(0x09, 0x0E), END]] = True
@@ -32,7 +32,11 @@ def bytes_of(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def units_of(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
-    """The units of all texts, and the number of units of each; each text ends with the byte ``END``."""
+    """The units of all texts, and the number of units of each; each text ends with the byte ``END``.
+
+    A unit is a word with the white-space byte after it, a lone white-space byte, or the end of
+    the text, with or without a word before it.
+    """
     data, bounds = bytes_of(texts)
     ends = np.flatnonzero(_ENDS_UNIT[data]) + 1
     offsets = np.concatenate([[0], ends]).astype(np.int32)
@@ -42,130 +46,89 @@ def units_of(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
     return units, np.diff(np.searchsorted(ends, bounds, "right"))
 
 
-def _places(bounds: np.ndarray) -> np.ndarray:
-    """The place of each byte in its unit."""
-    return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
-
-
-def _grams(data: np.ndarray, place: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
-    """The bytes at some places and the ``order`` symbols before each of them, as keys."""
-    if not order:
-        return data[at].astype(np.uint64)
-    keys = np.where(place[at] >= order, data[at - order], START).astype(np.uint64)
-    for back in range(order - 1, -1, -1):
-        keys = (keys << np.uint64(8)) | data[at - back]
-    return keys
-
-
-def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of the counts of each."""
-    if not len(keys):
-        return keys, counts
-    order = np.argsort(keys)
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-    return keys[first], np.add.reduceat(counts, first)
-
-
-def count_grams(units: pa.BinaryArray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order, key and count of every context with its next byte, for units that occur ``counts`` times."""
-    data, bounds = bytes_of(units)
-    place, counts = _places(bounds), counts.astype(np.int64)
-    each = np.repeat(counts, np.diff(bounds))
-    at = np.flatnonzero(place >= ORDER - 1)
-    levels = [_sums(_grams(data, place, at, ORDER), each[at])]
-    for order in range(ORDER - 1, -1, -1):
-        # longer contexts without their first symbol, and those that just reach the start
-        keys, totals = levels[-1]
-        at = np.flatnonzero(place == order - 1)
-        keys = np.concatenate([keys & np.uint64((1 << 8 * (order + 1)) - 1), _grams(data, place, at, order)])
-        levels.append(_sums(keys, np.concatenate([totals, each[at]])))
-    # the start is a context, too
-    levels.append((np.array([START], np.uint64), np.array([counts.sum()])))
-    orders = np.repeat(np.array([*range(ORDER, -1, -1), 0], np.int32), [len(k) for k, _ in levels])
-    return orders, *(np.concatenate(column) for column in zip(*levels))
-
-
-@dataclass
-class _Level:
-    """Contexts of one length: next bytes with log10 probabilities, and log10 escape weights."""
-
-    keys: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_escape: np.ndarray
-    key_bytes: int
-
-
-class ByteModel:
-    """A trie of byte contexts, held as sorted arrays for each length."""
-
-    def __init__(self, orders: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Built from gram counts in which each gram's shorter forms are counted at least as often."""
-        self.levels: list[_Level] = []
-        shorter_keys, shorter_counts = None, None
-        for order in range(ORDER + 1):
-            here = np.flatnonzero(orders == order)
-            here = here[np.argsort(keys[here], kind="stable")]
-            level_keys, level_counts = keys[here], counts[here].astype(np.float64)
-            if order == 0:
-                real = level_keys != START
-                total_all = level_counts[real].sum()
-                self.levels.append(self._level(level_keys[real], level_counts[real], total_all, None))
-            else:
-                contexts = np.unique(level_keys >> np.uint64(8))
-                # a context was followed by a byte each time it occurred
-                totals = shorter_counts[np.searchsorted(shorter_keys, contexts)]
-                self.levels.append(self._level(level_keys, level_counts, totals, self.levels[-1]))
-            shorter_keys, shorter_counts = level_keys, level_counts
-
-    @staticmethod
-    def _level(keys: np.ndarray, counts: np.ndarray, totals, shorter: _Level | None) -> _Level:
-        contexts, which, distinct = np.unique(keys >> np.uint64(8), return_inverse=True, return_counts=True)
-        totals = np.broadcast_to(np.asarray(totals, np.float64), len(contexts))
-        p = counts / (totals + distinct)[which]
-        if shorter is None:
-            below = np.full(len(keys), 1 / 256)
-        else:
-            suffixes = keys & np.uint64((1 << 8 * shorter.key_bytes) - 1)
-            below = 10.0 ** shorter.log_p[np.searchsorted(shorter.keys, suffixes)]
-        seen = np.bincount(which, p, len(contexts))
-        excluded = np.bincount(which, below, len(contexts))
-        log_escape = np.log10((1 - seen) / (1 - excluded))
-        return _Level(keys, np.log10(p), contexts, log_escape, shorter.key_bytes + 1 if shorter else 1)
-
-    def score(self, units: pa.BinaryArray, chunk: int = 1 << 21) -> np.ndarray:
-        """log10 probability of each unit; ``chunk`` bytes or one longer unit are worked on at a time."""
-        data, bounds = bytes_of(units)
-        result, first = np.zeros(len(units)), 0
-        while first < len(units):
-            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + chunk, "right")) - 1)
-            part = bounds[first : last + 1]
-            scores = self._score(data[part[0] : part[-1]], _places(part - part[0]))
-            result[first:last] = np.add.reduceat(scores, part[:-1] - part[0])
-            first = last
-        return result
-
-    def _score(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
-        result, waiting = np.zeros(len(data)), np.arange(len(data))
-        for order in range(ORDER, -1, -1):
-            level = self.levels[order]
-            reach = place[waiting] >= order - 1
-            at = waiting[reach]
-            keys = _grams(data, place, at, order)
-            slot, known = _find(level.keys, keys)
-            result[at[known]] += level.log_p[slot[known]]
-            at, contexts = at[~known], keys[~known] >> np.uint64(8)
-            slot, known = _find(level.contexts, contexts)
-            result[at[known]] += level.log_escape[slot[known]]
-            waiting = np.concatenate([waiting[~reach], at])
-        result[waiting] -= np.log10(256)
-        return result
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key would stand in a sorted table, and whether it does."""
-    if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
-    slot = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return slot, table[slot] == keys
+def grams_of(data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The gram of every byte of some texts, in slices with the place of each slice's first byte."""
+    padded = np.concatenate([np.full(ORDER, START, np.uint8), data])
+    starts, ends = bounds[:-1], bounds[1:]
+    for low in range(0, len(data), SLICE):
+        high = min(low + SLICE, len(data))
+        grams = np.zeros(high - low, np.uint64)
+        for k in range(ORDER + 1):
+            grams <<= np.uint64(8)
+            grams |= padded[low + k : high + k]
+        for k in range(ORDER):
+            # the byte at place k of a text has k bytes before it
+            at = starts + k
+            at = at[(at >= low) & (at < np.minimum(ends, high))] - low
+            own = np.uint64((1 << 8 * (k + 1)) - 1)
+            start = np.uint64(int.from_bytes([START] * (ORDER - k)) << 8 * (k + 1))
+            grams[at] = grams[at] & own | start
+        yield low, grams
+
+
+def sums(grams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct grams in order, and how often each occurs, or the sum of its counts."""
+    if counts is None:
+        return np.unique(grams, return_counts=True)
+    distinct, which = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(which, counts, len(distinct)).astype(np.int64)
+
+
+def probabilities(
+    grams: np.ndarray,
+    counts: np.ndarray,
+    order: int = ORDER,
+    known_order: int = -1,
+    known: Callable[[np.ndarray], np.ndarray] = lambda grams: np.full(len(grams), 1 / 256),
+) -> np.ndarray:
+    """The probability of each gram's last byte after the ``order`` bytes before it.
+
+    ``grams`` are distinct and complete for each of their contexts; those only to be
+    predicted have count 0. ``known`` gives the probabilities of grams of ``known_order``.
+    """
+    if order == known_order:
+        return known(grams)
+    shorter, back = np.unique(grams & np.uint64((1 << 8 * order) - 1), return_inverse=True)
+    shorter_counts = np.bincount(back, counts, len(shorter))
+    below = probabilities(shorter, shorter_counts, order - 1, known_order, known)[back]
+    contexts, which = np.unique(grams >> np.uint64(8), return_inverse=True)
+    seen = counts > 0
+    total = np.bincount(which, counts, len(contexts))
+    distinct = np.bincount(which, seen, len(contexts))
+    excluded = np.bincount(which, below * seen, len(contexts))
+    is_known = total > 0
+    escape = np.where(is_known, distinct / np.where(is_known, (total + distinct) * (1 - excluded), 1), 1.0)
+    return np.where(seen, counts / np.maximum(total + distinct, 1)[which], escape[which] * below)
+
+
+class GramTable:
+    """Values of distinct grams, found by a hash of the gram."""
+
+    def __init__(self, grams: np.ndarray, values: np.ndarray) -> None:
+        order = np.argsort(grams)
+        self._grams, self._values = grams[order], values[order]
+        self._shift = np.uint64(64 - max(len(grams), 2).bit_length() - 1)
+        self._slots = np.zeros(1 << (64 - int(self._shift)), np.int32)
+        self._slots[self._hash(self._grams)] = np.arange(len(grams))
+
+    def _hash(self, grams: np.ndarray) -> np.ndarray:
+        return (grams * np.uint64(0x9E3779B97F4A7C15)) >> self._shift
+
+    def __getitem__(self, grams: np.ndarray) -> np.ndarray:
+        """The value of each gram; all of them must be in the table."""
+        place = self._slots[self._hash(grams)]
+        other = np.flatnonzero(self._grams[place] != grams)  # another gram holds the slot
+        place[other] = np.searchsorted(self._grams, grams[other])
+        return self._values[place]
+
+
+def text_scores(texts: pa.BinaryArray, log_p: GramTable) -> np.ndarray:
+    """The sum of ``log_p`` over the grams of each text; each text ends with the byte ``END``."""
+    data, bounds = bytes_of(texts)
+    result = np.zeros(len(texts))
+    for low, grams in grams_of(data, bounds):
+        first = np.searchsorted(bounds, low, "right") - 1
+        last = np.searchsorted(bounds, low + len(grams), "left")
+        starts = np.maximum(bounds[first:last], low) - low
+        result[first:last] += np.add.reduceat(log_p[grams], starts)
+    return result

@@ -1,19 +1,43 @@
 import math
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from orderlens.llm.byte_model import ByteModel, count_grams, units_of
+from orderlens.llm import byte_model
+from orderlens.llm.byte_model import END, ORDER, START, probabilities, units_of
 from orderlens.llm.lm_scoring import score
 
 
-def model_of(text):
-    units, _ = units_of(pa.array([text + b"\xff"]))
-    return ByteModel(*count_grams(units, np.ones(len(units))))
+def plain_model(texts):
+    """Next-byte probabilities by counting, without arrays: contexts of each length with what followed."""
+    seen = defaultdict(Counter)
+    for text in texts:
+        padded = bytes([START] * ORDER) + text + bytes([END])
+        for i in range(ORDER, len(padded)):
+            for k in range(ORDER + 1):
+                seen[padded[i - k : i]][padded[i]] += 1
+
+    @cache
+    def p(context, byte):
+        followers = seen.get(context)
+        below = partial(p, context[1:]) if context else lambda _: 1 / 256
+        if not followers:
+            return below(byte)
+        total = followers.total() + len(followers)
+        if byte in followers:
+            return followers[byte] / total
+        return len(followers) / total / (1 - sum(map(below, followers))) * below(byte)
+
+    def score(text):
+        padded = bytes([START] * ORDER) + text + bytes([END])
+        return sum(math.log10(p(padded[i - ORDER : i], padded[i])) for i in range(ORDER, len(padded)))
+
+    return p, score
 
 
 def test_units_give_the_text_back():
@@ -24,25 +48,38 @@ def test_units_give_the_text_back():
 
 
 def test_next_byte_probabilities_sum_to_one():
-    model = model_of(b"the then thee that tea to a at ate " * 3)
-    for context in (b"", b"t", b"th", b"thethe", b"zq", b"ea"):
-        before = model.score(pa.array([context]))[0] if context else 0.0
-        after = model.score(pa.array([context + bytes([b]) for b in range(256)]))
-        assert (10 ** (after - before)).sum() == pytest.approx(1)
+    p, _ = plain_model([b"the then thee that tea to a at ate " * 3])
+    for context in (b"the t", b" thet", b"zzzzz", b"at at"):
+        grams = {int.from_bytes(context + bytes([b])): 0 for b in range(256)}
+        assert sum(p(context, b) for b in range(256)) == pytest.approx(1)
+        assert probabilities(np.array(list(grams), np.uint64), np.zeros(256)).sum() == pytest.approx(1)
 
 
 def test_probability_by_hand():
-    # seen: "ab ", "ab ", "ac" and the end; method C with exclusion, contexts of one symbol and more
-    model = model_of(b"ab ab ac")
-    # after the start and a: b twice, c once, two distinct: 2/5; then a space: 2 of 2 with one distinct: 2/3
-    expected = (3 / 4) * (2 / 5) * (2 / 3)
-    assert 10 ** model.score(pa.array([b"ab "]))[0] == pytest.approx(expected)
+    # seen after "a": b twice and c once, so two distinct; method C gives 2/5, 1/5 and 2/5 for the rest
+    grams = np.array([int.from_bytes(b"a" + x) for x in (b"b", b"c", b"d")], np.uint64)
+    p = probabilities(grams, np.array([2, 1, 0]), order=1)
+    # without contexts, too, b and c leave 2/5, of which 254 bytes have equal shares
+    assert p == pytest.approx([2 / 5, 1 / 5, 2 / 5 / 254])
+
+
+def test_scores_equal_a_plain_model(documents, words, monkeypatch):
+    """Also with texts over several slices, blocks and groups of grams."""
+    monkeypatch.setattr(byte_model, "SLICE", 7)
+    texts = [words(30, s % 25, "abcé") for s in range(60)] + [None, "", "a", words(500, 3, "abd")]
+    learned = [(t or "").encode() for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 10]
+    _, plain = plain_model(learned)
+    rows = score(documents(*texts).repartition(3)).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert row.score == pytest.approx(plain((texts[row.doc_id] or "").encode()))
 
 
-def test_chunks_do_not_change_scores():
-    model = model_of(b"some text with several words in it")
-    units = pa.array([b"some ", b"w" * 50, b"\xff", b"it\n"])
-    assert model.score(units, chunk=7) == pytest.approx(model.score(units))
+def test_order_of_words_counts(documents, words):
+    text = words(100, 1)
+    docs = [text] * 20 + [" ".join(reversed(text.split()))]
+    rows = {r.doc_id: r.score for r in score(documents(*docs)).collect()}
+    assert rows[0] == rows[1] != pytest.approx(rows[20])
 
 
 @pytest.mark.parametrize("most_items", [50, 1 << 19])
