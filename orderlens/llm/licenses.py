@@ -20,7 +20,9 @@ from orderlens.llm.columns import let, lower_ascii, text_of
 _NOT_A_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _GATE = (
     f"licen[sc]|spdx|public{_NOT_A_WORD}domain|rights{_NOT_A_WORD}reserved|of{_NOT_A_WORD}charge|redistribution"
-    f"|permission{_NOT_A_WORD}to|(?:released|distributed|published){_NOT_A_WORD}under"
+    f"|permission{_NOT_A_WORD}to|written{_NOT_A_WORD}(?:permission|consent)|apache{_NOT_A_WORD}2|altered{_NOT_A_WORD}source"
+    f"|advertising{_NOT_A_WORD}materials|endorse{_NOT_A_WORD}or|holders{_NOT_A_WORD}be{_NOT_A_WORD}liable|neighboring"
+    f"|reserved{_NOT_A_WORD}font|software{_NOT_A_WORD}is{_NOT_A_WORD}furnished|(?:released|distributed|published){_NOT_A_WORD}under"
 )
 
 
@@ -33,6 +35,9 @@ class Rule:
     confidence: float
 
 
+# The words of a version such as "4.0 International" after a Creative Commons name
+_CC_VERSION = "(?: [1-4] [05](?: (?:international|unported|generic|\\w+))?)?"
+
 # label, keyword, and the names that notices use, as patterns over lower-case words
 LICENSES = (
     ("mit", "mit", "mit"),
@@ -82,12 +87,12 @@ LICENSES = (
     ("ofl-1.1", "open font", "(?:sil )?open font"),
     ("odbl", "open database", "open database"),
     ("cc0-1.0", "cc0", "cc0(?: 1 0)?"),
-    ("cc-by-sa", "creative commons", "creative commons attribution share ?alike"),
-    ("cc-by-nc-sa", "creative commons", "creative commons attribution non ?commercial share ?alike"),
-    ("cc-by-nc-nd", "creative commons", "creative commons attribution non ?commercial no ?deriv\\w*"),
-    ("cc-by-nc", "creative commons", "creative commons attribution non ?commercial"),
-    ("cc-by-nd", "creative commons", "creative commons attribution no ?deriv\\w*"),
-    ("cc-by", "creative commons", "creative commons attribution"),
+    ("cc-by-sa", "creative commons", f"creative commons attribution share ?alike{_CC_VERSION}"),
+    ("cc-by-nc-sa", "creative commons", f"creative commons attribution non ?commercial share ?alike{_CC_VERSION}"),
+    ("cc-by-nc-nd", "creative commons", f"creative commons attribution non ?commercial no ?deriv\\w*{_CC_VERSION}"),
+    ("cc-by-nc", "creative commons", f"creative commons attribution non ?commercial{_CC_VERSION}"),
+    ("cc-by-nd", "creative commons", f"creative commons attribution no ?deriv\\w*{_CC_VERSION}"),
+    ("cc-by", "creative commons", f"creative commons attribution{_CC_VERSION}"),
 )
 
 # How a notice refers to a licence: pattern around the name, priority, confidence.
@@ -95,16 +100,54 @@ FORMS = (
     ("spdx license identifier (?:{name})(?: only| or later)?", 0, 1.0),
     ("(?:licensed|released|distributed|published) under (?:the )?(?:terms of the )?(?:{name})(?: licen[sc]e)?", 1, 0.95),
     ("(?:subject to|governed by|covered by) (?:the )?(?:terms of the )?(?:{name}) licen[sc]e", 2, 0.9),
+    ("(?:{name}) style licen[sc]e", 3, 0.7),
     ("(?:{name}) licen[sc]ed?", 3, 0.8),
 )
 
-# Notices without the name of a licence.
+# Notices that don't put a licence's name in one of these forms: openings and clauses of the licence texts,
+# headers of source files, choices between licences, and notices that reserve or give up rights.
 PHRASES = (
     Rule("mit", "free of charge", "permission is hereby granted free of charge to any person obtaining a copy", 1, 0.95),
-    Rule("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 1, 0.9),
+    Rule("mit", "software is furnished", "permit persons to whom the software is furnished to do so", 2, 0.9),
+    Rule("mit", "holders be liable", "in no event shall the authors or copyright holders be liable", 4, 0.6),
     Rule("isc", "permission to use", "permission to use copy modify and or distribute this software for any purpose", 1, 0.9),
+    Rule("bsd", "redistribution", "redistribution and use in source and binary forms with or without modification", 1, 0.9),
+    Rule("bsd-3-clause", "endorse or promote", "neither the names? of .{1,120}? may be used to endorse or promote products derived", 1, 0.95),
+    Rule("bsd-4-clause", "advertising materials", "all advertising materials mentioning features or use of this software", 1, 0.95),
+    Rule("bsd", "bsd style", "bsd style license that can be found in the license file", 1, 0.9),
+    Rule("apache-2.0", "apache org", "apache org licenses license 2 0", 1, 0.95),
+    Rule("apache-2.0", "apache license", "apache license version 2 0 january 2004", 0, 1.0),
+    Rule("gpl-2.0", "version 2 june 1991", "gnu general public license version 2 june 1991", 0, 1.0),
+    Rule("gpl-3.0", "version 3 29 june 2007", "gnu general public license version 3 29 june 2007", 0, 1.0),
+    Rule("lgpl-2.1", "version 2 1 february 1999", "gnu lesser general public license version 2 1 february 1999", 0, 1.0),
+    Rule("lgpl-3.0", "version 3 29 june 2007", "gnu lesser general public license version 3 29 june 2007", 0, 1.0),
+    Rule("agpl-3.0", "version 3 19 november 2007", "gnu affero general public license version 3 19 november 2007", 0, 1.0),
+    *(
+        Rule(f"{label}-{version}", keyword, f"{name} public license as published by the free software foundation (?:either )?version {words}", 0, 0.95)
+        for label, keyword, name, versions in (
+            ("gpl", "gnu general", "gnu general", ("2.0", "3.0")),
+            ("lgpl", "lesser general", "gnu lesser general", ("2.1", "3.0")),
+            ("agpl", "affero", "gnu affero general", ("3.0",)),
+        )
+        for version in versions
+        for words in [version.removesuffix(".0").replace(".", " ")]
+    ),
+    Rule("mpl-2.0", "mozilla", "subject to the terms of the mozilla public license v 2 0", 0, 0.95),
+    Rule("mpl-1.1", "mozilla", "subject to the mozilla public license version 1 1", 0, 0.95),
+    Rule("epl-2.0", "eclipse", "made available under the terms of the eclipse public license (?:v |version )?2 0", 0, 0.95),
+    Rule("epl-1.0", "eclipse", "made available under the terms of the eclipse public license (?:v |version )?1 0", 0, 0.95),
+    Rule("bsl-1.0", "boost", "boost software license version 1 0", 0, 0.95),
+    Rule("zlib", "altered source", "altered source versions must be plainly marked as such", 1, 0.9),
+    Rule("unlicense", "unencumbered", "free and unencumbered software released into the public domain", 1, 0.95),
+    Rule("wtfpl", "what the fuck", "do what the fuck you want to public license", 1, 0.95),
+    Rule("cc0-1.0", "waived all", "waived all copyright and related or neighboring rights", 1, 0.9),
+    Rule("ofl-1.1", "reserved font", "with reserved font name", 1, 0.8),
+    # a choice names several licences, of which each is found by itself
+    Rule("mit", "mit", "(?<=(?:apache|gpl|bsd|2 0|3 0) or )mit|mit(?= or (?:apache|gpl|bsd|lgpl|mpl))", 2, 0.85),
+    Rule("apache-2.0", "apache 2 0", "(?<=(?:mit|gpl|bsd|2 0|3 0) or )apache 2 0|apache 2 0(?= or (?:mit|gpl|bsd|lgpl|mpl))", 2, 0.85),
     Rule("public-domain", "public domain", "(?:released into|dedicated to|placed in|in) the public domain", 2, 0.8),
     Rule("proprietary", "all rights reserved", "all rights reserved", 9, 0.5),
+    Rule("proprietary", "without", "without (?:the )?(?:prior )?(?:express )?written (?:permission|consent) of the (?:publisher|author|owner|copyright holder)", 8, 0.7),
 )
 
 # The plain names that every report counts, whatever surrounds them.
@@ -198,8 +241,8 @@ def scan(documents: DataFrame, table: tuple[Rule, ...] | None = None, text: str
     """``documents`` with the column ``licenses``.
 
     It is a struct of n_words, base (places of the base phrases: first, last, label),
-    labels (sorted) and score (0 to 1). A null text is empty. An input column named
-    ``licenses`` is replaced.
+    labels (sorted) and score (0 to 1). A null text is empty, and repeated rows are scanned one by one. An input
+    column named ``licenses`` is replaced.
     """
     table = table or rules()
     base_rules = tuple(Rule(label, phrase, phrase, 0, 0.8) for phrase, label in BASE_PHRASES.items())

@@ -1,6 +1,6 @@
 import re
 
-from orderlens.llm.licenses import BASE_PHRASES, rules, scan
+from orderlens.llm.licenses import BASE_PHRASES, LICENSES, rules, scan
 
 
 def base_places(text):
@@ -57,3 +57,40 @@ def test_every_rule_is_a_valid_pattern_with_its_keyword_in_reach(documents):
     for rule in rules():
         re.compile(rule.pattern)
     assert scan(documents("x").limit(0)).count() == 0
+
+
+NOTICES = {
+    "This work is licensed under a Creative Commons Attribution 4.0 International License.": ["cc-by"],
+    "Creative Commons Attribution-NonCommercial-ShareAlike 3.0 Unported License": ["cc-by-nc-sa"],
+    "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": ["bsd"],
+    "redistribute it and/or modify it under the terms of the GNU General Public License as published by\n"
+    "# the Free Software Foundation, either version 3 of the License, or (at your option) any later version": ["gpl", "gpl-3.0"],
+    "GNU Lesser General Public License as published by the Free Software Foundation; version 2.1": ["gpl", "lgpl-2.1"],
+    "SPDX-License-Identifier: Apache-2.0 OR MIT": ["apache-2.0", "mit"],
+    "license = MIT OR Apache-2.0": ["apache-2.0", "mit"],
+    "http://www.apache.org/licenses/LICENSE-2.0": ["apache-2.0"],
+    "Neither the name of the University nor the names of its contributors may be used to endorse or promote\n"
+    "products derived from this software": ["bsd-3-clause"],
+    "All advertising materials mentioning features or use of this software": ["bsd-4-clause"],
+    "Altered source versions must be plainly marked as such": ["zlib"],
+    "This is free and unencumbered software released into the public domain.": ["unlicense"],
+    "No part may be copied without the prior written permission of the publisher": ["proprietary"],
+    "the mitten, or mit, and a licence to drive": [],
+}
+
+
+def test_notices_get_their_full_labels(documents):
+    rows = scan(documents(*NOTICES)).orderBy("doc_id").collect()
+    assert dict(zip(NOTICES, (r.licenses.labels for r in rows))) == NOTICES
+
+
+def test_every_name_gets_its_label(documents):
+    """Each name in its plainest spelling, as the identifier of a file's licence."""
+    spelled = {}
+    for label, _, name in LICENSES:
+        plain = re.sub(r"\(\?:([^()|]*)[^()]*\)\??", r"\1", re.sub(r"(?:\(\?:(?:[^()]|\([^()]*\)\??)*\)\?)", "", name))
+        plain = re.sub(r" \?|\\w\*|v\?", " ", plain.split("|")[0]).strip()
+        spelled[f"SPDX-License-Identifier: {plain}"] = label
+    rows = scan(documents(*spelled)).orderBy("doc_id").collect()
+    wrong = {t: (r.licenses.labels, label) for (t, label), r in zip(spelled.items(), rows) if label not in r.licenses.labels}
+    assert not wrong
