@@ -152,6 +152,7 @@ def score(documents: DataFrame, most_items: int = MOST_ITEMS) -> DataFrame:
     counted = texts.where("not held_out").select("text").mapInArrow(_count_units, "unit binary, n long")
     vocabulary = materialize(counted.groupBy("unit").agg(F.sum("n").alias("n")), "vocabulary")
     words = materialize(word_counts(vocabulary), "words")
+    discard(vocabulary)
     n_tokens, n_words = words.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count("*")).first()
     frequent = words.where(F.col("c") * most_items >= n_tokens).toArrow()
 
@@ -162,6 +163,7 @@ def score(documents: DataFrame, most_items: int = MOST_ITEMS) -> DataFrame:
     in_block = blocks.where("gram is not null").select("block", "gram", "n")
     grams = materialize(in_block.groupBy("gram").agg(F.sum("n").alias("n")), "grams")
     log_p_of_grams = materialize(gram_probabilities(grams), "gram-probabilities")
+    discard(grams)
     needed = in_block.select("block", "gram").join(log_p_of_grams, "gram").select("block", "gram", "log_p")
     words_sent = pa.concat_arrays(frequent["word"].chunks or [pa.array([], pa.binary())])
     # the place after the last frequent word stands for all others
@@ -209,8 +211,8 @@ def score(documents: DataFrame, most_items: int = MOST_ITEMS) -> DataFrame:
     in_texts = blocks.where("text is not null").select(F.col("block").alias("texts_block"), "doc_id", "held_out", "text")
     by_block = in_texts.groupBy("texts_block").cogroup(needed.groupBy("block"))
     scored = materialize(by_block.applyInArrow(score_block, _SCORED_SCHEMA), "scored")
-    for step in (blocks, grams, log_p_of_grams):
-        discard(step)
+    discard(blocks)
+    discard(log_p_of_grams)
     # rare words and the end token, which all documents share, are added to the sums
     rare = scored.select("row", F.inline("rare")).join(words, "word", "left")
     c = F.coalesce("c", F.lit(0))
