@@ -19,9 +19,11 @@ from orderlens.operators import (
     history,
     kmeans,
     persons,
+    places,
     quality,
     reports,
     rfm,
+    rhythm,
     scaling,
     segments,
     sellers,
@@ -269,6 +271,11 @@ def customer_master(spark, folder, output_dir: str | None = None):
     return _store(spark, table, "customer_master", output_dir)
 
 
+def city_spelling_groups(spark, folder):
+    """Every city of each state with the spelling that its group of similar names uses most."""
+    return places.city_spelling_groups(_tables(spark, folder).customers)
+
+
 # -- what persons did next -----------------------------------------------------
 
 
@@ -284,6 +291,19 @@ def late_delivery_effect(spark, folder):
     return history.late_delivery_effect(t.customers, t.shop_orders)
 
 
+def repeat_purchase_survival(spark, folder):
+    """The share of buyers who haven't bought again after each number of days."""
+    t = _tables(spark, folder)
+    return rhythm.repeat_purchase_survival(t.customers, t.shop_orders)
+
+
+def order_history_features(spark, folder, output_dir: str | None = None):
+    """Every order with what was known about its buyer when it was placed, stored."""
+    t = _tables(spark, folder)
+    table = rhythm.order_history_features(t.customers, t.shop_orders, t.order_items)
+    return _store(spark, table, "order_history_features", output_dir)
+
+
 def churn_forecast(spark, folder):
     """The probability that a person stays away, from a model trained on the past."""
     t = _tables(spark, folder)

@@ -24,6 +24,16 @@ def _trimmed(column: str) -> Column:
     return F.nullif(F.regexp_replace(column, r"(?U)^\s+|\s+$", ""), F.lit(""))
 
 
+def clean_city(column: str = "customer_city") -> Column:
+    """Lower case, single spaces, composed characters; null if nothing is left."""
+    return composed(F.lower(F.regexp_replace(_trimmed(column), r"(?U)\s+", " ")))
+
+
+def clean_state(column: str = "customer_state") -> Column:
+    """Upper case without outer white space; null if nothing is left."""
+    return F.upper(_trimmed(column))
+
+
 def customer_master(customers: DataFrame, shop_orders: DataFrame, position: str = "position") -> DataFrame:
     """Per person the customer row that ordered last, with city and state in one spelling.
 
@@ -47,13 +57,12 @@ def customer_master(customers: DataFrame, shop_orders: DataFrame, position: str
         F.max_by("row", "at").alias("row"), F.count("customer_id").alias("n_records")
     )
     current = current.select("customer_unique_id", "row.*", "n_records")
-    one_space = F.regexp_replace(_trimmed("customer_city"), r"(?U)\s+", " ")
     return current.select(
         "customer_unique_id",
         "customer_id",
         "customer_zip_code_prefix",
-        composed(F.lower(one_space)).alias("city"),
-        F.upper(_trimmed("customer_state")).alias("state"),
+        clean_city().alias("city"),
+        clean_state().alias("state"),
         "n_records",
     )
 

@@ -8,9 +8,11 @@ from orderlens.operators import (
     distributions,
     history,
     persons,
+    places,
     quality,
     reports,
     rfm,
+    rhythm,
     segments,
     sellers,
 )
@@ -23,6 +25,9 @@ CASES = {
     "customer_master": (jobs.customer_master, persons.CUSTOMER_MASTER_SQL),
     "risk_rule_backtest": (jobs.risk_rule_backtest, history.RISK_RULE_BACKTEST_SQL),
     "late_delivery_effect": (jobs.late_delivery_effect, history.LATE_DELIVERY_EFFECT_SQL),
+    "repeat_purchase_survival": (jobs.repeat_purchase_survival, rhythm.REPEAT_PURCHASE_SURVIVAL_SQL),
+    "order_history_features": (jobs.order_history_features, rhythm.ORDER_HISTORY_FEATURES_SQL),
+    "city_spelling_groups": (jobs.city_spelling_groups, places.CITY_SPELLING_GROUPS_SQL),
     "customer_features": (jobs.customer_features_view, rfm.CUSTOMER_FEATURES_SQL),
     "rfm_base": (jobs.rfm_base, rfm.RFM_BASE_SQL),
     "rfm": (jobs.rfm_table, rfm.RFM_SQL),
