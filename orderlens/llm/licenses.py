@@ -143,8 +143,8 @@ PHRASES = (
     Rule("cc0-1.0", "waived all", "waived all copyright and related or neighboring rights", 1, 0.9),
     Rule("ofl-1.1", "reserved font", "with reserved font name", 1, 0.8),
     # a choice names several licences, of which each is found by itself
-    Rule("mit", "mit", "(?<=(?:apache|gpl|bsd|2 0|3 0) or )mit|mit(?= or (?:apache|gpl|bsd|lgpl|mpl))", 2, 0.85),
-    Rule("apache-2.0", "apache 2 0", "(?<=(?:mit|gpl|bsd|2 0|3 0) or )apache 2 0|apache 2 0(?= or (?:mit|gpl|bsd|lgpl|mpl))", 2, 0.85),
+    Rule("mit", "mit", "(?:(?<=apache or )|(?<=gpl or )|(?<=bsd or )|(?<= 0 or ))mit|mit(?= or (?:apache|gpl|bsd|lgpl|mpl))", 2, 0.85),
+    Rule("apache-2.0", "apache 2 0", "(?:(?<=mit or )|(?<=gpl or )|(?<=bsd or )|(?<= 0 or ))apache 2 0|apache 2 0(?= or (?:mit|gpl|bsd|lgpl|mpl))", 2, 0.85),
     Rule("public-domain", "public domain", "(?:released into|dedicated to|placed in|in) the public domain", 2, 0.8),
     Rule("proprietary", "all rights reserved", "all rights reserved", 9, 0.5),
     Rule("proprietary", "without", "without (?:the )?(?:prior )?(?:express )?written (?:permission|consent) of the (?:publisher|author|owner|copyright holder)", 8, 0.7),
