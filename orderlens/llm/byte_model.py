@@ -16,7 +16,7 @@ import pyarrow as pa
 
 ORDER = 5
 START, END = 0xFE, 0xFF  # neither occurs in UTF-8
-SLICE = 1 << 22  # bytes worked on at a time
+SLICE = 1 << 21  # bytes worked on at a time
 
 _ENDS_UNIT = np.zeros(256, bool)
 _ENDS_UNIT[[0x20, *range(0x09, 0x0E), END]] = True

@@ -28,8 +28,9 @@ from orderlens.paths import discard, materialize
 MOST_ITEMS = 1 << 19
 FOLDS = 10
 
-BLOCK_BYTES = 1 << 25  # of text; a block ends with the batch of rows that reaches this
+BLOCK_BYTES = 1 << 24  # of text; a block ends with the batch of rows that reaches this
 _PREDICTED = 1 << 20  # grams predicted together
+_ROWS_SCORED = 1000  # texts scored together
 _SHARED_ORDER = 2  # every task knows the grams of this order: three bytes, so at most 2^24
 
 
@@ -175,7 +176,7 @@ def score(documents: DataFrame, most_items: int = MOST_ITEMS) -> DataFrame:
         row = rows["texts_block"][0].as_py() << 25  # a text has at least one byte, so a block has fewer texts
         log_p = GramTable(grams["gram"].to_numpy().astype(np.uint64), grams["log_p"].to_numpy())
         scored = []
-        for batch in rows.to_batches():
+        for batch in rows.to_batches(_ROWS_SCORED):
             texts = batch.column("text")
             units, n_units = units_of(texts)
             found = units.dictionary_encode()
