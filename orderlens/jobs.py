@@ -346,8 +346,8 @@ def shop_orders_quarantine(spark, folder, output_dir: str | None = None):
     return _store(spark, q, "shop_orders_quarantine", output_dir)
 
 
-def orders_retyped(spark, folder):
-    return files.orders_retyped(_tables(spark, folder).shop_orders)
+def orders_retyped(spark, folder, strict=False):
+    return files.orders_retyped(files.read_delivered_orders(spark, folder), strict)
 
 
 # -- data quality ------------------------------------------------------------

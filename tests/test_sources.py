@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens import schemas
+from orderlens import jobs, schemas
 from orderlens.functions.times import parse_time_text
 from orderlens.sources import files
 
@@ -94,15 +94,31 @@ def test_orders_retyped_accepts_both_variants(spark):
         "order_id", "customer_id", "order_status", *[parse_time_text(c).alias(c) for c in schemas.ORDER_TIME_COLUMNS]
     )
     assert sorted(retyped.collect()) == sorted(files.orders_retyped(typed_variant).collect())
-    assert retyped.schema == schemas.TYPED_SHOP_ORDERS or [f.dataType for f in retyped.schema.fields] == [
-        f.dataType for f in schemas.TYPED_SHOP_ORDERS.fields
-    ]
+    typed = [(f.name, f.dataType.simpleString()) for f in schemas.TYPED_SHOP_ORDERS.fields]
+    assert retyped.dtypes == [*typed, ("malformed_columns", "array<string>")]
+    assert all(r["malformed_columns"] == [] for r in retyped.collect())
 
 
 def test_orders_retyped_names_the_bad_column(spark):
     o = _orders(spark, ["2022-02-30 10:15:00"])
+    row = files.orders_retyped(o).first()
+    assert row["order_purchase_timestamp"] is None and row["malformed_columns"] == ["order_purchase_timestamp"]
     with pytest.raises(Exception, match="order_purchase_timestamp"):
-        files.orders_retyped(o).collect()
+        files.orders_retyped(o, strict=True).collect()
+
+
+def test_orders_retyped_lists_all_bad_columns_and_keeps_repeats(spark):
+    # made up for the test: two malformed times in one row, delivered twice
+    row = ("o1", "c1", "x", "n/a", "2021-01-01 00:00:00", "2021-02-29 00:00:00", "", None)
+    rows = files.orders_retyped(spark.createDataFrame([row, row], schemas.SHOP_ORDERS)).collect()
+    assert [r["malformed_columns"] for r in rows] == [["order_purchase_timestamp", "order_delivered_carrier_date"]] * 2
+    assert rows[0]["order_approved_at"] is not None
+
+
+def test_orders_delivered_as_timestamps_are_read_from_files(spark, tmp_path):
+    o = _orders(spark, ["2021-01-02 06:12:09", None])
+    files.load_shop_orders(o).write.parquet(str(tmp_path / "shop_orders.parquet"))
+    assert sorted(jobs.orders_retyped(spark, str(tmp_path)).collect()) == sorted(files.orders_retyped(o).collect())
 
 
 def test_typed_order_items_use_exact_cents(spark):
@@ -138,7 +154,9 @@ def test_time_text_with_a_final_line_break_is_malformed(spark):
 
 
 def test_malformed_times_also_stop_jobs_that_read_no_time(spark):
-    retyped = files.orders_retyped(_orders(spark, ["2022-01-01 10:00:00", "n/a"]))
+    orders = _orders(spark, ["2022-01-01 10:00:00", "n/a"])
+    assert files.orders_retyped(orders).count() == 2
+    retyped = files.orders_retyped(orders, strict=True)
     for job in (retyped.count, retyped.select("order_id").collect):
         with pytest.raises(Exception, match="malformed time text"):
             job()
