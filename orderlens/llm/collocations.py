@@ -6,7 +6,7 @@ gives the occurrences of length k + 1. These are grouped and counted, and only t
 phrases are stored for the next length, in the order of piece and position, so that
 the join is a single pass over neighbours and needs no shuffle.
 
-Occurrences are kept in blocks, one row for many documents, and phrases as 64-bit
+Occurrences are kept in blocks, one row for several documents, and phrases as 64-bit
 hashes of language and words. Counts cover all occurrences and are exact. Which
 phrases are frequent goes to the tasks as a bitmap of fixed size; where it holds too
 much, more occurrences than needed are stored, which changes no count.
@@ -36,7 +36,9 @@ _TO_BREAK = bytes(46 if b in _BREAKS else b for b in range(256))
 _TO_SPACE = bytes(32 if b in _BREAKS else b for b in range(256))
 _BREAK_HASH = next(word_hashes(pa.array([b"."]), _VALUES))[0][0]
 _FILTER_BITS = 1 << 27  # 16 MB
-_ROWS = 4000  # documents whose words are in memory together
+_ROWS = 1000  # documents whose words are in memory together
+_STORED = 1 << 15  # occurrences in a stored row, about; Parquet and Arrow hold many rows in memory
+_TOGETHER = 16  # stored rows that are extended together
 _COLUMNS = ["phrase", "first", "last", "n"]
 
 
@@ -126,8 +128,10 @@ def _spellings(texts: DataFrame, frequent: Frequent) -> DataFrame:
         known: set[tuple[int, bytes]] = set()
         for batch in batches:
             words: dict[int, set[bytes]] = {}
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words.setdefault(lang, set()).update(text.translate(_TO_SPACE).split())
+            for at in range(0, batch.num_rows, _ROWS):
+                lang_keys, few = batch.slice(at, _ROWS).columns
+                for lang, text in zip(lang_keys.to_pylist(), few.to_pylist()):
+                    words.setdefault(lang, set()).update(text.translate(_TO_SPACE).split())
             for lang, own in words.items():
                 new = [word for word in own if (lang, word) not in known]
                 if not new:
@@ -144,11 +148,25 @@ def _spellings(texts: DataFrame, frequent: Frequent) -> DataFrame:
     return found.groupBy("phrase").agg(F.min("word").cast("string").alias("word"))
 
 
+def _stored(positions: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
+    """Occurrences as rows of bounded size, which end only where no neighbours are parted."""
+    gaps = np.flatnonzero(positions[1:] != positions[:-1] + 1) + 1
+    near = np.searchsorted(gaps, np.arange(_STORED, len(positions), _STORED))
+    ends = np.unique(np.concatenate([[0], gaps[near[near < len(gaps)]], [len(positions)]])).astype(np.int32)
+    rows = [pa.ListArray.from_arrays(pa.array(ends), pa.array(c)) for c in (positions, phrases.view(np.int64))]
+    return pa.RecordBatch.from_arrays(rows, names=["positions", "phrases"])
+
+
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Stored blocks of occurrences."""
+    """Stored occurrences of a few rows at a time; those of different rows get positions apart."""
     for batch in batches:
-        for positions, phrases in zip(batch.column(0), batch.column(1)):
-            yield positions.values.to_numpy(), phrases.values.to_numpy().view(np.uint64)
+        for at in range(0, batch.num_rows, _TOGETHER):
+            rows, phrases = batch.slice(at, _TOGETHER).columns
+            positions, counts = rows.flatten().to_numpy(), rows.value_lengths().to_numpy()
+            ends = np.cumsum(counts)
+            first = positions[ends - counts]
+            spans = positions[ends - 1] - first + 2
+            yield positions + np.repeat(np.cumsum(spans) - spans - first, counts), phrases.flatten().to_numpy().view(np.uint64)
 
 
 def _extended(relation: DataFrame, frequent: Frequent | None, longer: Frequent | None) -> DataFrame:
@@ -172,8 +190,8 @@ def _extended(relation: DataFrame, frequent: Frequent | None, longer: Frequent |
                 yield _signed(_counted(phrases, first, last))
                 continue
             held = longer.may_hold(phrases)
-            block = [pa.array([c], pa.list_(pa.int64())) for c in (positions[held], phrases[held].view(np.int64))]
-            yield pa.RecordBatch.from_arrays(block, names=["positions", "phrases"])
+            if held.any():
+                yield _stored(positions[held], phrases[held])
 
     stored = "positions array<bigint>, phrases array<bigint>"
     return relation.mapInArrow(extend, stored if longer else "phrase long, first long, last long, n long")

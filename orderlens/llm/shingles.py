@@ -65,7 +65,7 @@ def shingle_hashes(word_hashes: np.ndarray) -> np.ndarray:
 
 
 # Bytes hashed together; arrays of eight times the size are made of them.
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -104,7 +104,7 @@ def word_hashes(texts: pa.Array, values: np.ndarray) -> Iterator[tuple[np.ndarra
         inside = text_begins[text_begins < len(found)]
         begins[inside] = in_word[inside]
         begins = np.flatnonzero(begins)
-        powers, inverse = _powers(1 << max(_CHUNK.bit_length(), len(found).bit_length()))
+        powers, inverse = _powers(max(_CHUNK, 1 << (len(found) - 1).bit_length() if len(found) else 0))
         found *= powers[: len(found)]
         hashes = mix(np.add.reduceat(found, begins) * inverse[begins]) if len(begins) else found[:0]
         yield hashes, np.diff(np.searchsorted(begins, np.append(text_begins, len(found))))

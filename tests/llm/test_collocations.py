@@ -2,6 +2,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+
 from orderlens.llm import collocations
 
 
@@ -49,3 +51,18 @@ def test_empty_table_and_no_frequent_phrase(spark):
     docs = spark.createDataFrame([("en", "only a few words")], "lang string, text string")
     assert collocations.phrases(docs).count() == 0
     assert collocations.phrases(docs.limit(0)).count() == 0
+
+
+def test_stored_rows_are_small_and_part_no_neighbours():
+    rng = np.random.default_rng(3)
+    positions = np.flatnonzero(rng.random(400_000) < 0.9)
+    names = positions.astype(np.uint64)
+    stored = collocations._stored(positions, names)
+    sizes = stored.column(0).value_lengths().to_numpy()
+    assert sizes.sum() == len(positions) and sizes.max() < 2 * collocations._STORED
+    expected = np.concatenate(collocations._neighbours(positions, names)[1:])
+    # the same rows again have the same positions, but are no neighbours of the first ones
+    blocks = [collocations._neighbours(*block) for block in collocations._occurrences(iter([stored, stored]))]
+    found = [np.concatenate([block[side] for block in blocks]) for side in (1, 2)]
+    half = len(expected) // 2
+    assert all((f == np.tile(e, 2)).all() for f, e in zip(found, (expected[:half], expected[half:])))
