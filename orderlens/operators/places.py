@@ -2,26 +2,67 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import lru_cache
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.persons import clean_city, clean_state
 from orderlens.paths import discard, materialize
 
 LONG_NAME = 10  # characters from which two edits are allowed instead of one
-_GAP = "\x00"  # stands for one character or none
-
-
-def _with_gap(pattern: Column) -> Column:
-    """Every form of a text with a gap in place of one character, or between two."""
-    n = F.char_length(pattern)
-
-    def before(k: Column) -> Column:
-        return F.concat(F.substring(pattern, F.lit(1), k), F.lit(_GAP))
-
-    replaced = F.transform(F.sequence(F.lit(0), n - 1), lambda k: F.concat(before(k), F.substring(pattern, k + 2, n)))
-    inserted = F.transform(F.sequence(F.lit(0), n), lambda k: F.concat(before(k), F.substring(pattern, k + 1, n)))
-    return F.concat(replaced, inserted)
+_BASES = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
+_GAP = np.uint64(0xD6E8FEB86659FD93)  # stands for one character or none
+_NAMES = 200  # names whose forms are in memory together
+
+
+@lru_cache(maxsize=256)
+def _powers(base: int, n: int) -> np.ndarray:
+    powers = np.full(n, base, np.uint64)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
+@lru_cache(maxsize=256)
+def _two_places(n: int, first: int, second: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where two gaps can begin, in order, in ``n`` characters of which they replace ``first`` and ``second``."""
+    i, j = np.triu_indices(n + 1)
+    fits = (i + first <= j) & (j + second <= n)
+    return i[fits], j[fits]
+
+
+def gap_forms(name: str, base: int = _BASES[0]) -> np.ndarray:
+    """Hashes of all forms of a name with one gap, which replaces a character or stands between two, and with two if it is long."""
+    codes = np.frombuffer(name.encode("utf-32-le"), np.uint32).astype(np.uint64)
+    n = len(codes)
+    power = _powers(base, n + 3)
+    # the hash of a text is the sum of its characters, each times the power of its place
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((codes + np.uint64(1)) * _GAP * (codes ^ np.uint64(base)) * power[:n])])
+    forms = []
+    for first in (0, 1):
+        i = np.arange(n + 1 - first)
+        forms.append(sums[i] + _GAP * power[i] + (sums[n] - sums[i + first]) * power[1 - first])
+        for second in (0, 1) if n >= LONG_NAME else ():
+            i, j = _two_places(n, first, second)
+            middle = (sums[j] - sums[i + first]) * power[1 - first] + _GAP * power[j + 1 - first]
+            forms.append(sums[i] + _GAP * power[i] + middle + (sums[n] - sums[j + second]) * power[2 - first - second])
+    return np.concatenate(forms)
+
+
+def _all_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The forms of names (id, state_key, city), each as two hashes."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, _NAMES):
+            ids, states, cities = batch.slice(at, _NAMES).columns
+            both = [[gap_forms(city, base) for city in cities.to_pylist()] for base in _BASES]
+            counts = [len(forms) for forms in both[0]]
+            state = np.repeat(states.to_numpy(), counts).view(np.uint64)
+            form, check = (np.concatenate(forms) + state for forms in both)
+            columns = [np.repeat(ids.to_numpy(), counts), form.view(np.int64), check.view(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "form", "check"])
 
 
 def similar_names(names: DataFrame) -> DataFrame:
@@ -29,13 +70,13 @@ def similar_names(names: DataFrame) -> DataFrame:
 
     Two names are one edit apart exactly if they share a form with one gap, and two if they share one
     with two gaps. All names that share a form are similar to each other, so a link from each
-    of them to the first is enough.
+    of them to the first is enough. Forms are compared by 128 bits of hashes.
     """
-    one = names.select("id", "state", F.char_length("city").alias("length"), F.explode(_with_gap(F.col("city"))).alias("form"))
-    two = one.where(F.col("length") >= LONG_NAME).withColumn("form", F.explode(_with_gap(F.col("form"))))
-    forms = one.unionByName(two).select("id", "state", "form")
+    # one task would hold a small table, but its names have hundreds of forms each
+    dealt = names.select("id", F.xxhash64("state").alias("state_key"), "city").repartition("id")
+    forms = dealt.mapInArrow(_all_forms, "id long, form long, check long")
     # few names fit one form, since only one or two characters of it are free
-    first = F.min("id").over(Window.partitionBy("state", "form")).alias("other")
+    first = F.min("id").over(Window.partitionBy("form", "check")).alias("other")
     return forms.select(F.col("id").alias("name"), first).where("name > other").distinct()
 
 

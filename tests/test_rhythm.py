@@ -78,3 +78,26 @@ def test_similar_names_equal_brute_force(spark):
     proposed = {r.city: r.proposed_city for r in rows if r.state is None}
     first = {g: min(n for n, h in zip(names, group) if h == g) for g in group}
     assert proposed == {n: first[g] for n, g in zip(names, group)}
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_names_share_a_gap_form_exactly_if_they_are_similar():
+    rng = random.Random(5)
+    names = ["".join(rng.choices("aé ", k=rng.choice([1, 2, 3, 9, 10, 11, 12]))) for _ in range(150)]
+    forms = {name: set(places.gap_forms(name).tolist()) for name in names}
+    for a in forms:
+        for b in forms:
+            allowed = 2 if min(len(a), len(b)) >= places.LONG_NAME else 1
+            assert bool(forms[a] & forms[b]) == (_edits(a, b) <= allowed), (a, b)
+
+
+def test_each_order_of_two_gaps_is_one_form():
+    assert len(places.gap_forms("a" * 30)) <= 2 * 31**2 + 61
