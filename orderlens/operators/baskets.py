@@ -8,6 +8,8 @@ cost nothing, and a very common product only adds its baskets, not its lines.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.paths import discard, materialize
+
 SUGGESTIONS = 10
 
 
@@ -46,6 +48,12 @@ def bought_products(customers: DataFrame, shop_orders: DataFrame, basket_rows: D
     return lines.select("customer_unique_id", "product_id").distinct()
 
 
+def _numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
+    """Each distinct value of a column with a number, larger for larger values."""
+    ordered = rows.select(column).distinct().orderBy(column)
+    return materialize(ordered.withColumn(number, F.monotonically_increasing_id()), number)
+
+
 def product_suggestions(
     customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame, k: int = SUGGESTIONS
 ) -> DataFrame:
@@ -55,9 +63,14 @@ def product_suggestions(
     first k + b partners of each product hold all suggestions. Partners are ranked once per
     product and stored in levels of doubling size; a person reads only the levels
     needed, and never the whole partner list of a very common product.
+
+    Candidates are many times the bought products, so persons and products are
+    numbers until the suggestions are found, and steps are stored to free the shuffles behind them.
     """
-    rows = baskets(order_items)
-    pairs = pair_counts(rows)
+    named_rows = baskets(order_items)
+    products = _numbered(named_rows, "product_id", "product")
+    rows = materialize(named_rows.join(products, "product_id").select("order_id", F.col("product").alias("product_id")), "baskets")
+    pairs = materialize(pair_counts(rows), "pairs")
     both_ways = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("partner"), "n_together").unionByName(
         pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("partner"), "n_together")
     )
@@ -66,21 +79,27 @@ def product_suggestions(
         "level", F.floor(F.log2("place")).cast("int")
     )
 
-    bought = bought_products(customers, shop_orders, rows)
-    n_bought = bought.groupBy("customer_unique_id").agg(F.count(F.lit(1)).alias("b"))
+    named_bought = materialize(bought_products(customers, shop_orders, rows), "bought-by-name")
+    persons = _numbered(named_bought, "customer_unique_id", "person")
+    bought = materialize(named_bought.join(persons, "customer_unique_id").select("person", "product_id"), "bought")
+    discard(named_bought)
+    n_bought = bought.groupBy("person").agg(F.count(F.lit(1)).alias("b"))
     reach = F.col("b") + F.lit(k)
     levels = F.explode(F.sequence(F.lit(0), F.floor(F.log2(reach)).cast("int"))).alias("level")
-    wanted = bought.join(n_bought, "customer_unique_id").select("customer_unique_id", "product_id", reach.alias("reach"), levels)
+    wanted = bought.join(n_bought, "person").select("person", "product_id", reach.alias("reach"), levels)
     candidates = (
         wanted.join(partners, ["product_id", "level"])
         .where(F.col("place") <= F.col("reach"))
-        .groupBy("customer_unique_id", F.col("partner").alias("product_id"))
+        .groupBy("person", F.col("partner").alias("product_id"))
         .agg(F.max("n_together").alias("score"))
-        .join(bought, ["customer_unique_id", "product_id"], "left_anti")
+        .join(bought, ["person", "product_id"], "left_anti")
     )
-    best = Window.partitionBy("customer_unique_id").orderBy(F.desc("score"), "product_id")
+    best = Window.partitionBy("person").orderBy(F.desc("score"), "product_id")
     ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("customer_unique_id", "rank", "product_id", "score")
+    found = materialize(ranked.select("person", "rank", F.col("product_id").alias("product"), "score"), "suggestions")
+    for step in (rows, pairs, bought):
+        discard(step)
+    return found.join(persons, "person").join(products, "product").select("customer_unique_id", "rank", "product_id", "score")
 
 
 # -- reference SQL -----------------------------------------------------------
