@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from orderlens.operators import places, rhythm
+from orderlens.operators import baskets, places, rhythm
 from tests.test_history import _order, _sorted, _tables
 
 
@@ -101,3 +101,9 @@ def test_names_share_a_gap_form_exactly_if_they_are_similar():
 
 def test_each_order_of_two_gaps_is_one_form():
     assert len(places.gap_forms("a" * 30)) <= 2 * 31**2 + 61
+
+
+def test_numbers_of_ids_follow_their_order(spark):
+    ids = ["b", "B", "a", "é", "10", "9", "", "b"]
+    numbered = baskets._numbered(spark.createDataFrame([(i,) for i in ids], "product_id string"), "product_id", "product")
+    assert [r["product_id"] for r in sorted(numbered.collect(), key=lambda r: r["product"])] == sorted(set(ids))
