@@ -24,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens import schemas
+from orderlens.functions.keysets import key_bitmap, rows_marked
 from orderlens.functions.rules import risk_segment
 from orderlens.functions.times import parse_time_text
 from orderlens.operators.joins import customer_order_pairs, lines_by_order, person_totals
+from orderlens.paths import discard, materialize
 from orderlens.plans.ledger import Ledger, step_path
 
 RAW = {"customers": schemas.CUSTOMERS, "shop_orders": schemas.SHOP_ORDERS, "order_items": schemas.ORDER_ITEMS}
@@ -37,13 +39,8 @@ FACTS_SCHEMA = (
 
 
 def _semi(rows: DataFrame, keys: DataFrame, col: str) -> DataFrame:
-    """rows whose col equals some non-null col of keys."""
-    return rows.join(keys.select(col), col, "left_semi")
-
-
-def _null_safe(left: DataFrame, right: DataFrame, col: str, how: str) -> DataFrame:
-    r = right.select(F.col(col).alias("_k"))
-    return left.join(r, left[col].eqNullSafe(r["_k"]), how)
+    """rows whose col equals some value of keys, and maybe a few others, without a shuffle of rows."""
+    return rows_marked(rows, col, key_bitmap(keys.select(col)))
 
 
 class _Store:
@@ -80,6 +77,8 @@ class _Store:
         """
         cols = RAW["customers"].fieldNames()
         customers = customers.select(*cols)
+        if self.ledger.latest_seq() is None:
+            return None if customers.isEmpty() else customers
         stored = self._previous("customers", self.ledger.next_seq())
         summary = [F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))]
         if customers.agg(*summary).first() == stored.agg(*summary).first():
@@ -106,33 +105,28 @@ class FeatureStore(_Store):
         c_b = self._stage("customers", seq, customers)
         o_b = self._stage("shop_orders", seq, shop_orders)
         i_b = self._stage("order_items", seq, order_items)
-        c_all, o_all, i_all = (self._raw(n, seq) for n in ("customers", "shop_orders", "order_items"))
-
         uid = "customer_unique_id"
-        touched_records = o_b.select("customer_id").unionByName(
-            o_all.join(i_b.select("order_id").distinct(), "order_id", "left_semi").select("customer_id")
-        ).distinct()
-        affected = (
-            c_b.select(uid)
-            .unionByName(c_all.join(touched_records, "customer_id", "left_semi").select(uid))
-            .distinct()
-        )
-        # Only the affected persons' records, their orders and those orders'
-        # lines can change a total; cutting orders and lines to them by semi
-        # joins first keeps the aggregation and its shuffle the size of the
-        # touched history instead of all stored lines.
-        records = _null_safe(c_all, affected, uid, "left_semi").select(*RAW["customers"].fieldNames())
-        orders = _semi(o_all, records, "customer_id")
-        recomputed = person_totals(records, orders, _semi(i_all, orders, "order_id"))
-        old = (
-            self.spark.read.schema(FACTS_SCHEMA).parquet(step_path(f"{self.root}/facts", prev))
-            if prev is not None
-            else self.spark.createDataFrame([], FACTS_SCHEMA)
-        )
-        kept = _null_safe(old, affected, uid, "left_anti").select(*old.columns)
-        facts = kept.unionByName(recomputed.select(*old.columns))
         facts_path = step_path(f"{self.root}/facts", seq)
-        facts.write.mode("overwrite").parquet(facts_path)
+        if prev is None:
+            person_totals(c_b, o_b, i_b).write.mode("overwrite").parquet(facts_path)
+        else:
+            c_all, o_all, i_all = (self._raw(n, seq) for n in ("customers", "shop_orders", "order_items"))
+            touched_records = o_b.select("customer_id").unionByName(_semi(o_all, i_b, "order_id").select("customer_id"))
+            affected = materialize(
+                key_bitmap(c_b.select(uid).unionByName(_semi(c_all, touched_records, "customer_id").select(uid))),
+                "affected-persons",
+            )
+            # Only the affected persons' records, their orders and those orders'
+            # lines can change a total. All others are dropped before any shuffle,
+            # so a step shuffles the touched history instead of all stored rows.
+            # Persons marked by chance get the totals that they had.
+            records = rows_marked(c_all, uid, affected)
+            orders = _semi(o_all, records, "customer_id")
+            recomputed = person_totals(records, orders, _semi(i_all, orders, "order_id"))
+            old = self.spark.read.schema(FACTS_SCHEMA).parquet(step_path(f"{self.root}/facts", prev))
+            kept = rows_marked(old, uid, affected, marked=False)
+            kept.unionByName(recomputed.select(*old.columns)).write.mode("overwrite").parquet(facts_path)
+            discard(affected)
 
         batch_max = o_b.agg(F.max(parse_time_text("order_purchase_timestamp")).alias("a"))
         if prev is not None:
@@ -192,9 +186,9 @@ class StateRevenueStore(_Store):
         delta = (
             customer_order_pairs(c_b, o_new).join(lines_by_order(_semi(i_all, o_new, "order_id")), "order_id")
             .unionByName(
-                customer_order_pairs(c_prev, o_b).join(lines_by_order(_semi(i_all, o_b, "order_id")), "order_id")
+                customer_order_pairs(_semi(c_prev, o_b, "customer_id"), o_b).join(lines_by_order(_semi(i_all, o_b, "order_id")), "order_id")
             )
-            .unionByName(customer_order_pairs(c_prev, o_old).join(lines_by_order(i_b), "order_id"))
+            .unionByName(customer_order_pairs(_semi(c_prev, o_old, "customer_id"), o_old).join(lines_by_order(i_b), "order_id"))
         )
         delta_by_state = delta.groupBy("customer_state").agg(
             F.sum("n_lines").alias("n_lines"),

@@ -6,7 +6,9 @@ keys. All rows are made up for the tests.
 """
 
 from orderlens import schemas
+from orderlens.functions.keysets import key_bitmap, rows_marked
 from orderlens.operators import reports, rfm
+from orderlens.plans import incremental
 from orderlens.plans.incremental import FeatureStore, StateRevenueStore
 from tests.conftest import normalise
 from tests.fixtures import CUSTOMERS, ITEMS, ORDERS, _i, _o
@@ -57,3 +59,37 @@ def test_state_revenue_store_matches_full_report(spark, tmp_path):
     t = _all_tables(spark)
     want = reports.revenue_by_state(t["customers"], t["shop_orders"], t["order_items"])
     assert normalise(store.revenue_by_state().collect()) == normalise(want.collect())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_step_drops_untouched_rows_before_any_shuffle(spark, tmp_path, monkeypatch):
+    plans, person_totals = [], incremental.person_totals
+
+    def totals(*tables):
+        plans.extend(map(_plan, tables))
+        return person_totals(*tables)
+
+    monkeypatch.setattr(incremental, "person_totals", totals)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as if all tables were large
+    try:
+        store = FeatureStore(spark, str(tmp_path / "features"))
+        for k, b in enumerate(BATCHES[2:]):
+            store.merge(f"b{k}", **_frames(spark, b))
+    finally:
+        spark.conf.set(threshold, before)
+    assert len(plans) == 6
+    assert not any(f"hashpartitioning({key}" in plan for plan in plans for key in ("customer", "order_id"))
+
+
+def test_rows_of_a_set_of_keys_and_all_others(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 7 = 0, null, concat('k', id % 1000)) AS key")
+    bitmap = key_bitmap(rows.where("id < 200").select("key"))
+    inside, outside = ([r.id for r in rows_marked(rows, "key", bitmap, m).collect()] for m in (True, False))
+    assert sorted(inside + outside) == list(range(3000))
+    wanted = {k for k in range(3000) if k % 7 == 0 or (k % 1000 < 200 and (k % 1000) % 7)}
+    assert wanted <= set(inside) and len(inside) < len(wanted) + 100
