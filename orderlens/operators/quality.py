@@ -9,6 +9,7 @@ and the null key, are collapsed map-side before any join.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.keysets import key_bitmap, rows_marked
 from orderlens.functions.times import is_bad_time_text
 
 
@@ -45,7 +46,12 @@ def _key_checks(df: DataFrame) -> DataFrame:
 
 
 def _repeated_rows(df: DataFrame) -> DataFrame:
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+    """Rows beyond the first of each distinct row; only rows whose hash repeats are shuffled whole."""
+    # equal fractions can have different bytes (0.0 and -0.0), so they are left out of the hash
+    hashed = [f.name for f in df.schema.fields if f.dataType.typeName() not in ("double", "float")]
+    rows = df.withColumn("_hash", F.xxhash64(*hashed))
+    repeated = rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("_hash")
+    distinct_rows = rows_marked(rows, "_hash", key_bitmap(repeated)).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
     return distinct_rows.agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
 
 

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import parse_time_text
-from orderlens.operators import distributions, joins, reports, rfm, segments
+from orderlens.operators import distributions, joins, quality, reports, rfm, segments
 from orderlens.sources.files import RawTables, read_raw_tables
 
 
@@ -96,3 +96,10 @@ def test_time_parsing_matches_python(spark, texts):
     df = spark.createDataFrame([(t,) for t in texts], "s string")
     got = [r[0] for r in df.select(parse_time_text("s")).collect()]
     assert got == [_python_parse(t) for t in texts]
+
+
+def test_repeated_rows_are_found_by_hash_and_counted_exactly(spark):
+    rows = [("a", 0.0), ("a", -0.0), ("a", 1.0), (None, None), (None, None), (None, None), ("b", 2.0)]
+    repeated = quality._repeated_rows(spark.createDataFrame(rows, "key string, price double"))
+    assert repeated.first().repeated_rows == 3
+    assert "hashpartitioning(_hash" in repeated._jdf.queryExecution().executedPlan().toString()
