@@ -15,6 +15,7 @@ much, more occurrences than needed are stored, which changes no count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -33,13 +34,13 @@ _BREAKS = b".,;:!?\n\v\f\r"
 _VALUES = byte_values(b" \t")
 _BREAK = b" . "
 _TO_BREAK = bytes(46 if b in _BREAKS else b for b in range(256))
-_TO_SPACE = bytes(32 if b in _BREAKS else b for b in range(256))
 _BREAK_HASH = next(word_hashes(pa.array([b"."]), _VALUES))[0][0]
 _FILTER_BITS = 1 << 27  # 16 MB
 _ROWS = 1000  # documents whose words are in memory together
 _STORED = 1 << 15  # occurrences in a stored row, about; Parquet and Arrow hold many rows in memory
 _TOGETHER = 16  # stored rows that are extended together
 _COLUMNS = ["phrase", "first", "last", "n"]
+_LONGS = ", ".join(f"{c} long" for c in _COLUMNS)
 
 
 def _phrase(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -52,19 +53,30 @@ def _marked(text: bytes | None) -> bytes:
     return text.translate(_TO_BREAK).replace(b".", _BREAK) + _BREAK if text else _BREAK
 
 
-def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Positions, phrases and languages of all words of blocks of documents (lang_key, text).
+class _Documents(NamedTuple):
+    """Some documents, and where the words of each begin among all words and breaks."""
+
+    lang_keys: np.ndarray
+    text_keys: np.ndarray
+    texts: pa.Array
+    begins: np.ndarray
+
+
+def _word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, _Documents]]:
+    """Positions and phrases of all words of blocks of documents (lang_key, text_key, text), and the document of each.
 
     Words of one piece have adjacent positions, those of different pieces don't.
     """
     for batch in batches:
         for at in range(0, batch.num_rows, _ROWS):
-            lang_keys, texts = batch.slice(at, _ROWS).columns
+            *keys, texts = batch.slice(at, _ROWS).columns
+            lang_keys, text_keys = (k.to_numpy().view(np.uint64) for k in keys)
             marked = pa.array([_marked(t) for t in texts.to_pylist()], pa.large_binary())
             hashes, counts = (np.concatenate(parts) for parts in zip(*word_hashes(marked, _VALUES)))
             own = np.flatnonzero(hashes != _BREAK_HASH)
-            langs = np.repeat(lang_keys.to_numpy().view(np.uint64), counts)[own]
-            yield own, _phrase(langs, hashes[own]), langs
+            owners = np.repeat(np.arange(len(counts)), counts)[own]
+            block = _Documents(lang_keys, text_keys, marked, np.cumsum(counts) - counts)
+            yield own, _phrase(lang_keys[owners], hashes[own]), owners, block
 
 
 def _neighbours(positions: np.ndarray, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,52 +112,57 @@ class Frequent:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words with their language as ``first``, and languages with the number of their words."""
-    for _, phrases, langs in _word_blocks(batches):
-        none = np.zeros(len(langs), np.uint64)
-        for rows in (_counted(phrases, langs, none), _counted(langs, none, none)):
-            yield _signed(rows)
+    """Words with their language as ``first`` and a text that holds them as ``last``, and languages with the number of their words."""
+    for _, phrases, owners, block in _word_blocks(batches):
+        langs, none = block.lang_keys[owners], np.zeros(len(owners), np.uint64)
+        for rows in (_counted(phrases, langs, block.text_keys[owners]), _counted(langs, none, none)):
+            yield _signed(rows, _COLUMNS)
 
 
-def _signed(columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=_COLUMNS)
+def _signed(columns: tuple[np.ndarray, ...], names: list[str]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names=names)
 
 
-def _totals(counts: DataFrame, least: int) -> DataFrame:
-    """The phrases that occur ``least`` times or more; each task has counted its own occurrences."""
+def _word_totals(counts: DataFrame, least: int) -> DataFrame:
+    """The words and languages that occur ``least`` times or more; each task has counted its own occurrences."""
     # the partial counts mostly differ, so they are dealt out before they are summed
     totals = counts.repartition("phrase").groupBy("phrase").agg(
         F.min("first").alias("first"), F.min("last").alias("last"), F.sum("n").alias("n")
     )
-    return materialize(totals.where(F.col("n") >= least), "frequent-phrases")
+    return materialize(totals.where(F.col("n") >= least), "frequent-words")
 
 
-def _spellings(texts: DataFrame, frequent: Frequent) -> DataFrame:
-    """The text of each frequent word (phrase, word)."""
-    sent = texts.sparkSession.sparkContext.broadcast(frequent)
+def _totals(counts: DataFrame, least: int) -> DataFrame:
+    """The phrases that occur ``least`` times or more, from counts of their two parts (first, last, n)."""
 
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: set[tuple[int, bytes]] = set()
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words: dict[int, set[bytes]] = {}
-            for at in range(0, batch.num_rows, _ROWS):
-                lang_keys, few = batch.slice(at, _ROWS).columns
-                for lang, text in zip(lang_keys.to_pylist(), few.to_pylist()):
-                    words.setdefault(lang, set()).update(text.translate(_TO_SPACE).split())
-            for lang, own in words.items():
-                new = [word for word in own if (lang, word) not in known]
-                if not new:
-                    continue
-                hashes = np.concatenate([h for h, _ in word_hashes(pa.array(new, pa.binary()), _VALUES)])
-                phrases = _phrase(np.full(len(new), lang, np.int64).view(np.uint64), hashes)
-                held = np.flatnonzero(sent.value.may_hold(phrases))
-                spelled = [new[k] for k in held]
-                known.update((lang, word) for word in spelled)
-                rows = [pa.array(phrases[held].view(np.int64)), pa.array(spelled, pa.binary())]
-                yield pa.RecordBatch.from_arrays(rows, names=["phrase", "word"])
-
-    found = texts.mapInArrow(spell, "phrase long, word binary")
-    return found.groupBy("phrase").agg(F.min("word").cast("string").alias("word"))
+            first, last, n = (c.to_numpy() for c in batch.columns)
+            yield _signed((_phrase(first.view(np.uint64), last.view(np.uint64)), first, last, n), _COLUMNS)
+
+    totals = counts.repartition("first", "last").groupBy("first", "last").agg(F.sum("n").alias("n"))
+    return materialize(totals.where(F.col("n") >= least).mapInArrow(name, _LONGS), "frequent-phrases")
+
+
+def _spellings(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """The text of each of the frequent ``words`` (phrase, word), from the one text that its row names; rarely more rows."""
+    sent = texts.sparkSession.sparkContext.broadcast(
+        Frequent(words.select(F.col("phrase").bitwiseXOR(F.col("last")).alias("phrase")))
+    )
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for positions, phrases, owners, block in _word_blocks(batches):
+            held = np.flatnonzero(sent.value.may_hold(phrases ^ block.text_keys[owners]))
+            held = np.sort(held[np.unique(phrases[held], return_index=True)[1]])
+            spelled, split, known = [], [], None
+            for owner, at in zip(owners[held].tolist(), (positions[held] - block.begins[owners[held]]).tolist()):
+                if owner != known:
+                    split, known = block.texts[owner].as_py().split(), owner
+                spelled.append(split[at])
+            rows = [pa.array(phrases[held].view(np.int64)), pa.array(spelled, pa.binary())]
+            yield pa.RecordBatch.from_arrays(rows, names=["phrase", "word"])
+
+    return texts.mapInArrow(spell, "phrase long, word binary")
 
 
 def _stored(positions: np.ndarray, phrases: np.ndarray) -> pa.RecordBatch:
@@ -172,7 +189,7 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
 def _extended(relation: DataFrame, frequent: Frequent | None, longer: Frequent | None) -> DataFrame:
     """Phrases one word longer than those of a relation, which is documents or stored occurrences.
 
-    Counts them (phrase, first, last, n), or, if it is known which of them are ``frequent``, gives their
+    Counts them by their parts (first, last, n), or, if it is known which of them are ``frequent``, gives their
     occurrences (positions, phrases).
     """
     of_words = "text" in relation.columns
@@ -187,14 +204,16 @@ def _extended(relation: DataFrame, frequent: Frequent | None, longer: Frequent |
             positions, first, last = _neighbours(positions, phrases)
             phrases = _phrase(first, last)
             if longer is None:
-                yield _signed(_counted(phrases, first, last))
+                _, first, last, n = _counted(phrases, first, last)
+                order = np.argsort(first)  # equal parts side by side take less room in a shuffle
+                yield _signed((first[order], last[order], n[order]), _COLUMNS[1:])
                 continue
             held = longer.may_hold(phrases)
             if held.any():
                 yield _stored(positions[held], phrases[held])
 
     stored = "positions array<bigint>, phrases array<bigint>"
-    return relation.mapInArrow(extend, stored if longer else "phrase long, first long, last long, n long")
+    return relation.mapInArrow(extend, stored if longer else "first long, last long, n long")
 
 
 def _described(counts: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -221,15 +240,15 @@ def phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, to
     null lang counts as ``und``; null and empty texts have no words; repeated rows count each.
     """
     lang = F.coalesce(F.col("lang").cast("string"), F.lit("und"))
-    texts = documents.select(
-        F.xxhash64(lang).alias("lang_key"), lower_ascii(text_of("text")).cast("binary").alias("text")
-    )
-    counts = _totals(texts.mapInArrow(_count_words, ", ".join(f"{c} long" for c in _COLUMNS)), least)
+    text = lower_ascii(text_of("text")).cast("binary")
+    texts = documents.select(F.xxhash64(lang).alias("lang_key"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    counts = _word_totals(texts.mapInArrow(_count_words, _LONGS), least)
     totals = counts.where("first = 0").select(F.col("phrase").alias("lang_key"), F.col("n").alias("total"))
     words = counts.where("first <> 0")
     frequent = Frequent(words)
     none = F.array().cast("array<bigint>")
-    known = words.join(_spellings(texts, frequent), "phrase").withColumnRenamed("first", "lang_key").join(totals, "lang_key")
+    spelled = _spellings(texts, words).groupBy("phrase").agg(F.min("word").cast("string").alias("word"))
+    known = words.drop("last").join(spelled, "phrase").withColumnRenamed("first", "lang_key").join(totals, "lang_key")
     known = materialize(
         known.select("phrase", "n", "lang_key", "total", "word", F.col("word").alias("text"), none.alias("heads"), none.alias("tails")),
         "words",

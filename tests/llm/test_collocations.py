@@ -66,3 +66,13 @@ def test_stored_rows_are_small_and_part_no_neighbours():
     found = [np.concatenate([block[side] for block in blocks]) for side in (1, 2)]
     half = len(expected) // 2
     assert all((f == np.tile(e, 2)).all() for f, e in zip(found, (expected[:half], expected[half:])))
+
+
+def test_a_word_is_spelled_in_one_text_however_many_hold_it(spark):
+    rows = [(1, k, f"common words. in text {k}".encode()) for k in range(3000)]
+    texts = spark.createDataFrame(rows, "lang_key long, text_key long, text binary").repartition(6)
+    words = collocations._word_totals(texts.mapInArrow(collocations._count_words, collocations._LONGS), 100).where("first <> 0")
+    spelled = collocations._spellings(texts, words)
+    found = words.join(spelled, "phrase").select("word").collect()
+    assert {bytes(r.word) for r in found} == {b"common", b"words", b"in", b"text"}
+    assert spelled.count() < 10
