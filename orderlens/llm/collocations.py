@@ -15,6 +15,7 @@ much, more occurrences than needed are stored, which changes no count.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +40,8 @@ _FILTER_BITS = 1 << 27  # 16 MB
 _ROWS = 1000  # documents whose words are in memory together
 _STORED = 1 << 15  # occurrences in a stored row, about; Parquet and Arrow hold many rows in memory
 _TOGETHER = 16  # stored rows that are extended together
+_SUMMED = 3 << 19  # counts that a task holds to sum those of equal phrases
+_SENT = 1 << 18  # counts that leave a task together
 _COLUMNS = ["phrase", "first", "last", "n"]
 _LONGS = ", ".join(f"{c} long" for c in _COLUMNS)
 
@@ -93,6 +96,38 @@ def _counted(*columns: np.ndarray) -> tuple[np.ndarray, ...]:
     return (*(c[order[begins]] for c in columns), np.diff(np.append(begins, len(order))))
 
 
+def _sums(blocks: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """Counts of phrases (phrase, first, last, n) from some blocks, those of equal phrases summed."""
+    phrases, first, last, n = zip(*blocks)  # joined one column at a time, to hold less at once
+    ordered = np.concatenate(phrases)
+    order = np.argsort(ordered)
+    ordered = ordered[order]
+    begins = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(order) else order
+    sums = np.add.reduceat(np.concatenate(n)[order], begins) if len(order) else n[0]
+    kept = order[begins]
+    return ordered[begins], np.concatenate(first)[kept], np.concatenate(last)[kept], sums
+
+
+def _summed(counts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Counts of phrases (phrase, first, last, n) from many blocks, where equal phrases are summed as far as memory allows.
+
+    Otherwise a phrase would leave the task again for each block that holds it.
+    """
+    held, size = [], 0
+    for block in chain(counts, [None]):
+        if block:
+            held.append(block)
+            size += len(block[0])
+        if held and (size >= _SUMMED or not block):
+            held = [_sums(held)]
+            size = len(held[0][0])
+            if size > _SUMMED // 2 or not block:
+                order = np.argsort(held[0][1])  # equal parts side by side take less room in a shuffle
+                for at in range(0, size, _SENT):
+                    yield tuple(c[order[at : at + _SENT]] for c in held[0])
+                held, size = [], 0
+
+
 class Frequent:
     """A bitmap of the phrases that may be frequent."""
 
@@ -113,10 +148,15 @@ class Frequent:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with their language as ``first`` and a text that holds them as ``last``, and languages with the number of their words."""
-    for _, phrases, owners, block in _word_blocks(batches):
-        langs, none = block.lang_keys[owners], np.zeros(len(owners), np.uint64)
-        for rows in (_counted(phrases, langs, block.text_keys[owners]), _counted(langs, none, none)):
-            yield _signed(rows, _COLUMNS)
+
+    def counts() -> Iterator[tuple[np.ndarray, ...]]:
+        for _, phrases, owners, block in _word_blocks(batches):
+            langs, none = block.lang_keys[owners], np.zeros(len(owners), np.uint64)
+            yield _counted(phrases, langs, block.text_keys[owners])
+            yield _counted(langs, none, none)
+
+    for rows in _summed(counts()):
+        yield _signed(rows, _COLUMNS)
 
 
 def _signed(columns: tuple[np.ndarray, ...], names: list[str]) -> pa.RecordBatch:
@@ -195,25 +235,29 @@ def _extended(relation: DataFrame, frequent: Frequent | None, longer: Frequent |
     of_words = "text" in relation.columns
     sent = relation.sparkSession.sparkContext.broadcast((frequent, longer))
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequent, longer = sent.value
+    def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        frequent, _ = sent.value
         for positions, phrases, *_ in _word_blocks(batches) if of_words else _occurrences(batches):
             if frequent:
                 held = frequent.may_hold(phrases)
                 positions, phrases = positions[held], phrases[held]
-            positions, first, last = _neighbours(positions, phrases)
+            yield _neighbours(positions, phrases)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, *parts in _summed(_counted(_phrase(first, last), first, last) for _, first, last in extensions(batches)):
+            yield _signed(parts, _COLUMNS[1:])
+
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, longer = sent.value
+        for positions, first, last in extensions(batches):
             phrases = _phrase(first, last)
-            if longer is None:
-                _, first, last, n = _counted(phrases, first, last)
-                order = np.argsort(first)  # equal parts side by side take less room in a shuffle
-                yield _signed((first[order], last[order], n[order]), _COLUMNS[1:])
-                continue
             held = longer.may_hold(phrases)
             if held.any():
                 yield _stored(positions[held], phrases[held])
 
-    stored = "positions array<bigint>, phrases array<bigint>"
-    return relation.mapInArrow(extend, stored if longer else "first long, last long, n long")
+    if longer is None:
+        return relation.mapInArrow(count, "first long, last long, n long")
+    return relation.mapInArrow(extend, "positions array<bigint>, phrases array<bigint>")
 
 
 def _described(counts: DataFrame, shorter: DataFrame) -> DataFrame:

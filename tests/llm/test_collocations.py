@@ -76,3 +76,25 @@ def test_a_word_is_spelled_in_one_text_however_many_hold_it(spark):
     found = words.join(spelled, "phrase").select("word").collect()
     assert {bytes(r.word) for r in found} == {b"common", b"words", b"in", b"text"}
     assert spelled.count() < 10
+
+
+def test_a_phrase_leaves_a_task_once_however_many_blocks_hold_it(spark):
+    rows = [(1, k, b"some common words") for k in range(5 * collocations._ROWS)]
+    texts = spark.createDataFrame(rows, "lang_key long, text_key long, text binary").coalesce(1)
+    pairs = collocations._extended(texts, None, None).collect()
+    assert [r.n for r in pairs] == [len(rows)] * 2
+    words = texts.mapInArrow(collocations._count_words, collocations._LONGS).collect()
+    assert sorted(r.n for r in words) == [len(rows)] * 3 + [3 * len(rows)]
+
+
+def test_sums_are_whole_when_a_task_cannot_hold_all_counts(monkeypatch):
+    monkeypatch.setattr(collocations, "_SUMMED", 50)
+    monkeypatch.setattr(collocations, "_SENT", 7)
+    rng = np.random.default_rng(5)
+    blocks = [rng.integers(0, 90, 20).astype(np.uint64) for _ in range(40)]
+    totals = Counter()
+    for phrases, first, last, n in collocations._summed(collocations._counted(b, b + np.uint64(1), b) for b in blocks):
+        assert len(n) <= 7 and (first == phrases + np.uint64(1)).all() and (last == phrases).all()
+        totals.update(dict(zip(phrases.tolist(), n.tolist())))
+    assert totals == Counter(np.concatenate(blocks).tolist())
+    assert list(collocations._summed(iter([]))) == []
