@@ -4,7 +4,8 @@ The relation of length k holds an occurrence of a phrase of k words in each row:
 text, its position and the phrase. Joining two such rows of adjacent positions in one piece
 gives the occurrences of length k + 1. These are grouped and counted, and only those of frequent
 phrases are stored for the next length, in the order of piece and position, so that
-the join is a single pass over neighbours and needs no shuffle.
+the join is a single pass over neighbours and needs no shuffle. Most phrases of three words or more
+are rare though their parts are frequent; counters shared by many phrases rule these out first.
 
 Occurrences are kept in blocks, one row for several documents, and phrases as 64-bit
 hashes of language and words. Counts cover all occurrences and are exact. Which
@@ -42,6 +43,10 @@ _STORED = 1 << 15  # occurrences in a stored row, about; Parquet and Arrow hold
 _TOGETHER = 16  # stored rows that are extended together
 _SUMMED = 3 << 19  # counts that a task holds to sum those of equal phrases
 _SENT = 1 << 18  # counts that leave a task together
+_COUNTERS = 1 << 26  # shared counters of a task at most, a byte each; with too few of them more phrases are counted exactly
+_PART = 1 << 15  # counters in a row
+_SHARING = 8  # occurrences for each counter, about
+_FULL = 255  # a counter that holds this many or more
 _COLUMNS = ["phrase", "first", "last", "n"]
 _LONGS = ", ".join(f"{c} long" for c in _COLUMNS)
 
@@ -131,18 +136,19 @@ def _summed(counts: Iterator[tuple[np.ndarray, ...]]) -> Iterator[tuple[np.ndarr
 class Frequent:
     """A bitmap of the phrases that may be frequent."""
 
-    def __init__(self, phrases: DataFrame) -> None:
-        bit = F.pmod("phrase", F.lit(_FILTER_BITS)) + 1  # Spark's bitmaps begin with 1
+    def __init__(self, phrases: DataFrame, size: int = _FILTER_BITS) -> None:
+        bit = F.pmod("phrase", F.lit(size)) + 1  # Spark's bitmaps begin with 1
         parts = phrases.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
             F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")
         )
-        self._bits = np.zeros(_FILTER_BITS // 8, np.uint8)
+        self._last = np.uint64(size - 1)
+        self._bits = np.zeros(size // 8, np.uint8)
         for bucket, bits in parts.collect():
             begin = (bucket - 1) * len(bits)
             self._bits[begin : begin + len(bits)] = np.frombuffer(bits, np.uint8)
 
     def may_hold(self, phrases: np.ndarray) -> np.ndarray:
-        bit = phrases & np.uint64(_FILTER_BITS - 1)
+        bit = phrases & self._last
         return (self._bits[(bit >> np.uint64(3)).view(np.int64)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
@@ -226,29 +232,68 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
             yield positions + np.repeat(np.cumsum(spans) - spans - first, counts), phrases.flatten().to_numpy().view(np.uint64)
 
 
-def _extended(relation: DataFrame, frequent: Frequent | None, longer: Frequent | None) -> DataFrame:
+def _likely(relation: DataFrame, occurrences: int, least: int) -> Frequent:
+    """Which phrases one word longer than the stored ones may occur ``least`` times or more.
+
+    Phrases share counters, so that a phrase occurs at most as often as its counter says.
+    """
+    size = min(max(1 << (occurrences // _SHARING).bit_length(), _PART), _COUNTERS)
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counters = np.zeros(size, np.uint8)
+        for block in _occurrences(batches):
+            _, first, last = _neighbours(*block)
+            at, n = _counted((_phrase(first, last) & np.uint64(size - 1)).view(np.int64))
+            counters[at] = np.minimum(counters[at] + n, _FULL)
+        for begin in range(0, size, _PART):
+            part = counters[begin : begin + _PART]
+            if part.any():
+                yield pa.RecordBatch.from_arrays([pa.array([begin]), pa.array([part.tobytes()])], names=["begin", "counters"])
+
+    def reached(parts: pa.Table) -> pa.Table:
+        sums = np.zeros(_PART, np.int64)
+        for part in parts["counters"]:
+            counters = np.frombuffer(part.as_py(), np.uint8)
+            sums += counters
+            sums[counters == _FULL] += least  # it may stand for any number
+        return pa.table({"phrase": np.flatnonzero(sums >= least) + parts["begin"][0].as_py()})
+
+    counters = relation.mapInArrow(tally, "begin long, counters binary")
+    return Frequent(counters.groupBy("begin").applyInArrow(reached, "phrase long"), size)
+
+
+def _extended(relation: DataFrame, frequent: Frequent | None, longer: Frequent | None, likely: Frequent | None = None) -> DataFrame:
     """Phrases one word longer than those of a relation, which is documents or stored occurrences.
 
-    Counts them by their parts (first, last, n), or, if it is known which of them are ``frequent``, gives their
-    occurrences (positions, phrases).
+    Counts them by their parts (first, last, n), only the ``likely`` ones if given, or, if it is known which
+    of them are frequent (``longer``), gives their occurrences (positions, phrases).
     """
     of_words = "text" in relation.columns
-    sent = relation.sparkSession.sparkContext.broadcast((frequent, longer))
+    sent = relation.sparkSession.sparkContext.broadcast((frequent, longer, likely))
 
     def extensions(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        frequent, _ = sent.value
+        frequent, *_ = sent.value
         for positions, phrases, *_ in _word_blocks(batches) if of_words else _occurrences(batches):
             if frequent:
                 held = frequent.may_hold(phrases)
                 positions, phrases = positions[held], phrases[held]
             yield _neighbours(positions, phrases)
 
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        *_, likely = sent.value
+        for _, first, last in extensions(batches):
+            phrases = _phrase(first, last)
+            if likely:
+                held = likely.may_hold(phrases)
+                phrases, first, last = phrases[held], first[held], last[held]
+            yield _counted(phrases, first, last)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, *parts in _summed(_counted(_phrase(first, last), first, last) for _, first, last in extensions(batches)):
+        for _, *parts in _summed(counts(batches)):
             yield _signed(parts, _COLUMNS[1:])
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, longer = sent.value
+        _, longer, _ = sent.value
         for positions, first, last in extensions(batches):
             phrases = _phrase(first, last)
             held = longer.may_hold(phrases)
@@ -297,9 +342,11 @@ def phrases(documents: DataFrame, longest: int = LONGEST, least: int = LEAST, to
         known.select("phrase", "n", "lang_key", "total", "word", F.col("word").alias("text"), none.alias("heads"), none.alias("tails")),
         "words",
     )
-    relation, found = texts, []
+    relation, found, likely = texts, [], None
     for length in range(2, longest + 1):
-        counts = _totals(_extended(relation, frequent if length == 2 else None, None), least)
+        if length > 2:
+            likely = _likely(relation, counts.agg(F.sum("n")).first()[0] or 0, least)
+        counts = _totals(_extended(relation, frequent if length == 2 else None, None, likely), least)
         known = materialize(_described(counts, known), "phrases")
         found.append(known)
         if length < longest:

@@ -98,3 +98,27 @@ def test_sums_are_whole_when_a_task_cannot_hold_all_counts(monkeypatch):
         totals.update(dict(zip(phrases.tolist(), n.tolist())))
     assert totals == Counter(np.concatenate(blocks).tolist())
     assert list(collocations._summed(iter([]))) == []
+
+
+def test_rare_phrases_of_frequent_parts_are_not_counted_one_by_one(spark, monkeypatch):
+    rng = random.Random(6)
+    words = [f"w{i}" for i in range(30)]
+    rows = [("en", " ".join(rng.choices(words, k=100))) for _ in range(400)] + [("en", "w1 w2 w3 w4")] * 25
+    counted, totals = [], collocations._totals
+
+    def spy(counts, least):
+        counted.append(counts.count())
+        return totals(counts, least)
+
+    monkeypatch.setattr(collocations, "_totals", spy)
+    docs = spark.createDataFrame(rows, "lang string, text string").repartition(3)
+    assert sorted(map(tuple, collocations.phrases(docs, least=20).collect())) == brute_force(rows, 20)
+    # nearly all pairs are frequent, but only two of about 20,000 phrases of three words
+    assert counted[0] > 900 and 2 <= counted[1] < 100 and 1 <= counted[2] < 100
+
+
+def test_a_full_counter_stands_for_any_number(spark):
+    rows = [("en", "a b c d")] * 1200
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    found = sorted(map(tuple, collocations.phrases(docs, least=1000).collect()))
+    assert found == brute_force(rows, 1000) and [r[2] for r in found] == ["a b c d"]
