@@ -1,48 +1,56 @@
 """Data-quality checks of the raw tables, run before the analytics.
 
 Counts the rows, repeats, missing keys, orphans and malformed purchase times
-that the person-level results silently absorb. Every check is an aggregate
-over per-key counts (one row per key value), so keys that repeat many times,
-and the null key, are collapsed map-side before any join.
+that the person-level results silently absorb. Two tables that share a key are
+counted together, one row per key value, so one pass over both answers every
+question about that key. Keys that repeat many times, and the null key, are
+collapsed map-side.
 """
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.keysets import key_bitmap, rows_marked
 from orderlens.functions.times import is_bad_time_text
 
 
-def _key_counts(df: DataFrame, key: str) -> DataFrame:
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-
-
-def _distinct_keys(df: DataFrame, key: str) -> DataFrame:
-    return df.select(key).where(F.col(key).isNotNull()).distinct()
+def _counts_by_key(key: str, one: DataFrame, other: DataFrame) -> DataFrame:
+    """For each value of ``key``, null included, how many values every other column of the two tables has."""
+    rows = one.unionByName(other, allowMissingColumns=True)
+    return rows.groupBy(key).agg(*[F.count(c).alias(c) for c in rows.columns if c != key])
 
 
-def _rows(table: str, one_row: DataFrame) -> DataFrame:
-    """Turn a one-row aggregate (one column per check) into (table, check, count) rows."""
-    checks = [
+def _checks(df: DataFrame, counts: dict[str, dict[str, Column]]) -> DataFrame:
+    """(table, check, count) rows of the aggregates given by table and check, in one aggregate of ``df``."""
+    found = [
         F.struct(
             F.lit(table).alias("table_name"),
-            F.lit(c).alias("check_name"),
-            F.coalesce(F.col(c), F.lit(0)).cast("long").alias("row_count"),
+            F.lit(check).alias("check_name"),
+            F.coalesce(count, F.lit(0)).cast("long").alias("row_count"),
         )
-        for c in one_row.columns
+        for table, checks in counts.items()
+        for check, count in checks.items()
     ]
-    return one_row.select(F.inline(F.array(*checks)))
+    return df.agg(F.array(*found).alias("found")).select(F.inline("found"))
 
 
-def _key_checks(df: DataFrame) -> DataFrame:
-    """rows, null_key and repeated_key from the per-key counts, in one aggregate."""
-    key = df.columns[0]
+def _key_checks(key: str, n: str) -> dict[str, Column]:
+    """rows, null_key and repeated_key of a table that has ``n`` rows for each value of its key."""
     is_null = F.col(key).isNull()
-    return _key_counts(df, key).agg(
-        F.sum("n").alias("rows"),
-        F.sum(F.when(is_null, F.col("n"))).alias("null_key"),
-        F.count_if(~is_null & (F.col("n") >= 2)).alias("repeated_key"),
-    )
+    return {
+        "rows": F.sum(n),
+        "null_key": F.sum(F.when(is_null, F.col(n))),
+        "repeated_key": F.count_if(~is_null & (F.col(n) >= 2)),
+    }
+
+
+def _unmatched(key: str, n: str, other: str, count_null: bool) -> Column:
+    """Rows of a table whose key no row of the other table has; null keys count if asked."""
+    is_null = F.col(key).isNull()
+    alone = F.col(other) == 0
+    return F.sum(F.when(is_null | alone if count_null else ~is_null & alone, F.col(n)))
 
 
 def _repeated_rows(df: DataFrame) -> DataFrame:
@@ -55,38 +63,42 @@ def _repeated_rows(df: DataFrame) -> DataFrame:
     return distinct_rows.agg(F.sum(F.col("n") - 1).alias("repeated_rows"))
 
 
-def _unmatched(df: DataFrame, key: str, other: DataFrame, other_key: str, count_null: bool, name: str) -> DataFrame:
-    """Rows of df whose key matches no row of other; null keys count if asked."""
-    kc = _key_counts(df, key)
-    known = _distinct_keys(other.select(F.col(other_key).alias(key)), key)
-    keyed = kc.where(F.col(key).isNotNull()).join(known, key, "left_anti").select("n")
-    parts = keyed.unionByName(kc.where(F.col(key).isNull()).select("n")) if count_null else keyed
-    return parts.agg(F.sum("n").alias(name))
-
-
 def table_quality_report(customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """table_name, check_name, row_count for every check of the three raw tables."""
+    one = F.lit(1)
+    by_customer = _counts_by_key(
+        "customer_id",
+        customers.select("customer_id", one.alias("records")),
+        shop_orders.select("customer_id", one.alias("orders")),
+    )
+    is_bad_time = is_bad_time_text("order_purchase_timestamp")
+    by_order = _counts_by_key(
+        "order_id",
+        shop_orders.select("order_id", one.alias("orders"), F.when(is_bad_time, one).alias("bad_times")),
+        order_items.select("order_id", one.alias("lines"), F.when(F.col("price").isNull(), one).alias("null_prices")),
+    )
     parts = [
-        _rows("customers", _key_checks(customers)),
-        _rows("customers", _repeated_rows(customers)),
-        _rows("customers", _unmatched(customers, "customer_id", shop_orders, "customer_id", True, "no_orders")),
-        _rows("shop_orders", _key_checks(shop_orders)),
-        _rows("shop_orders", _repeated_rows(shop_orders)),
-        _rows("shop_orders", _unmatched(shop_orders, "customer_id", customers, "customer_id", False, "orphan")),
-        _rows("shop_orders", _unmatched(shop_orders, "order_id", order_items, "order_id", True, "no_lines")),
-        _rows(
-            "shop_orders",
-            shop_orders.agg(F.count_if(is_bad_time_text("order_purchase_timestamp")).alias("bad_purchase_time")),
+        _checks(
+            by_customer,
+            {
+                "customers": _key_checks("customer_id", "records")
+                | {"no_orders": _unmatched("customer_id", "records", "orders", True)},
+                "shop_orders": {"orphan": _unmatched("customer_id", "orders", "records", False)},
+            },
+        ),
+        _checks(
+            by_order,
+            {
+                "shop_orders": _key_checks("order_id", "orders")
+                | {"no_lines": _unmatched("order_id", "orders", "lines", True), "bad_purchase_time": F.sum("bad_times")},
+                "order_items": _key_checks("order_id", "lines")
+                | {"orphan": _unmatched("order_id", "lines", "orders", False), "null_price": F.sum("null_prices")},
+            },
         ),
-        _rows("order_items", _key_checks(order_items)),
-        _rows("order_items", _repeated_rows(order_items)),
-        _rows("order_items", _unmatched(order_items, "order_id", shop_orders, "order_id", False, "orphan")),
-        _rows("order_items", order_items.agg(F.count_if(F.col("price").isNull()).alias("null_price"))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for table, df in (("customers", customers), ("shop_orders", shop_orders), ("order_items", order_items)):
+        parts.append(_checks(_repeated_rows(df), {table: {"repeated_rows": F.sum("repeated_rows")}}))
+    return reduce(DataFrame.unionByName, parts)
 
 
 _BAD_TIME_SQL = (

@@ -103,3 +103,34 @@ def test_repeated_rows_are_found_by_hash_and_counted_exactly(spark):
     repeated = quality._repeated_rows(spark.createDataFrame(rows, "key string, price double"))
     assert repeated.first().repeated_rows == 3
     assert "hashpartitioning(_hash" in repeated._jdf.queryExecution().executedPlan().toString()
+
+
+def test_quality_report_counts_each_key_in_one_pass_over_its_tables(spark, tmp_path):
+    # made-up rows with null keys, repeated rows, orphans and a malformed time
+    tables = {
+        "customers": [("c1", "u1"), ("c1", "u1"), ("c2", "u2"), (None, "u3")],
+        "shop_orders": [("o1", "c1", "2018-01-01 00:00:00"), ("o2", "c9", "soon"), (None, None, None), ("o3", "c1", ""), ("o3", "c2", "")],
+        "order_items": [("o1", 1.0), ("o1", None), ("o9", 2.0), (None, 3.0), (None, 3.0)],
+    }
+    columns = {
+        "customers": ["customer_id", "customer_unique_id"],
+        "shop_orders": ["order_id", "customer_id", "order_purchase_timestamp"],
+        "order_items": ["order_id", "price"],
+    }
+    frames = []
+    for name, rows in tables.items():
+        types = ", ".join(f"{c} {'double' if c == 'price' else 'string'}" for c in columns[name])
+        spark.createDataFrame(rows, types).write.parquet(str(tmp_path / name))
+        frames.append(spark.read.parquet(str(tmp_path / name)))
+    report = quality.table_quality_report(*frames)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    # two passes find repeated rows, and each key costs one pass over either table that has it
+    assert plan.count("FileScan parquet") == 10
+    assert "SortMergeJoin" not in plan
+    found = {(r.table_name, r.check_name): r.row_count for r in report.collect()}
+    names = ("rows", "repeated_rows", "null_key", "repeated_key")
+    assert found == {
+        **{("customers", c): n for c, n in zip((*names, "no_orders"), (4, 1, 1, 1, 1))},
+        **{("shop_orders", c): n for c, n in zip((*names, "orphan", "no_lines", "bad_purchase_time"), (5, 0, 1, 1, 1, 4, 1))},
+        **{("order_items", c): n for c, n in zip((*names, "orphan", "null_price"), (5, 1, 2, 1, 1, 1))},
+    }
