product_suggestions: drop candidates that can't be suggested before they are grouped

Symptom: Tasks of product_suggestions spilled to disk while they grouped and sorted candidates, five times as many as are suggested in the end.
Evidence: On 0.10 GB with a heap of 2 GB and 4 shuffle partitions, 452 MB were spilled. With 12 partitions and more memory the largest task held 440 MB and the query took 975 CPU seconds a GB and 0.51 GB of disk.
Fix: Each person gets a limit, the best of the partners that begin the next level of their products; enough better products come before it, so what ranks behind it is dropped in the join. Owned products are sorted out while candidates are grouped instead of by another sorted join, and the ranked partners are stored once.
Effect: at 1 GB of input CPU 1506 -> 1478 s, shuffle 11.05 -> 9.95 GB, spill 2.01 -> 0.02 GB, read 3.27 -> 3.50 GB, longest task 25 -> 19 s, peak JVM execution memory of a task 1476 -> 1007 MB; at 6 GB of input CPU 7927 -> 6625 s, shuffle 85.90 -> 76.27 GB, spill 1.06 -> 0.49 GB, read 19.44 -> 20.91 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 1283 -> 1393 MB; with hot keys, at 1 GB of input CPU 1496 -> 1195 s, shuffle 10.54 -> 8.73 GB, spill 1.81 -> 0.04 GB, read 3.16 -> 3.36 GB, longest task 31 -> 12 s, peak JVM execution memory of a task 1577 -> 1644 MB.

@@ -54,13 +54,41 @@ def _numbered(rows: DataFrame, column: str, number: str) -> DataFrame:
     return materialize(ordered.withColumn(number, F.monotonically_increasing_id()), number)
 
 
+def _offers(bought: DataFrame, partners: DataFrame, k: int) -> DataFrame:
+    """person, product_id and score of all partners that can be among a person's ``k`` suggestions.
+
+    The partner that begins the next level of a product has enough better ones before it,
+    so nothing that ranks behind it is suggested. The best such partner among all products
+    of a person is their limit, and what ranks behind it is dropped before it is grouped.
+    """
+    n_bought = bought.groupBy("person").agg(F.count(F.lit(1)).alias("b"))
+    owned = (
+        bought.join(n_bought, "person")
+        .withColumn("reach", F.col("b") + F.lit(k - 1))
+        .withColumn("last_level", F.floor(F.log2("reach")).cast("int"))
+    )
+    order = F.struct((-F.col("n_together")).alias("fewer"), "partner")
+    level_starts = partners.where(F.col("place") == F.pow(F.lit(2), F.col("level"))).select(
+        "product_id", (F.col("level") - 1).alias("last_level"), order.alias("start")
+    )
+    limits = owned.join(level_starts, ["product_id", "last_level"]).groupBy("person").agg(F.min("start").alias("limit"))
+    levels = F.explode(F.sequence(F.lit(0), F.col("last_level"))).alias("level")
+    wanted = owned.join(limits, "person", "left").select("person", "product_id", "reach", "limit", levels)
+    # in memory the partners take many times the size of their files, which must not get them sent to every task
+    return (
+        wanted.join(partners.hint("merge"), ["product_id", "level"])
+        .where((F.col("place") <= F.col("reach")) & (F.col("limit").isNull() | (order < F.col("limit"))))
+        .select("person", F.col("partner").alias("product_id"), F.col("n_together").alias("score"))
+    )
+
+
 def product_suggestions(
     customers: DataFrame, shop_orders: DataFrame, order_items: DataFrame, k: int = SUGGESTIONS
 ) -> DataFrame:
     """Per person the ``k`` products not yet bought that sell most often with one they own.
 
-    A person with b products can have bought at most b partners of a product, so the
-    first k + b partners of each product hold all suggestions. Partners are ranked once per
+    A person with b products has bought at most b - 1 partners of a product, so the
+    first k + b - 1 partners of each product hold all suggestions. Partners are ranked once per
     product and stored in levels of doubling size; a person reads only the levels
     needed, and never the whole partner list of a very common product.
 
@@ -75,29 +103,32 @@ def product_suggestions(
         pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("partner"), "n_together")
     )
     best_first = Window.partitionBy("product_id").orderBy(F.desc("n_together"), "partner")
-    partners = both_ways.withColumn("place", F.row_number().over(best_first)).withColumn(
-        "level", F.floor(F.log2("place")).cast("int")
+    ranked_partners = both_ways.withColumn("place", F.row_number().over(best_first)).select(
+        "product_id",
+        "partner",
+        "n_together",
+        "place",
+        F.floor(F.log2("place")).cast("int").alias("level"),
     )
+    partners = materialize(ranked_partners, "partners")
+    discard(pairs)
 
     named_bought = materialize(bought_products(customers, shop_orders, rows), "bought-by-name")
     persons = _numbered(named_bought, "customer_unique_id", "person")
     bought = materialize(named_bought.join(persons, "customer_unique_id").select("person", "product_id"), "bought")
     discard(named_bought)
-    n_bought = bought.groupBy("person").agg(F.count(F.lit(1)).alias("b"))
-    reach = F.col("b") + F.lit(k)
-    levels = F.explode(F.sequence(F.lit(0), F.floor(F.log2(reach)).cast("int"))).alias("level")
-    wanted = bought.join(n_bought, "person").select("person", "product_id", reach.alias("reach"), levels)
+    offered = _offers(bought, partners, k).withColumn("is_owned", F.lit(False))
+    already = bought.select("person", "product_id", F.lit(None).cast("long").alias("score"), F.lit(True).alias("is_owned"))
     candidates = (
-        wanted.join(partners, ["product_id", "level"])
-        .where(F.col("place") <= F.col("reach"))
-        .groupBy("person", F.col("partner").alias("product_id"))
-        .agg(F.max("n_together").alias("score"))
-        .join(bought, ["person", "product_id"], "left_anti")
+        offered.unionByName(already)
+        .groupBy("person", "product_id")
+        .agg(F.max("score").alias("score"), F.max("is_owned").alias("is_owned"))
+        .where(~F.col("is_owned"))
     )
     best = Window.partitionBy("person").orderBy(F.desc("score"), "product_id")
     ranked = candidates.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     found = materialize(ranked.select("person", "rank", F.col("product_id").alias("product"), "score"), "suggestions")
-    for step in (rows, pairs, bought):
+    for step in (rows, partners, bought):
         discard(step)
     return found.join(persons, "person").join(products, "product").select("customer_unique_id", "rank", "product_id", "score")
 

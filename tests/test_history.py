@@ -4,6 +4,9 @@ All ids, dates and amounts are made up for the tests.
 """
 
 import datetime as dt
+import random
+from collections import Counter, defaultdict
+from itertools import permutations
 
 import numpy as np
 import pytest
@@ -128,6 +131,41 @@ def test_affinity_and_suggestions(spark):
     assert _sorted(baskets.product_suggestions(*tables, k=1)) == [("p", 1, "c", 2), ("r", 1, "b", 2)]
 
 
+def test_suggestions_match_a_plain_search(spark):
+    # made-up orders with ties, repeated lines and null ids; some persons own many products
+    dice = random.Random(5)
+    baskets_of = {str(o): {f"p{int(dice.paretovariate(0.7)) % 60:02d}" for _ in range(dice.randint(1, 6))} for o in range(300)}
+    owner = {o: f"u{int(dice.paretovariate(0.9)) % 40:02d}" for o in baskets_of}
+    lines = [(o, p, 1.0) for o, ps in baskets_of.items() for p in ps] + [("1", None, 1.0), (None, "p01", 1.0)]
+    orders = [_order(o, f"c{o}", None) for o in baskets_of if o != "7"] + [_order(None, "c7", None)]
+    records = [(f"c{o}", u if o != "9" else None) for o, u in owner.items()] + [(None, "u01")]
+    tables = _tables(spark, records * 2, orders + orders[:9], lines + lines[:50])
+
+    together = Counter(pair for ps in baskets_of.values() for pair in permutations(ps, 2))
+    owned = defaultdict(set)
+    for o, ps in baskets_of.items():
+        if o not in ("7", "9"):
+            owned[owner[o]] |= ps
+    expected = []
+    for person, mine in owned.items():
+        scores = defaultdict(int)
+        for (a, b), n in together.items():
+            if a in mine and b not in mine:
+                scores[b] = max(scores[b], n)
+        best = sorted(scores.items(), key=lambda x: (-x[1], x[0]))[:3]
+        expected += [(person, rank, product, n) for rank, (product, n) in enumerate(best, 1)]
+    assert _sorted(baskets.product_suggestions(*tables, k=3)) == sorted(expected)
+
+
+def test_partners_behind_the_limit_of_a_person_are_not_offered(spark):
+    # every partner of product 2 sells less than the first partners of product 1
+    places = [(p, 50 * p + n, 100 // p - n, n, n.bit_length() - 1) for p in (1, 2) for n in range(1, 41)]
+    partners = spark.createDataFrame(places, "product_id long, partner long, n_together long, place int, level int")
+    bought = spark.createDataFrame([(1, 1), (1, 2), (2, 2)], "person long, product_id long")
+    offers = baskets._offers(bought, partners, k=2)
+    assert _sorted(offers) == [(1, 51, 99), (1, 52, 98), (1, 53, 97), (2, 101, 49), (2, 102, 48)]
+
+
 def test_scorecard_of_a_seller(spark):
     t = "2022-03-%02d 12:00:00"
     orders = [
