@@ -43,11 +43,20 @@ def _semi(rows: DataFrame, keys: DataFrame, col: str) -> DataFrame:
     return rows_marked(rows, col, key_bitmap(keys.select(col)))
 
 
+def _sums(rows: DataFrame) -> tuple[int, int]:
+    """Row count and sum of row hashes, which need no shuffle."""
+    row_hash = F.xxhash64(*rows.columns).cast("decimal(38,0)")
+    n, hashes = rows.agg(F.count(F.lit(1)), F.sum(row_hash)).first()
+    return n, int(hashes or 0)
+
+
 class _Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.ledger = Ledger(spark, self.root)
+        self._summed_steps = 0
+        self._customer_sums = (0, 0)
 
     def _committed(self) -> list[int]:
         return [s for s, _ in self.ledger.entries()]
@@ -57,8 +66,8 @@ class _Store:
         paths.append(step_path(f"{self.root}/raw/{name}", upto))
         return self.spark.read.schema(RAW[name]).parquet(*paths)
 
-    def _previous(self, name: str, upto: int) -> DataFrame:
-        paths = [step_path(f"{self.root}/raw/{name}", s) for s in self._committed() if s < upto]
+    def _previous(self, name: str, upto: int, since: int = 0) -> DataFrame:
+        paths = [step_path(f"{self.root}/raw/{name}", s) for s in self._committed() if since <= s < upto]
         if not paths:
             return self.spark.createDataFrame([], RAW[name])
         return self.spark.read.schema(RAW[name]).parquet(*paths)
@@ -73,17 +82,20 @@ class _Store:
     def new_customers(self, customers: DataFrame) -> DataFrame | None:
         """Rows of the customers table that no batch has brought yet, repeats included; None if there are none.
 
-        Counts and hash sums, which need no shuffle, tell whether the table has changed.
+        Counts and hash sums tell whether the table has changed. Merged steps never change,
+        so those of a step are taken only once, and each call adds the steps since the last one.
         """
-        cols = RAW["customers"].fieldNames()
-        customers = customers.select(*cols)
+        customers = customers.select(*RAW["customers"].fieldNames())
         if self.ledger.latest_seq() is None:
             return None if customers.isEmpty() else customers
-        stored = self._previous("customers", self.ledger.next_seq())
-        summary = [F.count(F.lit(1)), F.sum(F.xxhash64(*cols).cast("decimal(38,0)"))]
-        if customers.agg(*summary).first() == stored.agg(*summary).first():
+        upto = self.ledger.next_seq()
+        if upto > self._summed_steps:
+            added = _sums(self._previous("customers", upto, self._summed_steps))
+            self._customer_sums = tuple(map(sum, zip(self._customer_sums, added)))
+            self._summed_steps = upto
+        if _sums(customers) == self._customer_sums:
             return None
-        return customers.exceptAll(stored)
+        return customers.exceptAll(self._previous("customers", upto))
 
 
 class FeatureStore(_Store):
@@ -111,9 +123,11 @@ class FeatureStore(_Store):
             person_totals(c_b, o_b, i_b).write.mode("overwrite").parquet(facts_path)
         else:
             c_all, o_all, i_all = (self._raw(n, seq) for n in ("customers", "shop_orders", "order_items"))
-            touched_records = o_b.select("customer_id").unionByName(_semi(o_all, i_b, "order_id").select("customer_id"))
+            # all rows of the batch itself count, so only older rows are searched
+            c_old, o_old = self._previous("customers", seq), self._previous("shop_orders", seq)
+            touched_records = o_b.select("customer_id").unionByName(_semi(o_old, i_b, "order_id").select("customer_id"))
             affected = materialize(
-                key_bitmap(c_b.select(uid).unionByName(_semi(c_all, touched_records, "customer_id").select(uid))),
+                key_bitmap(c_b.select(uid).unionByName(_semi(c_old, touched_records, "customer_id").select(uid))),
                 "affected-persons",
             )
             # Only the affected persons' records, their orders and those orders'

@@ -93,3 +93,29 @@ def test_rows_of_a_set_of_keys_and_all_others(spark):
     assert sorted(inside + outside) == list(range(3000))
     wanted = {k for k in range(3000) if k % 7 == 0 or (k % 1000 < 200 and (k % 1000) % 7)}
     assert wanted <= set(inside) and len(inside) < len(wanted) + 100
+
+
+def test_new_customers_are_found_without_reading_a_merged_step_twice(spark, tmp_path, monkeypatch):
+    read, sums = [], incremental._sums
+
+    def noted(rows):
+        read.extend(sorted({f.split("/")[-2] for f in rows.inputFiles()}))
+        return sums(rows)
+
+    def table(rows):
+        return spark.createDataFrame(rows, schemas.CUSTOMERS)
+
+    monkeypatch.setattr(incremental, "_sums", noted)
+    nameless = (None, None, None, None, None)
+    first, more = [*CUSTOMERS[:3], CUSTOMERS[0], nameless], [CUSTOMERS[4], nameless]
+    store = FeatureStore(spark, str(tmp_path / "features"))
+    assert store.new_customers(table([])) is None
+    assert store.new_customers(table(first)).count() == 5
+    store.merge("a", customers=table(first))
+    assert store.new_customers(table(first)) is None
+    assert store.new_customers(table(first + more)).count() == 2
+    store.merge("b", customers=table(more))
+    assert store.new_customers(table(more + first)) is None
+    assert store.new_customers(table(first + more + more)).count() == 2
+    assert read == ["v=000000", "v=000001"]
+    assert FeatureStore(spark, store.root).new_customers(table(first + more)) is None
