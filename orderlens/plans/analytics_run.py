@@ -9,12 +9,13 @@ parameters skips what is recorded and redoes the rest, and a run started after
 a finished one changes nothing.
 
 Per-person totals are computed once into a work table and every later output
-reads them, so the joins run once per run rather than once per output.
+reads them, so the joins run once per run rather than once per output. Rows are
+counted while they are written; only outputs of an earlier run are read to be counted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import churn, kmeans, quality, rfm, segments
@@ -38,6 +39,11 @@ OUTPUTS = (
 _WORK = "_work_person_features"
 
 
+def _stored_rows(spark: SparkSession, path: str, name: str) -> int:
+    stored = read_customer_export(spark, path) if name == "customer_export" else spark.read.parquet(path)
+    return stored.count()
+
+
 def analytics_run(spark: SparkSession, source_dir: str, output_root: str) -> DataFrame:
     """Run every output not yet finished; return output_name, row_count for all."""
     root = output_root.rstrip("/")
@@ -53,9 +59,13 @@ def analytics_run(spark: SparkSession, source_dir: str, output_root: str) -> Dat
     def finish(name: str) -> None:
         ledger.record(ledger.next_seq(), name)
 
+    written: dict[str, int] = {}
+
     def parquet_step(name: str, build) -> None:
         if not done(name):
-            build().write.mode("overwrite").parquet(path(name))
+            seen = Observation()
+            build().observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path(name))
+            written[name] = seen.get["rows"]
             finish(name)
 
     parquet_step("table_quality_report", lambda: quality.table_quality_report(t.customers, t.shop_orders, t.order_items))
@@ -90,10 +100,7 @@ def analytics_run(spark: SparkSession, source_dir: str, output_root: str) -> Dat
         write_customer_export(scored_customers(fx, centroids), path("customer_export"))
         finish("customer_export")
 
-    counts = []
-    for name in OUTPUTS:
-        stored = read_customer_export(spark, path(name)) if name == "customer_export" else spark.read.parquet(path(name))
-        counts.append((name, stored.count()))
+    counts = [(name, written[name] if name in written else _stored_rows(spark, path(name), name)) for name in OUTPUTS]
     return spark.createDataFrame(counts, "output_name string, row_count bigint").select(
         "output_name", F.col("row_count").cast("long")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens import jobs, schemas
 from orderlens.operators import kmeans, rfm
+from orderlens.plans import analytics_run as runs
 from orderlens.plans import export
 from orderlens.plans.analytics_run import OUTPUTS, analytics_run
 from orderlens.plans.ledger import Ledger
@@ -80,6 +81,21 @@ def test_analytics_run_resumes_without_rewriting(spark, tmp_path):
     assert {r[0]: r[1] for r in analytics_run(spark, src, out).collect()} == first
 
 
+def test_analytics_run_reads_only_outputs_of_earlier_runs_to_count_them(spark, tmp_path, monkeypatch):
+    read, stored_rows = [], runs._stored_rows
+
+    def noted(spark, path, name):
+        read.append(name)
+        return stored_rows(spark, path, name)
+
+    monkeypatch.setattr(runs, "_stored_rows", noted)
+    src, out = write_edge_folder(spark, str(tmp_path / "src")), str(tmp_path / "out")
+    first = analytics_run(spark, src, out).collect()
+    assert read == ["customer_export"]
+    assert analytics_run(spark, src, out).collect() == first
+    assert read[1:] == list(OUTPUTS)
+
+
 def test_checksum_sees_changed_and_missing_rows(spark):
     a = spark.createDataFrame([("x", 1.5), ("y", None), ("y", None)], "k string, v double")
     assert export.checksum(a) == export.checksum(a.orderBy("v").repartition(3))
